@@ -120,6 +120,13 @@ def packed_units(clean: DataFrame, keys: list[str], freq: str = "W") -> DataFram
     return pack_series(totals, keys, freq, lo, hi, measures=False)
 
 
+def packed_measures(clean: DataFrame, keys: list[str], freq: str = "W") -> DataFrame:
+    """Packed histories with units (``y``), sales, discount and transaction arrays."""
+    totals = period_totals(clean, keys, freq)
+    lo, hi = totals_bounds(totals)
+    return pack_series(totals, keys, freq, lo, hi, measures=True)
+
+
 def derive_metrics(df: DataFrame) -> DataFrame:
     """Average price, discount rate, year and month of a series row."""
     return df.withColumns({
