@@ -47,6 +47,10 @@ CLEAN_EXTRA_COLUMNS = [
 def latest_lines(raw: DataFrame) -> DataFrame:
     """One row per ``internal_id``: the latest export, then the greatest quantity text.
 
+    Remaining ties go to the greatest other columns in export order, where a
+    null is least, so a copy with blanks never beats its complete twin and the
+    choice never depends on row order.
+
     A grouped ``max`` over a struct is a partial aggregate, so repeats are
     collapsed map-side before the shuffle on ``internal_id``.
     """
@@ -57,10 +61,16 @@ def latest_lines(raw: DataFrame) -> DataFrame:
     ).select(*raw.columns)
 
 
-def has_four_part_skus(raw: DataFrame) -> Column:
-    """Scalar: does any cleaned SKU of the input have four parts?"""
+def has_four_part_skus(raw: DataFrame) -> bool:
+    """Does any cleaned SKU of the input have four parts?
+
+    A filtered ``limit(1)`` probe: the scan stops at the first match, so on a
+    normal export it reads a single file split. Deciding here, before the
+    plan is built, keeps the unused SKU branch out of the fact's plan.
+    """
     cleaned = F.upper(strip_ws(F.col("sku")))
-    return raw.select(F.coalesce(F.bool_or(F.size(F.split(cleaned, "-", -1)) == 4), F.lit(False))).scalar()
+    probe = raw.select("sku").filter(F.size(F.split(cleaned, "-", -1)) == 4).limit(1)
+    return len(probe.collect()) > 0
 
 
 def sku_parts(df: DataFrame, sku_col: str = "sku") -> DataFrame:
@@ -91,7 +101,7 @@ def clean_sales(raw: DataFrame, rules: CleaningRules = CleaningRules(), collapse
     elif rules.sku_recovery == "always":
         sku = recovered
     else:
-        sku = F.when(has_four_part_skus(raw), cleaned_sku).otherwise(recovered)
+        sku = cleaned_sku if has_four_part_skus(raw) else recovered
     amount_net = money(F.col("amount_net"))
     amount_discount = money(F.col("amount_discount"))
     df = df.withColumns({
@@ -204,17 +214,21 @@ def validation_report(raw: DataFrame, contract: RowContract = RowContract()) ->
     aggs += [F.count_if(F.col(c).isNull() | (strip_ws(F.col(c).cast("string")) == "")).cast("double").alias(f"miss__{c}") for c in cols]
     distinct_rows = raw.distinct().select(F.count(F.lit(1)).cast("double")).scalar()
     summary = raw.agg(*aggs).withColumn("distinct_rows", distinct_rows)
+    def entry(metric: str, column_name: str, value: Column) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), F.lit(column_name).alias("column_name"),
+                        value.cast("double").alias("value"))
+
     entries = [
-        F.struct(F.lit("rows").alias("metric"), F.lit("").alias("column_name"), F.col("rows").alias("value")),
-        F.struct(F.lit("valid_rows"), F.lit(""), F.col("valid_rows")),
-        F.struct(F.lit("invalid_rows"), F.lit(""), F.col("rows") - F.col("valid_rows")),
+        entry("rows", "", F.col("rows")),
+        entry("valid_rows", "", F.col("valid_rows")),
+        entry("invalid_rows", "", F.col("rows") - F.col("valid_rows")),
     ]
-    entries += [F.struct(F.lit("rule_failures"), F.lit(c), F.col(f"fail__{c}")) for c in contract.rule_order]
-    entries += [F.struct(F.lit("missing"), F.lit(c), F.col(f"miss__{c}")) for c in cols]
+    entries += [entry("rule_failures", c, F.col(f"fail__{c}")) for c in contract.rule_order]
+    entries += [entry("missing", c, F.col(f"miss__{c}")) for c in cols]
     entries += [
-        F.struct(F.lit("duplicate_rows"), F.lit(""), F.col("rows") - F.col("distinct_rows")),
-        F.struct(F.lit("quality_score"), F.lit(""),
-                 F.when(F.col("rows") > 0, F.col("valid_rows") / F.col("rows")).otherwise(F.lit(0.0))),
+        entry("duplicate_rows", "", F.col("rows") - F.col("distinct_rows")),
+        entry("quality_score", "",
+              F.when(F.col("rows") > 0, F.col("valid_rows") / F.col("rows")).otherwise(F.lit(0.0))),
     ]
     out = summary.select(F.inline(F.array(*entries)))
     return out.filter((F.col("metric") != "rule_failures") | (F.col("value") > 0))

@@ -104,3 +104,94 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.sales_summary(read_sales(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ``CLEAN_FACT_SQL`` states the clean-sales rules for data whose export
+# carries four-part SKUs (the usual case); SKU recovery has its own tests.
+CLEAN_FACT_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY internal_id ORDER BY exported_at DESC, quantity DESC NULLS LAST,
+        sku DESC NULLS LAST, sale_date DESC NULLS LAST, period_label DESC NULLS LAST,
+        document_number DESC NULLS LAST, customer_name DESC NULLS LAST, order_type DESC NULLS LAST,
+        customer_category DESC NULLS LAST, customer_subcategory DESC NULLS LAST, market DESC NULLS LAST,
+        po_cheque_number DESC NULLS LAST, memo_main DESC NULLS LAST, description DESC NULLS LAST,
+        account DESC NULLS LAST, amount_net DESC NULLS LAST, currency DESC NULLS LAST,
+        amount_foreign_currency DESC NULLS LAST, product_class DESC NULLS LAST, style DESC NULLS LAST,
+        style_colour_code DESC NULLS LAST, colour DESC NULLS LAST, gender DESC NULLS LAST,
+        garment_style DESC NULLS LAST, is_staff_allowance DESC NULLS LAST, no_cash_payment DESC NULLS LAST,
+        week_number DESC NULLS LAST, amount_discount DESC NULLS LAST, subsidiary DESC NULLS LAST,
+        reporting_region DESC NULLS LAST, market_channel DESC NULLS LAST, range_segment DESC NULLS LAST,
+        source_file DESC NULLS LAST) AS rn
+    FROM sales_lines) WHERE rn = 1
+), typed AS (
+  SELECT *,
+    upper(regexp_replace(sku, '^\s+|\s+$', '', 'g')) AS sku_clean,
+    CASE WHEN regexp_matches(sale_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$')
+         THEN try_strptime(substr(sale_date, 1, 10), '%Y-%m-%d')::DATE END AS d,
+    CASE WHEN regexp_matches(quantity, '^0-0[0-9]+$') THEN 0.0
+         WHEN regexp_matches(quantity, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(quantity AS DOUBLE)
+         ELSE 0.0 END AS units_v,
+    coalesce(CASE WHEN regexp_matches(replace(replace(amount_net, '$', ''), ',', ''), '^[+-]?[0-9]+(\.[0-9]+)?$')
+                  THEN TRY_CAST(replace(replace(amount_net, '$', ''), ',', '') AS DOUBLE) END, 0.0) AS net_v,
+    coalesce(CASE WHEN regexp_matches(replace(replace(amount_discount, '$', ''), ',', ''), '^[+-]?[0-9]+(\.[0-9]+)?$')
+                  THEN TRY_CAST(replace(replace(amount_discount, '$', ''), ',', '') AS DOUBLE) END, 0.0) AS disc_v
+  FROM latest
+), kept AS (
+  SELECT *, string_split(sku_clean, '-') AS pieces FROM typed
+  WHERE d BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
+    AND sku_clean IS NOT NULL AND sku_clean <> '' AND units_v > 0
+), parted AS (
+  SELECT *,
+    CASE WHEN sku_clean = '' THEN '' WHEN len(pieces) BETWEEN 2 AND 4 THEN pieces[1] ELSE sku_clean END AS sku_parent,
+    CASE WHEN len(pieces) BETWEEN 2 AND 4 AND len(pieces) > 1 THEN pieces[2] ELSE '' END AS sku_style,
+    CASE WHEN len(pieces) BETWEEN 2 AND 4 AND len(pieces) > 2 THEN pieces[3] ELSE '' END AS sku_colour,
+    CASE WHEN len(pieces) BETWEEN 2 AND 4 AND len(pieces) > 3 THEN pieces[4] ELSE '' END AS sku_size
+  FROM kept
+)
+SELECT internal_id, sku_clean AS sku, d AS sale_date, units_v AS units, net_v AS amount_net,
+  disc_v AS amount_discount, net_v - disc_v AS net_sales, net_v / units_v AS avg_selling_price,
+  CASE WHEN net_v = 0 THEN 0.0 ELSE disc_v / net_v END AS discount_rate,
+  CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, CAST(weekofyear(d) AS INT) AS week,
+  sku_parent, sku_style, sku_colour, sku_size,
+  sku_parent || '-' || sku_style || '-' || sku_colour AS sku_forecast,
+  order_type, customer_category, market, market_channel, style, colour, gender, range_segment,
+  is_staff_allowance, exported_at
+FROM parted
+"""
+
+SALES_SUMMARY_SQL = r"""
+SELECT count(*) AS total_rows, 34 AS total_columns,
+  count(DISTINCT sku) + max(CASE WHEN sku IS NULL THEN 1 ELSE 0 END) AS unique_skus,
+  min(CASE WHEN regexp_matches(sale_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+      THEN try_strptime(sale_date, '%Y-%m-%d')::DATE END) AS min_date,
+  max(CASE WHEN regexp_matches(sale_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+      THEN try_strptime(sale_date, '%Y-%m-%d')::DATE END) AS max_date,
+  CASE WHEN count(*) > 0 THEN 1.0 - sum(
+    (internal_id IS NULL)::INT + (sku IS NULL)::INT + (sale_date IS NULL)::INT + (period_label IS NULL)::INT
+    + (document_number IS NULL)::INT + (customer_name IS NULL)::INT + (order_type IS NULL)::INT
+    + (customer_category IS NULL)::INT + (customer_subcategory IS NULL)::INT + (market IS NULL)::INT
+    + (po_cheque_number IS NULL)::INT + (memo_main IS NULL)::INT + (description IS NULL)::INT
+    + (quantity IS NULL)::INT + (account IS NULL)::INT + (amount_net IS NULL)::INT + (currency IS NULL)::INT
+    + (amount_foreign_currency IS NULL)::INT + (product_class IS NULL)::INT + (style IS NULL)::INT
+    + (style_colour_code IS NULL)::INT + (colour IS NULL)::INT + (gender IS NULL)::INT
+    + (garment_style IS NULL)::INT + (is_staff_allowance IS NULL)::INT + (no_cash_payment IS NULL)::INT
+    + (week_number IS NULL)::INT + (amount_discount IS NULL)::INT + (subsidiary IS NULL)::INT
+    + (reporting_region IS NULL)::INT + (market_channel IS NULL)::INT + (range_segment IS NULL)::INT
+    + (source_file IS NULL)::INT + (exported_at IS NULL)::INT) / (count(*) * 34.0) ELSE 0.0 END
+    AS data_quality_score,
+  count(DISTINCT market) AS unique_markets
+FROM sales_lines
+"""
+
+CHANNEL_CATALOG_SQL = (
+    "WITH clean AS (" + CLEAN_FACT_SQL + "), ch AS (SELECT DISTINCT market_channel FROM clean) "
+    "SELECT market_channel, count(*) OVER () AS total FROM ch"
+)
+
+PARENT_CATALOG_SQL = (
+    "WITH clean AS (" + CLEAN_FACT_SQL + ") "
+    "SELECT substr(sku, 1, 6) AS sku_input, count(*) AS lines, sum(units) AS units FROM clean GROUP BY 1"
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast import storage
 from shelfcast.operators import series as S
 from shelfcast.plans.inputs import DEFAULT_GRAIN, clean_fact, default_series
+from shelfcast.plans.sales import CLEAN_FACT_SQL
 from shelfcast.sources.stores import TableStore
 
 ALL_GRAIN_COLUMNS = ["grain", "freq", *S.ALL_GRAIN_KEYS, "period", *S.SERIES_VALUE_COLUMNS]
@@ -75,3 +76,40 @@ def series_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.recent_periods(default_series(spark, data_dir), DEFAULT_GRAIN, 52).select(
         "sku_forecast", "period", "units", "net_sales", "position")
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+WEEKLY_DEMAND_SQL = (
+    "WITH clean AS (" + CLEAN_FACT_SQL + ") "
+    "SELECT sku_forecast, market_channel, CAST(date_trunc('week', sale_date) AS DATE) AS period, "
+    "sum(units) AS units, sum(amount_net) AS amount_net, sum(amount_discount) AS amount_discount, "
+    "count(*) AS transactions FROM clean GROUP BY ALL"
+)
+
+MONTHLY_DEMAND_SQL = (
+    "WITH clean AS (" + CLEAN_FACT_SQL + ") "
+    "SELECT style, colour, gender, CAST(date_trunc('month', sale_date) AS DATE) AS period, "
+    "sum(units) AS units, sum(amount_net) AS amount_net, sum(amount_discount) AS amount_discount, "
+    "count(*) AS transactions FROM clean GROUP BY ALL"
+)
+
+# Gap-free weekly series per forecast SKU on the calendar shared by all series.
+WEEKLY_SERIES_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + r"""),
+agg AS (
+  SELECT sku_forecast, CAST(date_trunc('week', sale_date) AS DATE) AS period, sum(units) AS units,
+    sum(amount_net) AS net_sales, sum(amount_discount) AS total_discount, count(*) AS transactions
+  FROM clean GROUP BY ALL),
+cal AS (
+  SELECT CAST(unnest(generate_series((SELECT min(period) FROM agg)::TIMESTAMP,
+                                     (SELECT max(period) FROM agg)::TIMESTAMP, INTERVAL 7 DAY)) AS DATE) AS period),
+keys AS (SELECT DISTINCT sku_forecast FROM agg),
+dense AS (
+  SELECT k.sku_forecast, c.period, coalesce(a.units, 0.0) AS units, coalesce(a.net_sales, 0.0) AS net_sales,
+    coalesce(a.total_discount, 0.0) AS total_discount, coalesce(a.transactions, 0) AS transactions
+  FROM keys k CROSS JOIN cal c
+  LEFT JOIN agg a ON a.sku_forecast IS NOT DISTINCT FROM k.sku_forecast AND a.period = c.period)
+SELECT *, CASE WHEN units > 0 THEN net_sales / units ELSE 0.0 END AS avg_selling_price,
+  CASE WHEN net_sales > 0 THEN total_discount / (net_sales + total_discount) ELSE 0.0 END AS discount_rate,
+  CAST(year(period) AS INT) AS year, CAST(month(period) AS INT) AS month
+FROM dense
+"""
