@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_DOUBLES = F.array().cast("array<double>")
+def empty_doubles() -> Column:
+    return F.array().cast("array<double>")
 
 
 def let(value: Column, body) -> Column:

@@ -15,11 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import (
-    EMPTY_DOUBLES,
     arr_mean,
     arr_pop_std,
     arr_sum,
     dlit,
+    empty_doubles,
     head,
     let,
     non_null,
@@ -85,7 +85,7 @@ def croston_level(y: Column, alpha: float = 0.1) -> Column:
         k = F.size(pos)
         diffs = F.zip_with(tail(pos, 1), head(pos, k - 1), lambda a, b: (a - b).cast("double"))
         first = F.get(pos, 0)
-        gaps = F.concat(F.when(first > 0, F.array(first.cast("double"))).otherwise(EMPTY_DOUBLES), diffs)
+        gaps = F.concat(F.when(first > 0, F.array(first.cast("double"))).otherwise(empty_doubles()), diffs)
         return let(gaps, lambda gp: F.when(F.size(gp) == 0, n.cast("double")).otherwise(
             smooth(arr_mean(gp), tail(gp, 1), alpha)))
 

@@ -121,7 +121,8 @@ def clean_sales(raw: DataFrame, rules: CleaningRules = CleaningRules(), collapse
         "week": F.weekofyear("sale_date"),
     })
     df = sku_parts(df)
-    return df.select(*CLEAN_SALES_COLUMNS, *[c for c in CLEAN_EXTRA_COLUMNS if c in df.columns])
+    rest = [c for c in df.columns if c not in CLEAN_SALES_COLUMNS and c != "quantity"]
+    return df.select(*CLEAN_SALES_COLUMNS, *rest)
 
 
 def parse_sales_dates(raw: DataFrame) -> DataFrame:
