@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfcast import storage
 from shelfcast.operators import catalog, cleaning
-from shelfcast.plans.inputs import clean_fact
+from shelfcast.plans.inputs import clean_fact, publish_fact
 from shelfcast.sources.tables import read_sales
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the clean sales fact and store it partitioned by year and month."""
+    """Build the clean sales fact, store it partitioned by year and month, and publish it
+    as the fact later jobs over the same export version read."""
     fact = cleaning.clean_sales(read_sales(spark, data_dir))
-    out = storage.new_run_dir(spark, "clean_sales", data_dir)
-    stored = storage.write_and_read(spark, fact, out, partition_by=["year", "month"])
-    return stored.select(*cleaning.CLEAN_SALES_COLUMNS)
+    return publish_fact(spark, data_dir, fact).select(*cleaning.CLEAN_SALES_COLUMNS)
 
 
 def parse_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:

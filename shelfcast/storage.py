@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 import time
 import uuid
 
@@ -21,19 +22,58 @@ OUTPUT_DIR_CONF = "shelfcast.output.dir"
 COMMIT_MARKER = "_COMMITTED"
 
 
+def _local_session(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def storage_root(spark: SparkSession) -> str:
-    """Shared root for job outputs, read from the session configuration."""
+    """Shared root for job outputs, read from the session configuration.
+
+    A cluster session must name a shared folder (``shelfcast.output.dir`` or
+    ``spark.checkpoint.dir``). Only a local session without either gets its
+    own scratch folder, set as its checkpoint folder too.
+    """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not ckpt:
-        raise RuntimeError(
-            f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs"
-        )
+        if not _local_session(spark):
+            raise RuntimeError(
+                f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs"
+            )
+        ckpt = tempfile.mkdtemp(prefix="shelfcast-local-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", ckpt)
+        spark.sparkContext.setCheckpointDir(ckpt)
     return ckpt.rstrip("/") + "/shelfcast"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Hash of the names, sizes and modification times of every file under ``path``.
+
+    Listing happens on the driver through the file system's own listing; no
+    file is opened. Any added, removed or rewritten file changes the hash.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    digest = hashlib.sha1()
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode())
+    return digest.hexdigest()[:16]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has the session's shared folder."""
     sc = spark.sparkContext
