@@ -87,3 +87,19 @@ def change_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     res = FC.change_uplift(res, KEYS, "_f", 1.1)
     out = FC._explode_steps(res, KEYS, {"forecast": "_f"}, "W", ["uplifted"], HORIZON)
     return out.select(*KEYS, "step", "forecast", "uplifted")
+
+
+def _last_values_sql(value: str) -> str:
+    from shelfcast.plans.series import WEEKLY_SERIES_SQL
+    return ("WITH s AS (" + WEEKLY_SERIES_SQL + "), "
+            "r AS (SELECT sku_forecast, period, units, row_number() OVER "
+            "(PARTITION BY sku_forecast ORDER BY period DESC) AS rn FROM s), "
+            "f AS (SELECT sku_forecast, max(period) AS last_period, " + value + " AS forecast, count(*) AS n "
+            "FROM r GROUP BY 1) "
+            "SELECT sku_forecast, CAST(step AS INT) AS step, CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period, forecast "
+            "FROM f, range(1, 14) t(step)")
+
+
+# Reference SQL (DuckDB dialect): the last value, and the mean of the last four values, repeated.
+FORECAST_NAIVE_SQL = _last_values_sql("max(units) FILTER (WHERE rn = 1)")
+FORECAST_MOVING_AVERAGE_SQL = _last_values_sql("avg(units) FILTER (WHERE rn <= 4)") + " WHERE n >= 4"

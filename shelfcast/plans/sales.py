@@ -194,3 +194,12 @@ PARENT_CATALOG_SQL = (
     "WITH clean AS (" + CLEAN_FACT_SQL + ") "
     "SELECT substr(sku, 1, 6) AS sku_input, count(*) AS lines, sum(units) AS units FROM clean GROUP BY 1"
 )
+
+SKU_HIERARCHY_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """),
+lv AS (
+  SELECT 'parent' AS level, sku_parent AS value FROM clean UNION ALL
+  SELECT 'style', sku_style FROM clean UNION ALL
+  SELECT 'colour', sku_colour FROM clean UNION ALL
+  SELECT 'size', sku_size FROM clean UNION ALL
+  SELECT 'forecast_sku', sku_forecast FROM clean)
+SELECT level, value, count(*) AS lines FROM lv WHERE value IS NOT NULL AND value <> '' GROUP BY ALL"""

@@ -113,3 +113,29 @@ SELECT *, CASE WHEN units > 0 THEN net_sales / units ELSE 0.0 END AS avg_selling
   CAST(year(period) AS INT) AS year, CAST(month(period) AS INT) AS month
 FROM dense
 """
+
+SERIES_STATS_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
+SELECT count(*) AS total_rows, min(period) AS min_period, max(period) AS max_period,
+  sum(units) AS total_units, sum(net_sales) AS total_sales, avg(transactions) AS avg_transactions,
+  count(*) FILTER (WHERE units = 0) AS zero_rows, count(*) FILTER (WHERE units > 0) AS positive_rows,
+  count(DISTINCT sku_forecast) + max(CASE WHEN sku_forecast IS NULL THEN 1 ELSE 0 END) AS unique_keys
+FROM s"""
+
+PARENT_ROLLUP_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+p AS (SELECT split_part(sku_forecast, '-', 1) AS sku_parent, * FROM s),
+m AS (SELECT sku_parent, list_sort(list(DISTINCT sku_forecast)) AS members FROM p GROUP BY 1)
+SELECT p.sku_parent, period, sum(units) AS units, sum(net_sales) AS net_sales,
+  CAST(sum(transactions) AS BIGINT) AS transactions, any_value(m.members) AS members
+FROM p JOIN m USING (sku_parent) GROUP BY p.sku_parent, period"""
+
+WEIGHTED_PRICE_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
+SELECT split_part(sku_forecast, '-', 1) AS sku_parent, sum(units) AS total_units, sum(net_sales) AS total_sales,
+  CASE WHEN sum(units) > 0 THEN sum(net_sales) / sum(units) ELSE 25.0 END AS price
+FROM s GROUP BY 1"""
+
+RECENT_PERIODS_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY sku_forecast ORDER BY period DESC) AS rn,
+  count(*) OVER (PARTITION BY sku_forecast) AS cnt FROM s)
+SELECT sku_forecast, period, units, net_sales,
+  CAST(least(cnt, 52) - rn + 1 AS INT) AS position
+FROM r WHERE rn <= 52"""

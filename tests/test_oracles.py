@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import sales, series
+from shelfcast.plans import forecasting, sales, series
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -25,3 +25,22 @@ def test_matches_reference_sql(spark, mid_dir, odd_dir, name, job, sql, folder):
     got = job(spark, d)
     expected = duck(d, sql)
     assert_same(got, expected, list(got.columns))
+
+
+
+
+MORE = [
+    ("sku_hierarchy", sales.sku_hierarchy, sales.SKU_HIERARCHY_SQL),
+    ("series_stats", series.series_stats, series.SERIES_STATS_SQL),
+    ("parent_rollup", series.parent_rollup, series.PARENT_ROLLUP_SQL),
+    ("weighted_price", series.weighted_price, series.WEIGHTED_PRICE_SQL),
+    ("recent_periods", series.recent_periods, series.RECENT_PERIODS_SQL),
+    ("forecast_naive", forecasting.forecast_naive, forecasting.FORECAST_NAIVE_SQL),
+    ("forecast_moving_average", forecasting.forecast_moving_average, forecasting.FORECAST_MOVING_AVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_series_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns))
