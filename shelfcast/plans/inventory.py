@@ -86,3 +86,24 @@ def cover_and_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return INV.order_schedule(signal_frame(spark, data_dir), KEYS)
+
+
+# Reference SQL (DuckDB dialect): the newest update per key with the policy defaults filled.
+INVENTORY_PARAMS_CURRENT_SQL = r"""
+WITH k AS (
+  SELECT *, upper(regexp_replace(sku, '^\s+|\s+$', '', 'g')) AS sku_key,
+    row_number() OVER (PARTITION BY upper(regexp_replace(sku, '^\s+|\s+$', '', 'g')), market_channel
+                       ORDER BY updated_at DESC, param_id DESC) AS rn
+  FROM inventory_params)
+SELECT sku_key, market_channel, param_id,
+  coalesce(CASE WHEN NOT isnan(current_on_hand) THEN current_on_hand END, 0.0) AS current_on_hand,
+  coalesce(CASE WHEN NOT isnan(on_order) THEN on_order END, 0.0) AS on_order,
+  coalesce(CASE WHEN NOT isnan(target_service_level) THEN target_service_level END, 0.95) AS target_service_level,
+  coalesce(CASE WHEN NOT isnan(safety_stock_multiplier) THEN safety_stock_multiplier END, 1.0)
+    AS safety_stock_multiplier,
+  coalesce(CASE WHEN NOT isnan(minimum_order_quantity) THEN minimum_order_quantity END, 0.0)
+    AS minimum_order_quantity,
+  coalesce(CASE WHEN NOT isnan(order_multiple) THEN order_multiple END, 1.0) AS order_multiple,
+  coalesce(lead_time_periods, 4) AS lead_time_periods, coalesce(review_period, 1) AS review_period, updated_at
+FROM k WHERE rn = 1
+"""

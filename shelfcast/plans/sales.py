@@ -203,3 +203,51 @@ lv AS (
   SELECT 'size', sku_size FROM clean UNION ALL
   SELECT 'forecast_sku', sku_forecast FROM clean)
 SELECT level, value, count(*) AS lines FROM lv WHERE value IS NOT NULL AND value <> '' GROUP BY ALL"""
+
+
+def _trimmed(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _numeral(text: str) -> str:
+    return f"CASE WHEN regexp_matches({text}, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+def _optional(text: str, ok: str) -> str:
+    return f"({text} IS NOT NULL AND {text} <> '' AND NOT coalesce({ok}, false))"
+
+
+_NET = f"replace(replace({_trimmed('amount_net')}, '$', ''), ',', '')"
+_DISC = f"replace(replace({_trimmed('amount_discount')}, '$', ''), ',', '')"
+_DATE = (f"CASE WHEN regexp_matches({_trimmed('sale_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?$') "
+         f"THEN try_strptime(substr({_trimmed('sale_date')}, 1, 10), '%Y-%m-%d')::DATE END")
+_WEEK = (f"CASE WHEN regexp_matches({_trimmed('week_number')}, '^[+-]?[0-9]+$') "
+         f"THEN TRY_CAST({_trimmed('week_number')} AS BIGINT) END")
+
+# Reference SQL (DuckDB dialect): every line with the rules it breaks, in rule order.
+VALIDATE_SALES_SQL = f"""
+WITH v AS (
+  SELECT internal_id, exported_at, upper({_trimmed('sku')}) AS sku, list_filter([
+    CASE WHEN coalesce({_trimmed('sku')}, '') = '' THEN 'sku' END,
+    CASE WHEN coalesce({_trimmed('sale_date')}, '') = ''
+         OR NOT coalesce({_DATE} BETWEEN DATE '2022-01-01' AND DATE '2024-12-31', false) THEN 'sale_date' END,
+    CASE WHEN coalesce({_trimmed('quantity')}, '') = ''
+         OR NOT coalesce({_numeral(_trimmed('quantity'))} BETWEEN 0 AND 10000, false) THEN 'quantity' END,
+    CASE WHEN {_optional(_trimmed('amount_net'), f"{_numeral(_NET)} BETWEEN 0 AND 100000")} THEN 'amount_net' END,
+    CASE WHEN {_optional(_trimmed('amount_discount'), f"{_numeral(_DISC)} >= 0")} THEN 'amount_discount' END,
+    CASE WHEN {_optional(_trimmed('week_number'), f"{_WEEK} BETWEEN 1 AND 53")} THEN 'week_number' END,
+    CASE WHEN {_optional(_trimmed('order_type'),
+                         _trimmed('order_type') + " IN ('Sale', 'Return', 'Exchange', 'Refund')")}
+         THEN 'order_type' END,
+    CASE WHEN {_optional(_trimmed('customer_category'),
+                         _trimmed('customer_category') + " IN ('Own Retail', 'Brand', 'Wholesale', 'Online')")}
+         THEN 'customer_category' END,
+    CASE WHEN {_optional(_trimmed('market'), _trimmed('market') + " IN ('NZL_New Zealand', 'AUS_Australia')")}
+         THEN 'market' END,
+    CASE WHEN {_optional(_trimmed('currency'), _trimmed('currency')
+                         + " IN ('New Zealand Dollar', 'Australian Dollar', 'US Dollar', 'Euro')")}
+         THEN 'currency' END
+  ], lambda x: x IS NOT NULL) AS violations
+  FROM sales_lines)
+SELECT internal_id, exported_at, sku, len(violations) = 0 AS is_valid, violations FROM v
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import forecasting, sales, series
+from shelfcast.plans import forecasting, inventory, sales, series
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -44,3 +44,18 @@ MORE = [
 def test_series_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns))
+
+
+
+RAW = [
+    ("validate_sales", sales.validate_sales, sales.VALIDATE_SALES_SQL),
+    ("inventory_params_current", inventory.inventory_params_current, inventory.INVENTORY_PARAMS_CURRENT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", RAW, ids=[c[0] for c in RAW])
+@pytest.mark.parametrize("folder", ["mid", "odd"])
+def test_line_checks_match_reference_sql(spark, mid_dir, odd_dir, name, job, sql, folder):
+    d = mid_dir if folder == "mid" else odd_dir
+    got = job(spark, d)
+    assert_same(got, duck(d, sql), list(got.columns))
