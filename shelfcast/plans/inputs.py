@@ -10,6 +10,8 @@ fact; earlier facts are left as they are.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import json
 import uuid
 
@@ -17,17 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfcast import storage
+from shelfcast.functions import sku as sku_rules
+from shelfcast.functions import text as text_rules
 from shelfcast.operators import cleaning, series
 from shelfcast.sources.tables import read_sales, read_table, table_path
 
 DEFAULT_GRAIN = ["sku_forecast"]
-# Bumped whenever the cleaning rules change, so older stored facts are not reused.
-FACT_LAYOUT = "clean-fact-1"
+
+
+def _rules_fingerprint() -> str:
+    """Hash of the source of the cleaning rules, so a changed rule never reuses an older fact."""
+    digest = hashlib.sha1()
+    for module in (cleaning, sku_rules, text_rules):
+        digest.update(inspect.getsource(module).encode())
+    return digest.hexdigest()[:12]
 
 
 def _fact_home(spark: SparkSession, data_dir: str) -> str:
     fp = storage.input_fingerprint(spark, table_path(data_dir, "sales_lines"))
-    return "/".join([storage.storage_root(spark), "clean_fact", storage.dataset_tag(data_dir), f"{FACT_LAYOUT}-{fp}"])
+    return "/".join([storage.storage_root(spark), "clean_fact", storage.dataset_tag(data_dir),
+                     f"{_rules_fingerprint()}-{fp}"])
 
 
 def _ready(spark: SparkSession, home: str) -> tuple[str, str] | None:
