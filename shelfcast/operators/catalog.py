@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import sku as K
+from shelfcast.operators.series import money_sum
 
 SKU_LEVEL_COLUMNS = {"parent": "sku_parent", "style": "sku_style", "colour": "sku_colour", "size": "sku_size"}
 
@@ -58,7 +59,7 @@ def sku_aggregation_key(clean: DataFrame, levels: list[str] | None = None) -> Da
     levels = ["parent", "style"] if levels is None else levels
     return clean.groupBy(sku_key(levels).alias("sku_key")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"),
-        F.sum("amount_net").alias("amount_net"), F.count_distinct("sku").alias("skus"))
+        money_sum("amount_net").alias("amount_net"), F.count_distinct("sku").alias("skus"))
 
 
 def sku_hierarchy(clean: DataFrame) -> DataFrame:

@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 
 MEASURES = ["units", "net_sales", "total_discount", "transactions"]
 FREQS = ("W", "M")
+# Money is summed as an exact decimal, so totals do not depend on the order
+# in which partitions and lines are added up; they are doubles again after.
+MONEY = "decimal(38,6)"
+
+
+def money_sum(column: str) -> Column:
+    return F.sum(F.col(column).cast(MONEY)).cast("double")
 
 
 def check_freq(freq: str) -> str:
@@ -61,8 +68,8 @@ def period_totals(clean: DataFrame, keys: list[str], freq: str) -> DataFrame:
     """Sparse totals per (keys, period): only periods with lines."""
     return clean.groupBy(*keys, bucket(F.col("sale_date"), freq).alias("period")).agg(
         F.sum("units").alias("units"),
-        F.sum("amount_net").alias("amount_net"),
-        F.sum("amount_discount").alias("amount_discount"),
+        money_sum("amount_net").alias("amount_net"),
+        money_sum("amount_discount").alias("amount_discount"),
         F.count(F.lit(1)).alias("transactions"),
     )
 
@@ -203,8 +210,8 @@ def all_grain_series(clean: DataFrame, freqs: tuple[str, ...] = FREQS,
             labels.append((g, f, cols))
     group_cols = [F.col(c) for c in ALL_GRAIN_KEYS] + [F.col(f"_p_{f}") for f in freqs]
     totals = base.groupingSets(sets, *group_cols).agg(
-        F.sum("units").alias("units"), F.sum("amount_net").alias("amount_net"),
-        F.sum("amount_discount").alias("amount_discount"), F.count(F.lit(1)).alias("transactions"),
+        F.sum("units").alias("units"), money_sum("amount_net").alias("amount_net"),
+        money_sum("amount_discount").alias("amount_discount"), F.count(F.lit(1)).alias("transactions"),
         F.grouping_id().alias("_gid"))
     # grouping_id has one bit per grouping column, the first column as the highest bit.
     names = ALL_GRAIN_KEYS + [f"_p_{f}" for f in freqs]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import features as FE
 from shelfcast.plans.inputs import DEFAULT_GRAIN, default_series
+from shelfcast.plans.series import WEEKLY_SERIES_SQL
 
 KEYS = DEFAULT_GRAIN
 CALENDAR_COLUMNS = ["sku_forecast", "period", "units", "year", "month", "quarter", "weekofyear", "dayofweek",
@@ -44,3 +45,17 @@ def change_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.engineer_features(default_series(spark, data_dir), KEYS)
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+LAG_FEATURES_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + ") SELECT sku_forecast, period, units, " + ", ".join(
+    f"lag(units, {k}) OVER (PARTITION BY sku_forecast ORDER BY period) AS units_lag_{k}" for k in FE.LAG_STEPS
+) + " FROM s"
+
+PROMOTION_FLAGS_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
+SELECT sku_forecast, period, discount_rate, discount_rate > 0 AS has_discount,
+  discount_rate > 0.1 AS has_high_discount, discount_rate > 0.2 AS has_heavy_discount FROM s"""
+
+VOLUME_FLAGS_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
+SELECT sku_forecast, period, transactions, transactions > (SELECT avg(transactions) FROM s) AS high_transaction_volume,
+  transactions = 0 AS no_transactions FROM s"""

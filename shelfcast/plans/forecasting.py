@@ -9,6 +9,7 @@ from shelfcast import storage
 from shelfcast.functions import models as M
 from shelfcast.operators import forecast as FC
 from shelfcast.plans.inputs import DEFAULT_GRAIN, default_packed
+from shelfcast.plans.series import WEEKLY_SERIES_SQL
 
 KEYS = DEFAULT_GRAIN
 HORIZON = 13
@@ -90,7 +91,6 @@ def change_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_values_sql(value: str) -> str:
-    from shelfcast.plans.series import WEEKLY_SERIES_SQL
     return ("WITH s AS (" + WEEKLY_SERIES_SQL + "), "
             "r AS (SELECT sku_forecast, period, units, row_number() OVER "
             "(PARTITION BY sku_forecast ORDER BY period DESC) AS rn FROM s), "
@@ -103,3 +103,14 @@ def _last_values_sql(value: str) -> str:
 # Reference SQL (DuckDB dialect): the last value, and the mean of the last four values, repeated.
 FORECAST_NAIVE_SQL = _last_values_sql("max(units) FILTER (WHERE rn = 1)")
 FORECAST_MOVING_AVERAGE_SQL = _last_values_sql("avg(units) FILTER (WHERE rn <= 4)") + " WHERE n >= 4"
+
+
+# Reference SQL (DuckDB dialect): pattern statistics of every dense weekly series.
+DEMAND_PATTERN_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+st AS (SELECT sku_forecast, avg(units) AS mean, stddev_pop(units) AS std,
+  avg(CASE WHEN units = 0 THEN 1.0 ELSE 0.0 END) AS intermittency, count(units) AS n FROM s GROUP BY 1)
+SELECT sku_forecast, mean, std, CASE WHEN mean > 0 THEN std / mean ELSE 0.0 END AS cv, intermittency,
+  CASE WHEN n = 0 THEN 'empty' WHEN intermittency > 0.5 THEN 'intermittent'
+       WHEN (CASE WHEN mean > 0 THEN std / mean ELSE 0.0 END) > 1.0 THEN 'erratic'
+       WHEN (CASE WHEN mean > 0 THEN std / mean ELSE 0.0 END) < 0.2 THEN 'smooth' ELSE 'regular' END AS pattern
+FROM st"""

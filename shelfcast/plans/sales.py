@@ -251,3 +251,18 @@ WITH v AS (
   FROM sales_lines)
 SELECT internal_id, exported_at, sku, len(violations) = 0 AS is_valid, violations FROM v
 """
+
+
+PARSE_SALES_DATES_SQL = """
+SELECT internal_id, exported_at, sale_date, try_strptime(substr(sale_date, 1, 10), '%Y-%m-%d')::DATE AS parsed_date
+FROM sales_lines
+WHERE length(sale_date) > 8 AND regexp_matches(sale_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(substr(sale_date, 1, 10), '%Y-%m-%d') IS NOT NULL"""
+
+SKU_AGGREGATION_KEY_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """)
+SELECT sku_parent || '-' || sku_style AS sku_key, count(*) AS lines, sum(units) AS units,
+  CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS amount_net, count(DISTINCT sku) AS skus
+FROM clean GROUP BY 1"""
+
+FILTER_SKU_LEVEL_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """)
+SELECT internal_id, sku, sale_date, units FROM clean WHERE sku_parent = '204518'"""

@@ -82,38 +82,45 @@ def recent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 WEEKLY_DEMAND_SQL = (
     "WITH clean AS (" + CLEAN_FACT_SQL + ") "
     "SELECT sku_forecast, market_channel, CAST(date_trunc('week', sale_date) AS DATE) AS period, "
-    "sum(units) AS units, sum(amount_net) AS amount_net, sum(amount_discount) AS amount_discount, "
+    "sum(units) AS units, CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS amount_net, CAST(sum(CAST(amount_discount AS DECIMAL(38,6))) AS DOUBLE) AS amount_discount, "
     "count(*) AS transactions FROM clean GROUP BY ALL"
 )
 
 MONTHLY_DEMAND_SQL = (
     "WITH clean AS (" + CLEAN_FACT_SQL + ") "
     "SELECT style, colour, gender, CAST(date_trunc('month', sale_date) AS DATE) AS period, "
-    "sum(units) AS units, sum(amount_net) AS amount_net, sum(amount_discount) AS amount_discount, "
+    "sum(units) AS units, CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS amount_net, CAST(sum(CAST(amount_discount AS DECIMAL(38,6))) AS DOUBLE) AS amount_discount, "
     "count(*) AS transactions FROM clean GROUP BY ALL"
 )
 
-# Gap-free weekly series per forecast SKU on the calendar shared by all series.
-WEEKLY_SERIES_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + r"""),
+def weekly_series_sql(keys: list[str]) -> str:
+    """Gap-free weekly series per ``keys`` on the calendar shared by all series."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"a.{c} IS NOT DISTINCT FROM k.{c}" for c in keys)
+    return "WITH clean AS (" + CLEAN_FACT_SQL + f"""),
 agg AS (
-  SELECT sku_forecast, CAST(date_trunc('week', sale_date) AS DATE) AS period, sum(units) AS units,
-    sum(amount_net) AS net_sales, sum(amount_discount) AS total_discount, count(*) AS transactions
+  SELECT {k}, CAST(date_trunc('week', sale_date) AS DATE) AS period, sum(units) AS units,
+    CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS net_sales, CAST(sum(CAST(amount_discount AS DECIMAL(38,6))) AS DOUBLE) AS total_discount, count(*) AS transactions
   FROM clean GROUP BY ALL),
 cal AS (
   SELECT CAST(unnest(generate_series((SELECT min(period) FROM agg)::TIMESTAMP,
                                      (SELECT max(period) FROM agg)::TIMESTAMP, INTERVAL 7 DAY)) AS DATE) AS period),
-keys AS (SELECT DISTINCT sku_forecast FROM agg),
+keys AS (SELECT DISTINCT {k} FROM agg),
 dense AS (
-  SELECT k.sku_forecast, c.period, coalesce(a.units, 0.0) AS units, coalesce(a.net_sales, 0.0) AS net_sales,
-    coalesce(a.total_discount, 0.0) AS total_discount, coalesce(a.transactions, 0) AS transactions
+  SELECT {", ".join("k." + c for c in keys)}, c.period, coalesce(a.units, 0.0) AS units,
+    coalesce(a.net_sales, 0.0) AS net_sales, coalesce(a.total_discount, 0.0) AS total_discount,
+    coalesce(a.transactions, 0) AS transactions
   FROM keys k CROSS JOIN cal c
-  LEFT JOIN agg a ON a.sku_forecast IS NOT DISTINCT FROM k.sku_forecast AND a.period = c.period)
+  LEFT JOIN agg a ON {on} AND a.period = c.period)
 SELECT *, CASE WHEN units > 0 THEN net_sales / units ELSE 0.0 END AS avg_selling_price,
   CASE WHEN net_sales > 0 THEN total_discount / (net_sales + total_discount) ELSE 0.0 END AS discount_rate,
   CAST(year(period) AS INT) AS year, CAST(month(period) AS INT) AS month
 FROM dense
 """
 
+
+WEEKLY_SERIES_SQL = weekly_series_sql(["sku_forecast"])
+
 SERIES_STATS_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
 SELECT count(*) AS total_rows, min(period) AS min_period, max(period) AS max_period,
   sum(units) AS total_units, sum(net_sales) AS total_sales, avg(transactions) AS avg_transactions,
@@ -139,3 +146,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY sku_forecast ORDER BY period DES
 SELECT sku_forecast, period, units, net_sales,
   CAST(least(cnt, 52) - rn + 1 AS INT) AS position
 FROM r WHERE rn <= 52"""
+
+SERIES_OVERVIEW_SQL = "WITH s AS (" + weekly_series_sql(["sku_forecast", "market_channel"]) + """)
+SELECT sku_forecast, market_channel, count(*) AS periods, sum(units) AS total_units, sum(net_sales) AS total_sales,
+  avg(avg_selling_price) AS avg_price, avg(units) AS avg_units, min(period) AS first_period,
+  max(period) AS last_period
+FROM s GROUP BY ALL"""
+
+PARENT_STYLE_ROLLUP_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
+SELECT coalesce(string_split(sku_forecast, '-')[1], '') AS sku_parent,
+  coalesce(string_split(sku_forecast, '-')[2], '') AS sku_style, period,
+  sum(units) AS units, sum(net_sales) AS net_sales, CAST(sum(transactions) AS BIGINT) AS transactions
+FROM s GROUP BY ALL"""

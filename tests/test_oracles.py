@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import forecasting, inventory, sales, series
+from shelfcast.plans import features, forecasting, inventory, sales, series
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -59,3 +59,21 @@ def test_line_checks_match_reference_sql(spark, mid_dir, odd_dir, name, job, sql
     d = mid_dir if folder == "mid" else odd_dir
     got = job(spark, d)
     assert_same(got, duck(d, sql), list(got.columns))
+
+SIMPLE = [
+    ("parse_sales_dates", sales.parse_sales_dates, sales.PARSE_SALES_DATES_SQL),
+    ("sku_aggregation_key", sales.sku_aggregation_key, sales.SKU_AGGREGATION_KEY_SQL),
+    ("filter_sku_level", sales.filter_sku_level, sales.FILTER_SKU_LEVEL_SQL),
+    ("series_overview", series.series_overview, series.SERIES_OVERVIEW_SQL),
+    ("parent_style_rollup", series.parent_style_rollup, series.PARENT_STYLE_ROLLUP_SQL),
+    ("lag_features", features.lag_features, features.LAG_FEATURES_SQL),
+    ("promotion_flags", features.promotion_flags, features.PROMOTION_FLAGS_SQL),
+    ("volume_flags", features.volume_flags, features.VOLUME_FLAGS_SQL),
+    ("demand_pattern", forecasting.demand_pattern, forecasting.DEMAND_PATTERN_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SIMPLE, ids=[c[0] for c in SIMPLE])
+def test_more_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns))
