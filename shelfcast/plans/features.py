@@ -59,3 +59,17 @@ SELECT sku_forecast, period, discount_rate, discount_rate > 0 AS has_discount,
 VOLUME_FLAGS_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
 SELECT sku_forecast, period, transactions, transactions > (SELECT avg(transactions) FROM s) AS high_transaction_volume,
   transactions = 0 AS no_transactions FROM s"""
+
+CALENDAR_FEATURES_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+c AS (SELECT sku_forecast, period, units, CAST(year(period) AS INT) AS year, CAST(month(period) AS INT) AS month,
+  CAST(quarter(period) AS INT) AS quarter, CAST(weekofyear(period) AS INT) AS weekofyear,
+  CAST(isodow(period) AS INT) AS dayofweek, CAST(dayofyear(period) AS INT) AS dayofyear,
+  CAST(day(period) AS INT) AS dom FROM s)
+SELECT sku_forecast, period, units, year, month, quarter, weekofyear, dayofweek, dayofyear,
+  sin(2 * month * 3.14159 / 12) AS month_sin, cos(2 * month * 3.14159 / 12) AS month_cos,
+  sin(2 * weekofyear * 3.14159 / 52) AS week_sin, cos(2 * weekofyear * 3.14159 / 52) AS week_cos,
+  CAST(month IN (12, 1, 2) AS INT) AS is_winter, CAST(month IN (3, 4, 5) AS INT) AS is_spring,
+  CAST(month IN (6, 7, 8) AS INT) AS is_summer, CAST(month IN (9, 10, 11) AS INT) AS is_fall,
+  CAST(month = 12 AS INT) AS is_holiday_season, CAST(dom >= 25 AS INT) AS is_month_end,
+  CAST(month IN (3, 6, 9, 12) AS INT) AS is_quarter_end, CAST(month = 12 AS INT) AS is_year_end
+FROM c"""

@@ -114,3 +114,9 @@ SELECT sku_forecast, mean, std, CASE WHEN mean > 0 THEN std / mean ELSE 0.0 END
        WHEN (CASE WHEN mean > 0 THEN std / mean ELSE 0.0 END) > 1.0 THEN 'erratic'
        WHEN (CASE WHEN mean > 0 THEN std / mean ELSE 0.0 END) < 0.2 THEN 'smooth' ELSE 'regular' END AS pattern
 FROM st"""
+
+FORECAST_SEASONAL_NAIVE_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+a AS (SELECT sku_forecast, list(units ORDER BY period) AS y, max(period) AS last_period FROM s GROUP BY 1)
+SELECT sku_forecast, CAST(step AS INT) AS step, CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period,
+  y[len(y) - 52 + ((step - 1) % 52) + 1] AS forecast
+FROM a, range(1, 14) t(step) WHERE len(y) >= 52"""

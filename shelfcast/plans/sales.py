@@ -266,3 +266,25 @@ FROM clean GROUP BY 1"""
 
 FILTER_SKU_LEVEL_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """)
 SELECT internal_id, sku, sale_date, units FROM clean WHERE sku_parent = '204518'"""
+
+PRODUCT_FLAGS_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """)
+SELECT style, gender, range_segment, colour,
+  style IN ('Atmos', 'Merino') AS is_premium_style, style IN ('Tech', 'Classic') AS is_standard_style,
+  gender = 'Mens' AS is_mens, gender = 'Womens' AS is_womens, gender = 'Unisex' AS is_unisex,
+  range_segment = 'Premium' AS is_premium_range, range_segment = 'Standard' AS is_standard_range,
+  range_segment = 'Budget' AS is_budget_range, colour IN ('Black', 'White') AS is_neutral_color,
+  colour IN ('Blue', 'Green', 'Red') AS is_colorful, count(*) AS lines
+FROM clean GROUP BY style, gender, range_segment, colour"""
+
+MARKET_ONE_HOT_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """)
+SELECT market, market = 'NZL_New Zealand' AS market_NZL_New_Zealand, market = 'AUS_Australia' AS market_AUS_Australia,
+  market = 'USA_United States' AS market_USA_United_States,
+  market = 'GBR_United Kingdom' AS market_GBR_United_Kingdom, count(*) AS lines
+FROM clean GROUP BY market"""
+
+CHANNEL_FLAGS_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """)
+SELECT market_channel, customer_category, contains(market_channel, 'Retail') AS is_retail_channel,
+  contains(market_channel, 'Online') AS is_online_channel, contains(market_channel, 'Wholesale') AS is_wholesale_channel,
+  customer_category = 'Own Retail' AS is_own_retail, customer_category = 'Brand' AS is_brand,
+  customer_category = 'Wholesale' AS is_wholesale, count(*) AS lines
+FROM clean GROUP BY market_channel, customer_category"""

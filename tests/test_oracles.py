@@ -77,3 +77,19 @@ SIMPLE = [
 def test_more_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns))
+
+FLAGS = [
+    ("calendar_features", features.calendar_features, features.CALENDAR_FEATURES_SQL),
+    ("forecast_seasonal_naive", forecasting.forecast_seasonal_naive, forecasting.FORECAST_SEASONAL_NAIVE_SQL),
+    ("product_flags", sales.product_flags, sales.PRODUCT_FLAGS_SQL),
+    ("market_one_hot", sales.market_one_hot, sales.MARKET_ONE_HOT_SQL),
+    ("channel_flags", sales.channel_flags, sales.CHANNEL_FLAGS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", FLAGS, ids=[c[0] for c in FLAGS])
+@pytest.mark.parametrize("folder", ["mid", "odd"])
+def test_flag_jobs_match_reference_sql(spark, mid_dir, odd_dir, name, job, sql, folder):
+    d = mid_dir if folder == "mid" else odd_dir
+    got = job(spark, d)
+    assert_same(got, duck(d, sql), list(got.columns))
