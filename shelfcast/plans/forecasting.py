@@ -120,3 +120,32 @@ a AS (SELECT sku_forecast, list(units ORDER BY period) AS y, max(period) AS last
 SELECT sku_forecast, CAST(step AS INT) AS step, CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period,
   y[len(y) - 52 + ((step - 1) % 52) + 1] AS forecast
 FROM a, range(1, 14) t(step) WHERE len(y) >= 52"""
+
+_PACKED_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+a AS (SELECT sku_forecast, list(units ORDER BY period) AS y, max(period) AS last_period FROM s GROUP BY 1)"""
+
+
+def _flat_forecast_sql(level: str, where: str = "") -> str:
+    return (_PACKED_SQL + ", f AS (SELECT sku_forecast, last_period, " + level + " AS forecast FROM a " + where + ") "
+            "SELECT sku_forecast, CAST(step AS INT) AS step, "
+            "CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period, forecast FROM f, range(1, 14) t(step)")
+
+
+# Simple exponential smoothing from the first value (alpha 0.3), floored at 0.
+FORECAST_SES_SQL = _flat_forecast_sql(
+    "greatest(0.0, list_reduce(y[2:], lambda s, x: 0.3::DOUBLE * x + 0.7::DOUBLE * s, y[1]))")
+
+# Croston (alpha 0.1): smoothed demand size over smoothed gap between demands.
+FORECAST_CROSTON_SQL = (_PACKED_SQL + """,
+p AS (SELECT *, list_filter(y, lambda x: x > 0) AS sizes,
+  list_filter(list_transform(range(len(y)), lambda i: CASE WHEN y[i + 1] > 0 THEN i ELSE -1 END),
+              lambda i: i >= 0) AS pos FROM a),
+g AS (SELECT *, CAST((CASE WHEN len(pos) > 0 AND pos[1] > 0 THEN [pos[1]] ELSE [] END)
+  || list_transform(range(1, len(pos)), lambda k: pos[k + 1] - pos[k]) AS DOUBLE[]) AS gaps FROM p),
+f AS (SELECT sku_forecast, last_period, CASE WHEN len(sizes) = 0 THEN 0.0 ELSE
+  list_reduce(sizes[2:], lambda s, x: 0.1::DOUBLE * x + 0.9::DOUBLE * s, list_avg(sizes))
+  / CASE WHEN len(gaps) = 0 THEN CAST(len(y) AS DOUBLE)
+         ELSE list_reduce(gaps[2:], lambda s, x: 0.1::DOUBLE * x + 0.9::DOUBLE * s, list_avg(gaps)) END END
+  AS forecast FROM g)
+SELECT sku_forecast, CAST(step AS INT) AS step, CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period,
+  forecast FROM f, range(1, 14) t(step)""")

@@ -93,3 +93,14 @@ def test_flag_jobs_match_reference_sql(spark, mid_dir, odd_dir, name, job, sql,
     d = mid_dir if folder == "mid" else odd_dir
     got = job(spark, d)
     assert_same(got, duck(d, sql), list(got.columns))
+
+SMOOTHING = [
+    ("forecast_ses", forecasting.forecast_ses, forecasting.FORECAST_SES_SQL),
+    ("forecast_croston", forecasting.forecast_croston, forecasting.FORECAST_CROSTON_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SMOOTHING, ids=[c[0] for c in SMOOTHING])
+def test_smoothing_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns))
