@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import models as M
 from shelfcast.functions.arrays import let
 from shelfcast.functions.text import strip_ws
-from shelfcast.operators.series import bucket, future_period
+from shelfcast.operators.series import MONEY, bucket, future_period, money_sum
 
 # Model names a request may name for a baseline forecast ('auto' and null choose automatically).
 REQUEST_MODELS = ["auto", *M.BASELINE_MODELS]
@@ -59,10 +59,10 @@ def sku_totals(clean: DataFrame) -> DataFrame:
     c = counted(F.col("order_type"))
     return clean.groupBy("sku").agg(
         F.count(F.lit(1)).alias("lines_all"), F.sum("units").alias("units_all"),
-        F.sum("amount_net").alias("amount_all"), F.min("sale_date").alias("first_all"),
+        money_sum("amount_net").alias("amount_all"), F.min("sale_date").alias("first_all"),
         F.max("sale_date").alias("last_all"),
         F.count_if(c).alias("lines_cnt"), F.sum(F.when(c, F.col("units"))).alias("units_cnt"),
-        F.sum(F.when(c, F.col("amount_net"))).alias("amount_cnt"),
+        F.sum(F.when(c, F.col("amount_net").cast(MONEY))).cast("double").alias("amount_cnt"),
         F.min(F.when(c, F.col("sale_date"))).alias("first_cnt"), F.max(F.when(c, F.col("sale_date"))).alias("last_cnt"))
 
 
@@ -95,8 +95,9 @@ def family_weeks(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """(request_id, period, units, net_sales, transactions) over every week the family sold."""
     c = counted(F.col("order_type"))
     weekly = clean.groupBy("sku", bucket(F.col("sale_date"), "W").alias("period")).agg(
-        F.sum("units").alias("u_all"), F.sum("amount_net").alias("s_all"), F.count(F.lit(1)).alias("t_all"),
-        F.sum(F.when(c, F.col("units"))).alias("u_cnt"), F.sum(F.when(c, F.col("amount_net"))).alias("s_cnt"),
+        F.sum("units").alias("u_all"), money_sum("amount_net").alias("s_all"), F.count(F.lit(1)).alias("t_all"),
+        F.sum(F.when(c, F.col("units"))).alias("u_cnt"),
+        F.sum(F.when(c, F.col("amount_net").cast(MONEY))).cast("double").alias("s_cnt"),
         F.count_if(c).alias("t_cnt"))
     m = request_matches(requests, clean).join(weekly, "sku")
     m = m.select("request_id", "period", _pick("u_all", "u_cnt").alias("units"), _pick("s_all", "s_cnt").alias("net_sales"),

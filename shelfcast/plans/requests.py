@@ -10,6 +10,7 @@ from shelfcast.functions import models as M
 from shelfcast.operators import inventory as INV
 from shelfcast.operators import requests as RQ
 from shelfcast.plans.inputs import clean_fact, requests
+from shelfcast.plans.sales import CLEAN_FACT_SQL
 from shelfcast.sources.tables import read_table
 
 
@@ -58,3 +59,27 @@ def batch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.write_parquet(stored.agg(F.count_if("success").alias("successful"), F.count_if(~F.col("success")).alias("failed")),
                           path + "/counts")
     return stored
+
+
+# Reference SQL (DuckDB dialect): requests matched to clean SKUs by prefix or exact text.
+_MATCHED_LINES_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + r"""),
+r AS (SELECT request_id, sku_input, regexp_replace(sku_input, '^\s+|\s+$', '', 'g') AS p,
+  coalesce(include_prebook, true) AS inc FROM forecast_requests),
+rk AS (SELECT *, len(string_split(p, '-')) <= 2 OR (len(string_split(p, '-')) = 3
+  AND regexp_matches(string_split(p, '-')[3], '^[0-9]+$')) AS by_prefix FROM r),
+m AS (SELECT rk.request_id, rk.sku_input, c.* FROM rk JOIN clean c
+  ON CASE WHEN rk.by_prefix THEN starts_with(c.sku, rk.p) ELSE c.sku = rk.p END
+  WHERE rk.inc OR (c.order_type IS NOT NULL AND c.order_type <> 'Prebook'))"""
+
+REQUEST_SKU_MATCHES_SQL = _MATCHED_LINES_SQL + """
+SELECT request_id, sku, count(*) AS lines, sum(units) AS units,
+  CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS amount_net
+FROM m GROUP BY request_id, sku"""
+
+FAMILY_SUMMARY_SQL = _MATCHED_LINES_SQL + """
+SELECT request_id, any_value(sku_input) AS sku_input, count(DISTINCT sku) AS total_skus,
+  sum(units) AS total_units, CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS total_sales,
+  CASE WHEN sum(units) <> 0 THEN CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) / sum(units) ELSE 0.0 END
+    AS avg_selling_price,
+  min(sale_date) AS first_date, max(sale_date) AS last_date
+FROM m GROUP BY request_id"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.plans import features, forecasting, inventory, sales, series
+from shelfcast.plans import requests as rq
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -104,3 +105,16 @@ SMOOTHING = [
 def test_smoothing_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns))
+
+REQUESTS = [
+    ("request_sku_matches", rq.request_sku_matches, rq.REQUEST_SKU_MATCHES_SQL),
+    ("family_summary", rq.family_summary, rq.FAMILY_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", REQUESTS, ids=[c[0] for c in REQUESTS])
+@pytest.mark.parametrize("folder", ["mid", "odd"])
+def test_request_jobs_match_reference_sql(spark, mid_dir, odd_dir, name, job, sql, folder):
+    d = mid_dir if folder == "mid" else odd_dir
+    got = job(spark, d)
+    assert_same(got, duck(d, sql), list(got.columns))
