@@ -83,3 +83,14 @@ SELECT request_id, any_value(sku_input) AS sku_input, count(DISTINCT sku) AS tot
     AS avg_selling_price,
   min(sale_date) AS first_date, max(sale_date) AS last_date
 FROM m GROUP BY request_id"""
+
+FAMILY_HISTORY_SQL = _MATCHED_LINES_SQL + """,
+hp AS (SELECT request_id, coalesce(history_periods, 52) AS keep FROM forecast_requests),
+w AS (SELECT request_id, CAST(date_trunc('week', sale_date) AS DATE) AS period, sum(units) AS units,
+  CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS net_sales, count(*) AS transactions FROM m GROUP BY ALL),
+k AS (SELECT w.*, hp.keep, row_number() OVER (PARTITION BY w.request_id ORDER BY period DESC) AS rn,
+  count(*) OVER (PARTITION BY w.request_id) AS cnt FROM w JOIN hp USING (request_id))
+SELECT request_id, period, units, net_sales, transactions,
+  CASE WHEN units <> 0 AND isfinite(net_sales / units) THEN net_sales / units ELSE 0.0 END AS avg_selling_price,
+  CAST(least(cnt, keep) - rn + 1 AS INT) AS position
+FROM k WHERE rn <= keep"""

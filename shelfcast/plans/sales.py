@@ -288,3 +288,47 @@ SELECT market_channel, customer_category, contains(market_channel, 'Retail') AS
   customer_category = 'Own Retail' AS is_own_retail, customer_category = 'Brand' AS is_brand,
   customer_category = 'Wholesale' AS is_wholesale, count(*) AS lines
 FROM clean GROUP BY market_channel, customer_category"""
+
+_SIZE = ("CASE WHEN upper({t}) IN ('XXL', 'XXXL') THEN 'XL' WHEN upper({t}) IN ('XS', 'XXS', 'XXXS', '') THEN 'S' "
+         "ELSE upper({t}) END")
+
+SPLIT_SKUS_SQL = f"""
+WITH p AS (SELECT internal_id, exported_at, sku, {_trimmed('sku')} AS t,
+  string_split({_trimmed('sku')}, '-') AS pc FROM sales_lines)
+SELECT internal_id, exported_at, sku,
+  CASE WHEN sku IS NULL THEN NULL WHEN sku IN ('', 'null') THEN ''
+       WHEN len(pc) BETWEEN 2 AND 4 THEN pc[1] ELSE t END AS sku_parent,
+  CASE WHEN sku IS NULL THEN NULL WHEN sku NOT IN ('', 'null') AND len(pc) BETWEEN 2 AND 4 THEN pc[2] ELSE '' END
+    AS sku_style,
+  CASE WHEN sku IS NULL THEN NULL WHEN sku NOT IN ('', 'null') AND len(pc) BETWEEN 3 AND 4 THEN pc[3] ELSE '' END
+    AS sku_colour,
+  CASE WHEN sku IS NULL THEN NULL WHEN sku NOT IN ('', 'null') AND len(pc) = 4 THEN pc[4] ELSE '' END AS sku_size
+FROM p"""
+
+FORECAST_SKU_SQL = ("WITH s AS (" + SPLIT_SKUS_SQL + ") SELECT DISTINCT sku, "
+                    "sku_parent || '-' || sku_style || '-' || sku_colour AS sku_forecast FROM s WHERE sku IS NOT NULL")
+
+NORMALIZE_SIZES_SQL = ("WITH s AS (" + SPLIT_SKUS_SQL + ") SELECT sku_size AS raw_size, "
+                       + _SIZE.format(t=_trimmed("sku_size")) + " AS size, count(*) AS lines "
+                       "FROM s WHERE sku IS NOT NULL GROUP BY sku_size")
+
+_D = "regexp_matches(pc[{i}], '^[0-9]{{{w}}}$')"
+_EXACT = " AND ".join(_D.format(i=i, w=w) for i, w in ((1, 6), (2, 4), (3, 3)))
+STANDARDIZE_SKUS_SQL = f"""
+WITH d AS (SELECT DISTINCT sku FROM sales_lines WHERE sku IS NOT NULL),
+p AS (SELECT sku, string_split({_trimmed('sku')}, '-') AS pc FROM d),
+q AS (SELECT *, list_filter(pc, lambda x: regexp_matches(x, '^[0-9]+$')) AS dg FROM p),
+r AS (SELECT sku, CASE
+  WHEN len(pc) = 4 AND {_EXACT} AND length(pc[4]) <= 3
+    THEN {{'base': pc[1] || '-' || pc[2] || '-' || pc[3], 'size': {_SIZE.format(t=_trimmed('pc[4]'))}}}
+  WHEN len(pc) = 3 AND {_EXACT} THEN {{'base': pc[1] || '-' || pc[2] || '-' || pc[3], 'size': 'S'}}
+  WHEN len(dg) >= 3 THEN {{'base': lpad(dg[1], 6, '0') || '-' || lpad(dg[2], 4, '0') || '-' || lpad(dg[3], 3, '0'),
+                          'size': 'S'}}
+  END AS st FROM q)
+SELECT sku, st.base || '-' || st.size AS standard_sku, st.base AS standard_forecast_sku FROM r"""
+
+SKU_CATALOG_SQL = "WITH clean AS (" + CLEAN_FACT_SQL + """),
+d AS (SELECT DISTINCT sku_forecast FROM clean WHERE sku_forecast IS NOT NULL),
+r AS (SELECT sku_forecast, row_number() OVER (ORDER BY sku_forecast COLLATE "C") AS rank,
+  count(*) OVER () AS total FROM d)
+SELECT sku_forecast, rank, total, CAST(ceil(total / 1000.0) AS BIGINT) AS total_pages FROM r WHERE rank <= 1000"""

@@ -118,3 +118,20 @@ def test_request_jobs_match_reference_sql(spark, mid_dir, odd_dir, name, job, sq
     d = mid_dir if folder == "mid" else odd_dir
     got = job(spark, d)
     assert_same(got, duck(d, sql), list(got.columns))
+
+KEYS_AND_CATALOGUES = [
+    ("split_skus", sales.split_skus, sales.SPLIT_SKUS_SQL),
+    ("forecast_sku", sales.forecast_sku, sales.FORECAST_SKU_SQL),
+    ("normalize_sizes", sales.normalize_sizes, sales.NORMALIZE_SIZES_SQL),
+    ("standardize_skus", sales.standardize_skus, sales.STANDARDIZE_SKUS_SQL),
+    ("sku_catalog", sales.sku_catalog, sales.SKU_CATALOG_SQL),
+    ("family_history", rq.family_history, rq.FAMILY_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", KEYS_AND_CATALOGUES, ids=[c[0] for c in KEYS_AND_CATALOGUES])
+@pytest.mark.parametrize("folder", ["mid", "odd"])
+def test_key_jobs_match_reference_sql(spark, mid_dir, odd_dir, name, job, sql, folder):
+    d = mid_dir if folder == "mid" else odd_dir
+    got = job(spark, d)
+    assert_same(got, duck(d, sql), list(got.columns))
