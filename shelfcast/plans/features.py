@@ -73,3 +73,25 @@ SELECT sku_forecast, period, units, year, month, quarter, weekofyear, dayofweek,
   CAST(month = 12 AS INT) AS is_holiday_season, CAST(dom >= 25 AS INT) AS is_month_end,
   CAST(month IN (3, 6, 9, 12) AS INT) AS is_quarter_end, CAST(month = 12 AS INT) AS is_year_end
 FROM c"""
+
+
+def _rolling_sql() -> str:
+    cols = []
+    for w in FE.ROLLING_WIDTHS:
+        fr = f"(PARTITION BY sku_forecast ORDER BY period ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)"
+        full = f"count(units) OVER {fr} = {w}"
+        ma = f"CASE WHEN {full} THEN avg(units) OVER {fr} END"
+        srt = f"list_sort(list(units) OVER {fr})"
+        cols += [
+            f"{ma} AS units_ma_{w}",
+            f"CASE WHEN {full} THEN stddev_samp(units) OVER {fr} END AS units_std_{w}",
+            f"units / nullif({ma}, 0) - 1 AS units_momentum_{w}",
+            f"CASE WHEN {full} THEN min(units) OVER {fr} END AS units_min_{w}",
+            f"CASE WHEN {full} THEN max(units) OVER {fr} END AS units_max_{w}",
+            f"CASE WHEN {full} THEN {srt}[{FE.quantile_index(w, 0.25) + 1}] END AS units_q25_{w}",
+            f"CASE WHEN {full} THEN {srt}[{FE.quantile_index(w, 0.75) + 1}] END AS units_q75_{w}",
+        ]
+    return "WITH s AS (" + WEEKLY_SERIES_SQL + ") SELECT sku_forecast, period, units, " + ", ".join(cols) + " FROM s"
+
+
+ROLLING_FEATURES_SQL = _rolling_sql()

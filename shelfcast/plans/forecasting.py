@@ -149,3 +149,11 @@ f AS (SELECT sku_forecast, last_period, CASE WHEN len(sizes) = 0 THEN 0.0 ELSE
   AS forecast FROM g)
 SELECT sku_forecast, CAST(step AS INT) AS step, CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period,
   forecast FROM f, range(1, 14) t(step)""")
+
+CHANGE_POINTS_SQL = _PACKED_SQL + """,
+b AS (SELECT sku_forecast, y, len(y) AS n, least(8, len(y) // 4) AS w,
+  list_avg(y[1:len(y) // 2]) AS mu, sqrt(list_var_pop(y[1:len(y) // 2])) AS sigma,
+  last_period - CAST(7 * (len(y) - 1) AS INTEGER) AS first_period FROM a WHERE len(y) >= 20),
+p AS (SELECT *, unnest(range(w, n)) AS i FROM b)
+SELECT sku_forecast, CAST(i AS INT) AS position, CAST(first_period + CAST(7 * i AS INTEGER) AS DATE) AS period
+FROM p WHERE abs(list_avg(y[i - w + 1:i]) - mu) > 2 * sigma"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.plans import features, forecasting, inventory, sales, series
+from shelfcast.plans import evaluation, features, forecasting, inventory, sales, series
 from shelfcast.plans import requests as rq
 from tests.oracle import assert_same, duck
 
@@ -135,3 +135,15 @@ def test_key_jobs_match_reference_sql(spark, mid_dir, odd_dir, name, job, sql, f
     d = mid_dir if folder == "mid" else odd_dir
     got = job(spark, d)
     assert_same(got, duck(d, sql), list(got.columns))
+
+WINDOWED = [
+    ("rolling_features", features.rolling_features, features.ROLLING_FEATURES_SQL),
+    ("backtest_windows", evaluation.backtest_windows, evaluation.BACKTEST_WINDOWS_SQL),
+    ("change_points", forecasting.change_points, forecasting.CHANGE_POINTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", WINDOWED, ids=[c[0] for c in WINDOWED])
+def test_windowed_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
