@@ -93,18 +93,19 @@ MONTHLY_DEMAND_SQL = (
     "count(*) AS transactions FROM clean GROUP BY ALL"
 )
 
-def weekly_series_sql(keys: list[str]) -> str:
-    """Gap-free weekly series per ``keys`` on the calendar shared by all series."""
+def series_sql(keys: list[str], freq: str = "W") -> str:
+    """Gap-free weekly or monthly series per ``keys`` on the calendar shared by all series."""
+    unit, step = ("week", "INTERVAL 7 DAY") if freq == "W" else ("month", "INTERVAL 1 MONTH")
     k = ", ".join(keys)
     on = " AND ".join(f"a.{c} IS NOT DISTINCT FROM k.{c}" for c in keys)
     return "WITH clean AS (" + CLEAN_FACT_SQL + f"""),
 agg AS (
-  SELECT {k}, CAST(date_trunc('week', sale_date) AS DATE) AS period, sum(units) AS units,
+  SELECT {k}, CAST(date_trunc('{unit}', sale_date) AS DATE) AS period, sum(units) AS units,
     CAST(sum(CAST(amount_net AS DECIMAL(38,6))) AS DOUBLE) AS net_sales, CAST(sum(CAST(amount_discount AS DECIMAL(38,6))) AS DOUBLE) AS total_discount, count(*) AS transactions
   FROM clean GROUP BY ALL),
 cal AS (
   SELECT CAST(unnest(generate_series((SELECT min(period) FROM agg)::TIMESTAMP,
-                                     (SELECT max(period) FROM agg)::TIMESTAMP, INTERVAL 7 DAY)) AS DATE) AS period),
+                                     (SELECT max(period) FROM agg)::TIMESTAMP, {step})) AS DATE) AS period),
 keys AS (SELECT DISTINCT {k} FROM agg),
 dense AS (
   SELECT {", ".join("k." + c for c in keys)}, c.period, coalesce(a.units, 0.0) AS units,
@@ -119,6 +120,10 @@ FROM dense
 """
 
 
+def weekly_series_sql(keys: list[str]) -> str:
+    return series_sql(keys, "W")
+
+
 WEEKLY_SERIES_SQL = weekly_series_sql(["sku_forecast"])
 
 SERIES_STATS_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + """)
@@ -158,3 +163,10 @@ SELECT coalesce(string_split(sku_forecast, '-')[1], '') AS sku_parent,
   coalesce(string_split(sku_forecast, '-')[2], '') AS sku_style, period,
   sum(units) AS units, sum(net_sales) AS net_sales, CAST(sum(transactions) AS BIGINT) AS transactions
 FROM s GROUP BY ALL"""
+
+ALL_GRAIN_SERIES_SQL = " UNION ALL ".join(
+    "SELECT '" + grain + "' AS grain, '" + freq + "' AS freq, "
+    + ", ".join(c if c in cols else f"CAST(NULL AS VARCHAR) AS {c}" for c in S.ALL_GRAIN_KEYS)
+    + ", period, units, net_sales, total_discount, transactions, avg_selling_price, discount_rate, year, month "
+    + "FROM (" + series_sql(cols, freq) + ")"
+    for grain, cols in S.STANDARD_GRAINS.items() for freq in S.FREQS)

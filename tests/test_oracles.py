@@ -147,3 +147,8 @@ WINDOWED = [
 def test_windowed_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
+
+
+def test_all_grain_series_matches_reference_sql(spark, odd_dir):
+    got = series.all_grain_series(spark, odd_dir)
+    assert_same(got, duck(odd_dir, series.ALL_GRAIN_SERIES_SQL), list(got.columns))
