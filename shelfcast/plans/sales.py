@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast import storage
 from shelfcast.operators import catalog, cleaning
 from shelfcast.plans.inputs import clean_fact, publish_fact
+from shelfcast.schema import RAW_SALES_COLUMNS
 from shelfcast.sources.tables import read_sales
 
 
@@ -332,3 +333,23 @@ d AS (SELECT DISTINCT sku_forecast FROM clean WHERE sku_forecast IS NOT NULL),
 r AS (SELECT sku_forecast, row_number() OVER (ORDER BY sku_forecast COLLATE "C") AS rank,
   count(*) OVER () AS total FROM d)
 SELECT sku_forecast, rank, total, CAST(ceil(total / 1000.0) AS BIGINT) AS total_pages FROM r WHERE rank <= 1000"""
+
+_RULES = ["sku", "sale_date", "quantity", "amount_net", "amount_discount", "week_number", "order_type",
+          "customer_category", "market", "currency"]
+
+VALIDATION_REPORT_SQL = "WITH v AS (" + VALIDATE_SALES_SQL + "), s AS (SELECT * FROM sales_lines), " + """
+n AS (SELECT count(*) AS rows, count(*) FILTER (WHERE is_valid) AS valid FROM v),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM sales_lines)),
+f AS (""" + " UNION ALL ".join(
+    f"SELECT 'rule_failures' AS metric, '{r}' AS column_name, CAST(count(*) AS DOUBLE) AS value "
+    f"FROM v WHERE list_contains(violations, '{r}')" for r in _RULES) + """),
+m AS (""" + " UNION ALL ".join(
+    f"SELECT 'missing' AS metric, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL OR "
+    f"{_trimmed(f'CAST({c} AS VARCHAR)')} = '') AS DOUBLE) AS value FROM s" for c in RAW_SALES_COLUMNS) + """)
+SELECT 'rows' AS metric, '' AS column_name, CAST(rows AS DOUBLE) AS value FROM n
+UNION ALL SELECT 'valid_rows', '', CAST(valid AS DOUBLE) FROM n
+UNION ALL SELECT 'invalid_rows', '', CAST(rows - valid AS DOUBLE) FROM n
+UNION ALL SELECT * FROM f WHERE value > 0
+UNION ALL SELECT * FROM m
+UNION ALL SELECT 'duplicate_rows', '', CAST(rows - distinct_rows AS DOUBLE) FROM n, d
+UNION ALL SELECT 'quality_score', '', CASE WHEN rows > 0 THEN valid / rows ELSE 0.0 END FROM n"""

@@ -152,3 +152,10 @@ def test_windowed_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
 def test_all_grain_series_matches_reference_sql(spark, odd_dir):
     got = series.all_grain_series(spark, odd_dir)
     assert_same(got, duck(odd_dir, series.ALL_GRAIN_SERIES_SQL), list(got.columns))
+
+
+@pytest.mark.parametrize("folder", ["mid", "odd"])
+def test_validation_report_matches_reference_sql(spark, mid_dir, odd_dir, folder):
+    d = mid_dir if folder == "mid" else odd_dir
+    got = sales.validation_report(spark, d)
+    assert_same(got, duck(d, sales.VALIDATION_REPORT_SQL), list(got.columns))
