@@ -157,3 +157,47 @@ b AS (SELECT sku_forecast, y, len(y) AS n, least(8, len(y) // 4) AS w,
 p AS (SELECT *, unnest(range(w, n)) AS i FROM b)
 SELECT sku_forecast, CAST(i AS INT) AS position, CAST(first_period + CAST(7 * i AS INTEGER) AS DATE) AS period
 FROM p WHERE abs(list_avg(y[i - w + 1:i]) - mu) > 2 * sigma"""
+
+# Additive Holt-Winters (alpha 0.3, beta 0.1, gamma 0.1, season 52) as a fold with a season ring;
+# simple smoothing when fewer than two seasons exist.
+FORECAST_HOLT_WINTERS_SQL = _PACKED_SQL + """,
+i AS (SELECT *, list_avg(y[1:52]) AS l0 FROM a),
+sz AS (SELECT *, (list_avg(y[53:104]) - l0) / 52.0 AS t0,
+  list_transform(range(52), lambda j: list_avg(list_filter(y, lambda x, k: (k - 1) % 52 = j)) - l0) AS s0 FROM i),
+fit AS (SELECT *, list_reduce(y[53:], lambda st, x: {'L': 0.3::DOUBLE * (x - st.S[1]) + 0.7::DOUBLE * (st.L + st.T),
+    'T': 0.1::DOUBLE * ((0.3::DOUBLE * (x - st.S[1]) + 0.7::DOUBLE * (st.L + st.T)) - st.L) + 0.9::DOUBLE * st.T,
+    'S': list_concat(st.S[2:], [0.1::DOUBLE * (x - (0.3::DOUBLE * (x - st.S[1]) + 0.7::DOUBLE * (st.L + st.T)))
+                                + 0.9::DOUBLE * st.S[1]])},
+  {'L': l0, 'T': t0, 'S': s0}) AS fin FROM sz WHERE len(y) >= 104),
+seasonal AS (SELECT sku_forecast, last_period, CAST(step AS INT) AS step,
+  greatest(0.0, fin.L + step * fin.T + fin.S[((step - 1 - len(y) % 52) % 52 + 52) % 52 + 1]) AS forecast
+  FROM fit, range(1, 14) t(step)),
+flat AS (SELECT sku_forecast, last_period, CAST(step AS INT) AS step,
+  greatest(0.0, list_reduce(y[2:], lambda v, x: 0.3::DOUBLE * x + 0.7::DOUBLE * v, y[1])) AS forecast
+  FROM a, range(1, 14) t(step) WHERE len(y) < 104)
+SELECT sku_forecast, step, CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period, forecast,
+  'exponential_smoothing' AS model_used
+FROM (SELECT * FROM seasonal UNION ALL SELECT * FROM flat)"""
+
+# The catalogue forecast: each series' pattern picks one of the model queries above; bounds from
+# the population deviation of its own 13 steps (z 1.96).
+FORECAST_CATALOG_SQL = (
+    "WITH pt AS (" + DEMAND_PATTERN_SQL + "), "
+    "len AS (SELECT sku_forecast, count(*) AS n FROM (" + WEEKLY_SERIES_SQL + ") GROUP BY 1), "
+    "ch AS (SELECT pt.sku_forecast, pattern, CASE WHEN pattern = 'intermittent' THEN 'croston' "
+    "WHEN pattern = 'erratic' THEN 'moving_average' WHEN pattern = 'smooth' THEN 'exponential_smoothing' "
+    "WHEN n >= 52 THEN 'exponential_smoothing' ELSE 'naive' END AS model_used FROM pt JOIN len USING (sku_forecast)), "
+    "fc AS (SELECT 'naive' AS m, * FROM (" + FORECAST_NAIVE_SQL + ") UNION ALL "
+    "SELECT 'moving_average', * FROM (" + FORECAST_MOVING_AVERAGE_SQL + ") UNION ALL "
+    "SELECT 'croston', * FROM (" + FORECAST_CROSTON_SQL + ") UNION ALL "
+    "SELECT 'exponential_smoothing', * EXCLUDE (model_used) FROM (" + FORECAST_HOLT_WINTERS_SQL + ")), "
+    "pick AS (SELECT fc.sku_forecast, fc.step, fc.period, fc.forecast, ch.model_used, ch.pattern FROM fc "
+    "JOIN ch ON fc.sku_forecast = ch.sku_forecast AND fc.m = ch.model_used), "
+    "sg AS (SELECT *, stddev_pop(forecast) OVER (PARTITION BY sku_forecast) AS sigma FROM pick) "
+    "SELECT sku_forecast, step, period, forecast, greatest(0.0, forecast - 1.96 * sigma) AS lower_bound, "
+    "forecast + 1.96 * sigma AS upper_bound, model_used, pattern, 0.95 AS confidence_level, "
+    "CAST(NULL AS VARCHAR) AS error FROM sg"
+)
+
+PREDICTION_INTERVALS_SQL = ("SELECT sku_forecast, step, forecast, lower_bound, upper_bound, confidence_level FROM ("
+                            + FORECAST_CATALOG_SQL + ")")

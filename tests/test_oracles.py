@@ -159,3 +159,20 @@ def test_validation_report_matches_reference_sql(spark, mid_dir, odd_dir, folder
     d = mid_dir if folder == "mid" else odd_dir
     got = sales.validation_report(spark, d)
     assert_same(got, duck(d, sales.VALIDATION_REPORT_SQL), list(got.columns))
+
+
+def test_holt_winters_matches_reference_sql(spark, mid_dir):
+    got = forecasting.forecast_holt_winters(spark, mid_dir)
+    assert_same(got, duck(mid_dir, forecasting.FORECAST_HOLT_WINTERS_SQL), list(got.columns), rel=1e-8)
+
+
+@pytest.mark.parametrize("folder", ["small", "mid"])
+def test_catalogue_forecast_matches_reference_sql(spark, small_dir, mid_dir, folder):
+    d = small_dir if folder == "small" else mid_dir
+    got = forecasting.forecast_catalog(spark, d)
+    assert_same(got, duck(d, forecasting.FORECAST_CATALOG_SQL), list(got.columns), rel=1e-8)
+
+
+def test_prediction_intervals_match_reference_sql(spark, mid_dir):
+    got = forecasting.prediction_intervals(spark, mid_dir)
+    assert_same(got, duck(mid_dir, forecasting.PREDICTION_INTERVALS_SQL), list(got.columns), rel=1e-8)
