@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.plans import evaluation, features, forecasting, inventory, sales, series
+from shelfcast.plans import evaluation_sql
 from shelfcast.plans import requests as rq
 from tests.oracle import assert_same, duck
 
@@ -176,3 +177,16 @@ def test_catalogue_forecast_matches_reference_sql(spark, small_dir, mid_dir, fol
 def test_prediction_intervals_match_reference_sql(spark, mid_dir):
     got = forecasting.prediction_intervals(spark, mid_dir)
     assert_same(got, duck(mid_dir, forecasting.PREDICTION_INTERVALS_SQL), list(got.columns), rel=1e-8)
+
+
+HOLDOUT = [
+    ("evaluate_baselines", evaluation.evaluate_baselines, evaluation_sql.EVALUATE_BASELINES_SQL),
+    ("best_model", evaluation.best_model, evaluation_sql.BEST_MODEL_SQL),
+    ("holdout_metrics", evaluation.holdout_metrics, evaluation_sql.HOLDOUT_METRICS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", HOLDOUT, ids=[c[0] for c in HOLDOUT])
+def test_holdout_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
