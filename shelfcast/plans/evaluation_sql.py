@@ -29,9 +29,13 @@ MODEL_LISTS = {
 }
 MODEL_NEEDS = {"naive": 1, "seasonal_naive": 52, "moving_average": 4, "croston": 1, "exponential_smoothing": 0}
 
-_PACKED = "WITH s AS (" + WEEKLY_SERIES_SQL + f"""),
-packed AS (SELECT sku_forecast, list(units ORDER BY period) AS y FROM s GROUP BY 1),
-tr AS (SELECT sku_forecast, y[1:len(y) - {TEST}] AS t, y[len(y) - {TEST - 1}:] AS act FROM packed WHERE len(y) > {TEST}),
+_SERIES = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+packed AS (SELECT sku_forecast, list(units ORDER BY period) AS y, min(period) AS first_period FROM s GROUP BY 1),"""
+
+
+def _models_over(training: str) -> str:
+    """CTEs ``cp`` .. ``pk`` adding Croston and Holt-Winters state to the training lists of ``tr``."""
+    return training + f""",
 cp AS (SELECT *, list_filter(t, lambda x: x > 0) AS sizes, {_CROSTON_POS} AS pos FROM tr),
 cg AS (SELECT *, CAST((CASE WHEN len(pos) > 0 AND pos[1] > 0 THEN [pos[1]] ELSE [] END)
   || list_transform(range(1, len(pos)), lambda k: pos[k + 1] - pos[k]) AS DOUBLE[]) AS gaps FROM cp),
@@ -52,6 +56,11 @@ pk AS (SELECT *, CASE WHEN len(t) >= 104 THEN list_transform(range(1, {TEST + 1}
   greatest(0.0, fin.L + h * fin.T + fin.S[((h - 1 - len(t) % 52) % 52 + 52) % 52 + 1])) END AS hw FROM hf)"""
 
 
+_PACKED = _models_over(_SERIES + f"""
+tr AS (SELECT sku_forecast, y[1:len(y) - {TEST}] AS t, y[len(y) - {TEST - 1}:] AS act FROM packed
+       WHERE len(y) > {TEST})""")
+
+
 def _scores(fc: str) -> str:
     """mape, smape and rmse of forecast list ``fc`` against ``act``."""
     pairs = f"list_zip(act, {fc})"
@@ -88,11 +97,45 @@ def _pattern() -> str:
             f"WHEN {cv} < 0.2 THEN 'smooth' ELSE 'regular' END")
 
 
-HOLDOUT_METRICS_SQL = _PACKED + f""",
+_AUTO = f""",
 pa AS (SELECT *, {_pattern()} AS pattern FROM pk),
 ch AS (SELECT *, CASE WHEN pattern = 'intermittent' THEN 'croston' WHEN pattern = 'erratic' THEN 'moving_average'
   WHEN pattern = 'smooth' OR len(t) >= 52 THEN 'exponential_smoothing' ELSE 'naive' END AS model_used FROM pa),
 fc AS (SELECT *, CASE model_used WHEN 'croston' THEN {MODEL_LISTS['croston']}
   WHEN 'moving_average' THEN {MODEL_LISTS['moving_average']}
-  WHEN 'exponential_smoothing' THEN {MODEL_LISTS['exponential_smoothing']} ELSE {MODEL_LISTS['naive']} END AS f FROM ch)
+  WHEN 'exponential_smoothing' THEN {MODEL_LISTS['exponential_smoothing']} ELSE {MODEL_LISTS['naive']} END AS f FROM ch)"""
+
+HOLDOUT_METRICS_SQL = _PACKED + _AUTO + f"""
 SELECT sku_forecast, model_used, {_scores('f')} FROM fc"""
+
+# Sliding windows: 52 training periods, 13 test periods, a new window every 4 periods.
+_WINDOWS = _models_over(_SERIES + """
+tr AS (SELECT sku_forecast, first_period, start,
+  row_number() OVER (PARTITION BY sku_forecast ORDER BY start) - 1 AS win,
+  y[start + 1:start + 52] AS t, y[start + 53:start + 65] AS act
+  FROM (SELECT *, unnest(range(0, len(y) - 65 + 1, 4)) AS start FROM packed WHERE len(y) >= 65))""")
+
+ROLLING_BACKTEST_SQL = _WINDOWS + _AUTO + """
+SELECT sku_forecast, CAST(win AS INT) AS "window", CAST(step AS INT) AS step,
+  CAST(first_period + CAST(7 * (start + 52 + step - 1) AS INTEGER) AS DATE) AS period,
+  act[step] AS actual, f[step] AS forecast, model_used
+FROM fc, range(1, 14) r(step)"""
+
+_PAIRS = "list_zip(act, f)"
+WINDOW_ERRORS_SQL = _WINDOWS + _AUTO + f""",
+m AS (SELECT sku_forecast, win, act, f,
+  list_transform({_PAIRS}, lambda p: p[1] - p[2]) AS e, list_sum(act) AS total FROM fc)
+SELECT sku_forecast, CAST(win AS INT) AS "window",
+  100 * list_avg(list_transform({_PAIRS}, lambda p: abs(p[1] - p[2]) / greatest(p[1], 1e-8))) AS mape,
+  100 * list_avg(list_transform({_PAIRS}, lambda p: 2 * abs(p[1] - p[2]) / (abs(p[1]) + abs(p[2]) + 1e-8))) AS smape,
+  sqrt(list_avg(list_transform(e, lambda x: x * x))) AS rmse,
+  list_avg(list_transform(e, lambda x: abs(x))) AS mae,
+  CASE WHEN total > 0 THEN 100 * list_sum(list_transform({_PAIRS},
+    lambda p: (p[1] / total) * abs(p[1] - p[2]) / greatest(p[1], 1e-8))) ELSE 0.0 END AS wmape,
+  list_avg(e) AS bias,
+  CASE WHEN len(act) = 1 THEN list_avg(list_transform(e, lambda x: abs(x)))
+       WHEN list_avg(list_transform(range(1, len(act)), lambda k: abs(act[k + 1] - act[k]))) = 0 THEN 'inf'::DOUBLE
+       ELSE list_avg(list_transform(e, lambda x: abs(x)))
+            / list_avg(list_transform(range(1, len(act)), lambda k: abs(act[k + 1] - act[k]))) END AS theil_u,
+  CAST(len(act) AS BIGINT) AS count
+FROM m"""

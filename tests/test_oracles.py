@@ -190,3 +190,14 @@ HOLDOUT = [
 def test_holdout_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
+
+BACKTEST = [
+    ("rolling_backtest", evaluation.rolling_backtest, evaluation_sql.ROLLING_BACKTEST_SQL),
+    ("window_errors", evaluation.window_errors, evaluation_sql.WINDOW_ERRORS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", BACKTEST, ids=[c[0] for c in BACKTEST])
+def test_backtest_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
