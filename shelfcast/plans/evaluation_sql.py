@@ -6,6 +6,7 @@ all but its last 13 values and the baselines run on it as list folds.
 
 from __future__ import annotations
 
+from shelfcast.plans.evaluation import BACKTEST_WINDOWS_SQL
 from shelfcast.plans.series import WEEKLY_SERIES_SQL
 
 TEST = 13
@@ -139,3 +140,31 @@ SELECT sku_forecast, CAST(win AS INT) AS "window",
             / list_avg(list_transform(range(1, len(act)), lambda k: abs(act[k + 1] - act[k]))) END AS theil_u,
   CAST(len(act) AS BIGINT) AS count
 FROM m"""
+
+METRICS = ["mape", "smape", "rmse", "mae", "wmape", "bias", "theil_u"]
+
+
+def _finite(expr: str) -> str:
+    return f"CASE WHEN isfinite({expr}) THEN {expr} END"
+
+
+SERIES_ACCURACY_SQL = "WITH we AS (" + WINDOW_ERRORS_SQL + "), lg AS (" + " UNION ALL ".join(
+    f"SELECT sku_forecast, \"window\", count, '{m}' AS metric, {m} AS value FROM we" for m in METRICS) + """),
+st AS (SELECT sku_forecast, metric, avg(value) AS mean, stddev_pop(value) AS std, min(value) AS mn,
+  max(value) AS mx, median(value) AS md FROM lg GROUP BY 1, 2),
+ct AS (SELECT sku_forecast, count(*) AS successful_windows, sum(count) AS total_count FROM we GROUP BY 1),
+lw AS (SELECT sku_forecast, count(*) AS total_windows FROM (""" + BACKTEST_WINDOWS_SQL + """) GROUP BY 1)
+SELECT sku_forecast, metric, """ + ", ".join(
+    [_finite("mean") + " AS mean", _finite("std") + " AS std", _finite("mn") + " AS min",
+     _finite("mx") + " AS max", _finite("md") + " AS median"]) + """,
+  total_windows, successful_windows, CAST(total_count AS BIGINT) AS total_count
+FROM st JOIN ct USING (sku_forecast) JOIN lw USING (sku_forecast)"""
+
+OVERALL_ACCURACY_SQL = "WITH sa AS (" + SERIES_ACCURACY_SQL + "), lg AS (" + " UNION ALL ".join(
+    f"SELECT metric, metric || '_{s}' AS statistic, {s} AS value FROM sa"
+    for s in ("mean", "std", "min", "max", "median")) + """),
+st AS (SELECT metric, statistic, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS mn,
+  max(value) AS mx, median(value) AS md FROM lg GROUP BY 1, 2)
+SELECT metric, statistic, """ + ", ".join(
+    [_finite("mean") + " AS mean", _finite("std") + " AS std", _finite("mn") + " AS min",
+     _finite("mx") + " AS max", _finite("md") + " AS median"]) + " FROM st"

@@ -201,3 +201,14 @@ BACKTEST = [
 def test_backtest_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
+
+SUMMARIES = [
+    ("series_accuracy", evaluation.series_accuracy, evaluation_sql.SERIES_ACCURACY_SQL),
+    ("overall_accuracy", evaluation.overall_accuracy, evaluation_sql.OVERALL_ACCURACY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SUMMARIES, ids=[c[0] for c in SUMMARIES])
+def test_accuracy_summaries_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-7)
