@@ -7,6 +7,7 @@ all but its last 13 values and the baselines run on it as list folds.
 from __future__ import annotations
 
 from shelfcast.plans.evaluation import BACKTEST_WINDOWS_SQL
+from shelfcast.plans.forecasting import DEMAND_PATTERN_SQL
 from shelfcast.plans.series import WEEKLY_SERIES_SQL
 
 TEST = 13
@@ -168,3 +169,13 @@ st AS (SELECT metric, statistic, avg(value) AS mean, stddev_samp(value) AS std,
 SELECT metric, statistic, """ + ", ".join(
     [_finite("mean") + " AS mean", _finite("std") + " AS std", _finite("mn") + " AS min",
      _finite("mx") + " AS max", _finite("md") + " AS median"]) + " FROM st"
+
+ACCURACY_BY_PATTERN_SQL = ("WITH sa AS (" + SERIES_ACCURACY_SQL + "), pt AS (" + DEMAND_PATTERN_SQL + """),
+ps AS (SELECT sku_forecast, any_value(successful_windows) AS windows,
+  max(CASE WHEN metric = 'wmape' THEN mean END) AS wmape, max(CASE WHEN metric = 'smape' THEN mean END) AS smape,
+  max(CASE WHEN metric = 'bias' THEN mean END) AS bias FROM sa GROUP BY 1),
+g AS (SELECT pattern, count(*) AS series, CAST(sum(windows) AS BIGINT) AS windows,
+  avg(""" + _finite("wmape") + ") AS mw, median(" + _finite("wmape") + ") AS dw, avg(" + _finite("smape")
+    + ") AS ms, avg(" + _finite("bias") + """) AS mb FROM ps JOIN pt USING (sku_forecast) GROUP BY 1)
+SELECT pattern, series, windows, """ + _finite("mw") + " AS mean_wmape, " + _finite("dw") + " AS median_wmape, "
+    + _finite("ms") + " AS mean_smape, " + _finite("mb") + " AS mean_bias FROM g")

@@ -212,3 +212,8 @@ SUMMARIES = [
 def test_accuracy_summaries_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-7)
+
+
+def test_accuracy_by_pattern_matches_reference_sql(spark, mid_dir):
+    got = evaluation.accuracy_by_pattern(spark, mid_dir)
+    assert_same(got, duck(mid_dir, evaluation_sql.ACCURACY_BY_PATTERN_SQL), list(got.columns), rel=1e-7)
