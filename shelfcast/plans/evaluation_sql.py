@@ -35,7 +35,7 @@ _SERIES = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
 packed AS (SELECT sku_forecast, list(units ORDER BY period) AS y, min(period) AS first_period FROM s GROUP BY 1),"""
 
 
-def _models_over(training: str) -> str:
+def model_state_ctes(training: str) -> str:
     """CTEs ``cp`` .. ``pk`` adding Croston and Holt-Winters state to the training lists of ``tr``."""
     return training + f""",
 cp AS (SELECT *, list_filter(t, lambda x: x > 0) AS sizes, {_CROSTON_POS} AS pos FROM tr),
@@ -58,7 +58,7 @@ pk AS (SELECT *, CASE WHEN len(t) >= 104 THEN list_transform(range(1, {TEST + 1}
   greatest(0.0, fin.L + h * fin.T + fin.S[((h - 1 - len(t) % 52) % 52 + 52) % 52 + 1])) END AS hw FROM hf)"""
 
 
-_PACKED = _models_over(_SERIES + f"""
+_PACKED = model_state_ctes(_SERIES + f"""
 tr AS (SELECT sku_forecast, y[1:len(y) - {TEST}] AS t, y[len(y) - {TEST - 1}:] AS act FROM packed
        WHERE len(y) > {TEST})""")
 
@@ -99,7 +99,7 @@ def _pattern() -> str:
             f"WHEN {cv} < 0.2 THEN 'smooth' ELSE 'regular' END")
 
 
-_AUTO = f""",
+AUTO_FORECAST_CTES = f""",
 pa AS (SELECT *, {_pattern()} AS pattern FROM pk),
 ch AS (SELECT *, CASE WHEN pattern = 'intermittent' THEN 'croston' WHEN pattern = 'erratic' THEN 'moving_average'
   WHEN pattern = 'smooth' OR len(t) >= 52 THEN 'exponential_smoothing' ELSE 'naive' END AS model_used FROM pa),
@@ -107,24 +107,24 @@ fc AS (SELECT *, CASE model_used WHEN 'croston' THEN {MODEL_LISTS['croston']}
   WHEN 'moving_average' THEN {MODEL_LISTS['moving_average']}
   WHEN 'exponential_smoothing' THEN {MODEL_LISTS['exponential_smoothing']} ELSE {MODEL_LISTS['naive']} END AS f FROM ch)"""
 
-HOLDOUT_METRICS_SQL = _PACKED + _AUTO + f"""
+HOLDOUT_METRICS_SQL = _PACKED + AUTO_FORECAST_CTES + f"""
 SELECT sku_forecast, model_used, {_scores('f')} FROM fc"""
 
 # Sliding windows: 52 training periods, 13 test periods, a new window every 4 periods.
-_WINDOWS = _models_over(_SERIES + """
+_WINDOWS = model_state_ctes(_SERIES + """
 tr AS (SELECT sku_forecast, first_period, start,
   row_number() OVER (PARTITION BY sku_forecast ORDER BY start) - 1 AS win,
   y[start + 1:start + 52] AS t, y[start + 53:start + 65] AS act
   FROM (SELECT *, unnest(range(0, len(y) - 65 + 1, 4)) AS start FROM packed WHERE len(y) >= 65))""")
 
-ROLLING_BACKTEST_SQL = _WINDOWS + _AUTO + """
+ROLLING_BACKTEST_SQL = _WINDOWS + AUTO_FORECAST_CTES + """
 SELECT sku_forecast, CAST(win AS INT) AS "window", CAST(step AS INT) AS step,
   CAST(first_period + CAST(7 * (start + 52 + step - 1) AS INTEGER) AS DATE) AS period,
   act[step] AS actual, f[step] AS forecast, model_used
 FROM fc, range(1, 14) r(step)"""
 
 _PAIRS = "list_zip(act, f)"
-WINDOW_ERRORS_SQL = _WINDOWS + _AUTO + f""",
+WINDOW_ERRORS_SQL = _WINDOWS + AUTO_FORECAST_CTES + f""",
 m AS (SELECT sku_forecast, win, act, f,
   list_transform({_PAIRS}, lambda p: p[1] - p[2]) AS e, list_sum(act) AS total FROM fc)
 SELECT sku_forecast, CAST(win AS INT) AS "window",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.plans import evaluation, features, forecasting, inventory, sales, series
-from shelfcast.plans import evaluation_sql
+from shelfcast.plans import evaluation_sql, inventory_sql
 from shelfcast.plans import requests as rq
 from tests.oracle import assert_same, duck
 
@@ -217,3 +217,8 @@ def test_accuracy_summaries_match_reference_sql(spark, mid_dir, name, job, sql):
 def test_accuracy_by_pattern_matches_reference_sql(spark, mid_dir):
     got = evaluation.accuracy_by_pattern(spark, mid_dir)
     assert_same(got, duck(mid_dir, evaluation_sql.ACCURACY_BY_PATTERN_SQL), list(got.columns), rel=1e-7)
+
+
+def test_inventory_signals_match_reference_sql(spark, mid_dir):
+    got = inventory.inventory_signals(spark, mid_dir)
+    assert_same(got, duck(mid_dir, inventory_sql.INVENTORY_SIGNALS_SQL), list(got.columns), rel=1e-8)
