@@ -26,12 +26,12 @@ _PICK = ", ".join(
     f"CASE WHEN e.sku_key IS NOT NULL THEN e.{c} WHEN g.sku_key IS NOT NULL THEN g.{c} ELSE {DEFAULTS[c]} END AS {c}"
     for c in PARAMS)
 
-INVENTORY_SIGNALS_SQL = model_state_ctes(_SERIES) + AUTO_FORECAST_CTES + """,
+INVENTORY_FRAME_SQL = model_state_ctes(_SERIES) + AUTO_FORECAST_CTES + """,
 prm AS (""" + INVENTORY_PARAMS_CURRENT_SQL + """),
 dst AS (SELECT sku_forecast, market_channel, f, list_filter(t, lambda x: x >= 0) AS h FROM fc),
 st AS (SELECT *, coalesce(list_avg(h), 0.0) AS mu, CASE WHEN len(h) > 1 THEN sqrt(list_var_pop(h)) ELSE 0.0 END
   AS sigma, list_avg(f[1:4]) AS ltd FROM dst),
-rs AS (SELECT st.sku_forecast, st.market_channel, mu, sigma, ltd, """ + _PICK + """ FROM st
+rs AS (SELECT st.sku_forecast, st.market_channel, h, f, mu, sigma, ltd, """ + _PICK + """ FROM st
   LEFT JOIN prm e ON e.sku_key = st.sku_forecast AND e.market_channel = st.market_channel
   LEFT JOIN prm g ON g.sku_key = st.sku_forecast AND g.market_channel IS NULL),
 zz AS (SELECT *, (SELECT z FROM """ + Z_LEVELS + """ v(level, z)
@@ -46,9 +46,29 @@ rk AS (SELECT *, CASE WHEN den = 0 THEN CASE WHEN pos < ltdem THEN 1.0 ELSE 0.0
     * sqrt(1.0 - exp(-2.0 * ((pos - ltdem) / den) * ((pos - ltdem) / den) / pi()))))) END AS risk,
   CASE WHEN pos > reorder_point THEN 0.0 ELSE greatest(order_up_to_level - pos, minimum_order_quantity) END AS q
   FROM up)
-SELECT sku_forecast, market_channel, safety_stock, reorder_point, order_up_to_level,
+SELECT sku_forecast, market_channel, mu AS mean_demand, sigma AS std_demand,
+  CASE WHEN mu > 0 THEN sigma / mu ELSE 0.0 END AS cv_demand, coalesce(list_sum(h), 0.0) AS total_historical_units,
+  len(list_filter(h, lambda x: x > 0)) AS periods_with_demand, len(h) AS total_periods,
+  list_avg(f) AS forecast_mean, sqrt(list_var_pop(f)) AS forecast_std, ltd AS lead_time_demand, z,
+  safety_stock, reorder_point, order_up_to_level, pos AS position,
   CASE WHEN order_multiple > 1 THEN ceil(q / order_multiple) * order_multiple ELSE q END AS suggested_order_quantity,
   100.0 * risk AS stockout_risk_percent, 1.0 - risk AS service_level_achieved,
   CASE WHEN mu > 0 THEN pos / mu ELSE 'inf'::DOUBLE END AS weeks_of_cover,
   CASE WHEN pos > 0 THEN 52.0 * mu / (pos / 2.0) ELSE 0.0 END AS turnover_rate
 FROM rk"""
+
+
+def _columns(*names: str) -> str:
+    return "SELECT sku_forecast, market_channel, " + ", ".join(names) + " FROM (" + INVENTORY_FRAME_SQL + ")"
+
+
+INVENTORY_SIGNALS_SQL = _columns("safety_stock", "reorder_point", "order_up_to_level", "suggested_order_quantity",
+                                 "stockout_risk_percent", "service_level_achieved", "weeks_of_cover", "turnover_rate")
+DEMAND_STATISTICS_SQL = _columns("mean_demand", "std_demand", "cv_demand", "total_historical_units",
+                                 "periods_with_demand", "total_periods", "forecast_mean", "forecast_std",
+                                 "lead_time_demand")
+SAFETY_STOCK_SQL = _columns("z", "safety_stock")
+REORDER_LEVELS_SQL = _columns("reorder_point", "order_up_to_level")
+SUGGESTED_ORDERS_SQL = _columns("position", "suggested_order_quantity")
+STOCKOUT_RISK_SQL = _columns("stockout_risk_percent", "service_level_achieved")
+COVER_AND_TURNOVER_SQL = _columns("weeks_of_cover", "turnover_rate")

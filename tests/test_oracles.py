@@ -222,3 +222,18 @@ def test_accuracy_by_pattern_matches_reference_sql(spark, mid_dir):
 def test_inventory_signals_match_reference_sql(spark, mid_dir):
     got = inventory.inventory_signals(spark, mid_dir)
     assert_same(got, duck(mid_dir, inventory_sql.INVENTORY_SIGNALS_SQL), list(got.columns), rel=1e-8)
+
+POLICY = [
+    ("demand_statistics", inventory.demand_statistics, inventory_sql.DEMAND_STATISTICS_SQL),
+    ("safety_stock", inventory.safety_stock, inventory_sql.SAFETY_STOCK_SQL),
+    ("reorder_levels", inventory.reorder_levels, inventory_sql.REORDER_LEVELS_SQL),
+    ("suggested_orders", inventory.suggested_orders, inventory_sql.SUGGESTED_ORDERS_SQL),
+    ("stockout_risk", inventory.stockout_risk, inventory_sql.STOCKOUT_RISK_SQL),
+    ("cover_and_turnover", inventory.cover_and_turnover, inventory_sql.COVER_AND_TURNOVER_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", POLICY, ids=[c[0] for c in POLICY])
+def test_policy_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
