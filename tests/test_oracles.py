@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.plans import evaluation, features, forecasting, inventory, sales, series
-from shelfcast.plans import evaluation_sql, inventory_sql
+from shelfcast.plans import evaluation_sql, inventory_sql, planning, planning_sql
 from shelfcast.plans import requests as rq
 from tests.oracle import assert_same, duck
 
@@ -237,3 +237,14 @@ POLICY = [
 def test_policy_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
+
+PLANNING = [
+    ("revenue_projection", planning.revenue_projection, planning_sql.REVENUE_PROJECTION_SQL),
+    ("planning_table", planning.planning_table, planning_sql.PLANNING_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", PLANNING, ids=[c[0] for c in PLANNING])
+def test_planning_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
