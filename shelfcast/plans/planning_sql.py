@@ -41,3 +41,27 @@ rows AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY sku_forecast ORDER BY period) AS INT) AS period_number,
   CAST(year(period) AS INT) AS year, CAST(month(period) AS INT) AS month, CAST(quarter(period) AS INT) AS quarter
 FROM rows"""
+
+
+def _growth(f: str, h: str) -> str:
+    return f"CASE WHEN {h} > 0 THEN ({f} - {h}) / {h} ELSE 0.0 END"
+
+
+PLANNING_SUMMARY_SQL = "WITH pt AS (" + PLANNING_TABLE_SQL + """),
+hs AS (SELECT sku_forecast, count(*) AS h_periods, sum(units) AS h_total_units, avg(units) AS h_mean_units,
+  stddev_pop(units) AS h_std_units, sum(net_sales) AS h_total_sales, avg(net_sales) AS h_mean_sales,
+  stddev_pop(net_sales) AS h_std_sales, count(*) FILTER (WHERE units = 0) AS h_zero_periods,
+  count(*) FILTER (WHERE units <> 0) AS h_non_zero_periods FROM pt WHERE data_type = 'Historical' GROUP BY 1),
+fs AS (SELECT sku_forecast, count(*) AS f_periods, sum(forecast_units) AS f_total_units,
+  avg(forecast_units) AS f_mean_units, stddev_pop(forecast_units) AS f_std_units,
+  sum(forecast_sales) AS f_total_sales, avg(forecast_sales) AS f_mean_sales,
+  stddev_pop(forecast_sales) AS f_std_sales FROM pt WHERE data_type = 'Forecast' GROUP BY 1)
+SELECT sku_forecast, h_periods, h_total_units, h_mean_units, h_std_units, h_total_sales, h_mean_sales, h_std_sales,
+  CASE WHEN h_mean_units > 0 THEN h_std_units / h_mean_units ELSE 0.0 END AS h_cv_units,
+  h_zero_periods, h_non_zero_periods, f_periods, f_total_units, f_mean_units, f_std_units, f_total_sales,
+  f_mean_sales, f_std_sales, """ + ", ".join([
+    _growth("f_mean_units", "h_mean_units") + " AS units_growth_rate",
+    _growth("f_mean_sales", "h_mean_sales") + " AS sales_growth_rate",
+    _growth("f_total_units", "h_total_units") + " AS total_units_growth",
+    _growth("f_total_sales", "h_total_sales") + " AS total_sales_growth"]) + """
+FROM hs JOIN fs USING (sku_forecast)"""

@@ -248,3 +248,8 @@ PLANNING = [
 def test_planning_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
+
+
+def test_planning_summary_matches_reference_sql(spark, mid_dir):
+    got = planning.planning_summary(spark, mid_dir)
+    assert_same(got, duck(mid_dir, planning_sql.PLANNING_SUMMARY_SQL), list(got.columns), rel=1e-7)
