@@ -7,7 +7,7 @@ all but its last 13 values and the baselines run on it as list folds.
 from __future__ import annotations
 
 from shelfcast.plans.evaluation import BACKTEST_WINDOWS_SQL
-from shelfcast.plans.forecasting import DEMAND_PATTERN_SQL
+from shelfcast.plans.forecasting import CHANGE_POINTS_SQL, DEMAND_PATTERN_SQL, FORECAST_CATALOG_SQL
 from shelfcast.plans.series import WEEKLY_SERIES_SQL
 
 TEST = 13
@@ -179,3 +179,33 @@ g AS (SELECT pattern, count(*) AS series, CAST(sum(windows) AS BIGINT) AS window
     + ") AS ms, avg(" + _finite("bias") + """) AS mb FROM ps JOIN pt USING (sku_forecast) GROUP BY 1)
 SELECT pattern, series, windows, """ + _finite("mw") + " AS mean_wmape, " + _finite("dw") + " AS median_wmape, "
     + _finite("ms") + " AS mean_smape, " + _finite("mb") + " AS mean_bias FROM g")
+
+SELECT_MODEL_SQL = ("WITH pt AS (" + DEMAND_PATTERN_SQL + "), len AS (SELECT sku_forecast, count(*) AS n FROM ("
+                    + WEEKLY_SERIES_SQL + ") GROUP BY 1) "
+                    "SELECT sku_forecast, CAST(n AS INT) AS n, pattern, CASE WHEN pattern = 'intermittent' THEN 'croston' "
+                    "WHEN pattern = 'erratic' THEN 'moving_average' WHEN pattern = 'smooth' THEN 'exponential_smoothing' "
+                    "WHEN n >= 52 THEN 'exponential_smoothing' ELSE 'naive' END AS model "
+                    "FROM pt JOIN len USING (sku_forecast)")
+
+CHANGE_UPLIFT_SQL = ("WITH fcst AS (" + FORECAST_CATALOG_SQL + "), cpt AS (" + CHANGE_POINTS_SQL + "), "
+                     "hist AS (SELECT sku_forecast, list(units ORDER BY period) AS y FROM (" + WEEKLY_SERIES_SQL
+                     + ") GROUP BY 1), "
+                     "flag AS (SELECT sku_forecast, sku_forecast IN (SELECT sku_forecast FROM cpt) "
+                     "AND coalesce(list_median(y[1:len(y) // 2]), 0) <> 0 AS uplifted FROM hist) "
+                     "SELECT sku_forecast, step, CASE WHEN uplifted THEN greatest(0.0, 1.1 * forecast) ELSE forecast END "
+                     "AS forecast, uplifted FROM fcst JOIN flag USING (sku_forecast)")
+
+_ROLLUPS = "WITH s AS (" + WEEKLY_SERIES_SQL + """),
+ps AS (SELECT split_part(sku_forecast, '-', 1) AS sku_parent,
+  coalesce(string_split(sku_forecast, '-')[2], '') AS style_part, period, units FROM s),
+lv AS (SELECT 'parent' AS level, sku_parent, NULL::VARCHAR AS sku_style, period, sum(units) AS units FROM ps GROUP BY 2, 4
+  UNION ALL SELECT 'parent_style', sku_parent, style_part, period, sum(units) FROM ps GROUP BY 2, 3, 4),
+tr AS (SELECT level, sku_parent, sku_style, list(units ORDER BY period) AS t, max(period) AS last_period
+  FROM lv GROUP BY 1, 2, 3)"""
+
+HIERARCHY_FORECAST_SQL = model_state_ctes(_ROLLUPS) + AUTO_FORECAST_CTES + """,
+sg AS (SELECT *, sqrt(list_var_pop(f)) AS sigma FROM fc)
+SELECT level, sku_parent, sku_style, CAST(step AS INT) AS step,
+  CAST(last_period + CAST(7 * step AS INTEGER) AS DATE) AS period, f[step] AS forecast,
+  greatest(0.0, f[step] - 1.96 * sigma) AS lower_bound, f[step] + 1.96 * sigma AS upper_bound, model_used
+FROM sg, range(1, 14) q(step)"""

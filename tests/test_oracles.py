@@ -253,3 +253,15 @@ def test_planning_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
 def test_planning_summary_matches_reference_sql(spark, mid_dir):
     got = planning.planning_summary(spark, mid_dir)
     assert_same(got, duck(mid_dir, planning_sql.PLANNING_SUMMARY_SQL), list(got.columns), rel=1e-7)
+
+CHOICES = [
+    ("select_model", forecasting.select_model, evaluation_sql.SELECT_MODEL_SQL),
+    ("change_uplift", forecasting.change_uplift, evaluation_sql.CHANGE_UPLIFT_SQL),
+    ("hierarchy_forecast", planning.hierarchy_forecast, evaluation_sql.HIERARCHY_FORECAST_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CHOICES, ids=[c[0] for c in CHOICES])
+def test_choice_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
