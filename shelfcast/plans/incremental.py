@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import storage
+from shelfcast.plans.sales import CLEAN_FACT_SQL
 from shelfcast.sources.incremental import SalesFactStore
 
 FACT_COLUMNS = ["internal_id", "sku", "sale_date", "units", "amount_net", "amount_discount", "net_sales",
@@ -25,3 +26,7 @@ def load_exports(store: SalesFactStore, batches: list[DataFrame]) -> DataFrame:
     for batch in batches:
         store.apply(batch)
     return store.fact().select(*FACT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): after every batch is applied, the stored fact is the clean fact.
+INCREMENTAL_FACT_SQL = "SELECT " + ", ".join(FACT_COLUMNS) + " FROM (" + CLEAN_FACT_SQL + ")"

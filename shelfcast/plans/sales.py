@@ -225,10 +225,12 @@ _DATE = (f"CASE WHEN regexp_matches({_trimmed('sale_date')}, '^[0-9]{{4}}-[0-9]{
 _WEEK = (f"CASE WHEN regexp_matches({_trimmed('week_number')}, '^[+-]?[0-9]+$') "
          f"THEN TRY_CAST({_trimmed('week_number')} AS BIGINT) END")
 
-# Reference SQL (DuckDB dialect): every line with the rules it breaks, in rule order.
-VALIDATE_SALES_SQL = f"""
+def validate_sales_sql(keep: tuple[str, ...] = ("internal_id", "exported_at")) -> str:
+    """Every line with the rules it breaks, in rule order, keeping the ``keep`` columns."""
+    k = ", ".join(keep)
+    return f"""
 WITH v AS (
-  SELECT internal_id, exported_at, upper({_trimmed('sku')}) AS sku, list_filter([
+  SELECT {k}, upper({_trimmed('sku')}) AS sku, list_filter([
     CASE WHEN coalesce({_trimmed('sku')}, '') = '' THEN 'sku' END,
     CASE WHEN coalesce({_trimmed('sale_date')}, '') = ''
          OR NOT coalesce({_DATE} BETWEEN DATE '2022-01-01' AND DATE '2024-12-31', false) THEN 'sale_date' END,
@@ -250,10 +252,14 @@ WITH v AS (
          THEN 'currency' END
   ], lambda x: x IS NOT NULL) AS violations
   FROM sales_lines)
-SELECT internal_id, exported_at, sku, len(violations) = 0 AS is_valid, violations FROM v
+SELECT {k}, sku, len(violations) = 0 AS is_valid, violations FROM v
 """
 
 
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+VALIDATE_SALES_SQL = validate_sales_sql()
+
+
 PARSE_SALES_DATES_SQL = """
 SELECT internal_id, exported_at, sale_date, try_strptime(substr(sale_date, 1, 10), '%Y-%m-%d')::DATE AS parsed_date
 FROM sales_lines
