@@ -95,3 +95,32 @@ def _rolling_sql() -> str:
 
 
 ROLLING_FEATURES_SQL = _rolling_sql()
+
+
+def _change_sql() -> str:
+    w = "(PARTITION BY sku_forecast ORDER BY period)"
+
+    def frame(n: int) -> str:
+        return f"(PARTITION BY sku_forecast ORDER BY period ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+    def rm(n: int) -> str:
+        return f"CASE WHEN count(units) OVER {frame(n)} = {n} THEN avg(units) OVER {frame(n)} END"
+
+    def rs(n: int) -> str:
+        return f"CASE WHEN count(units) OVER {frame(n)} = {n} THEN stddev_samp(units) OVER {frame(n)} END"
+
+    base = (f"SELECT sku_forecast, period, units, CAST(weekofyear(period) AS INT) AS week_of_year, "
+            f"CAST(month(period) AS INT) AS month, CAST(quarter(period) AS INT) AS quarter, "
+            f"lag(units, 1) OVER {w} AS lag_1, lag(units, 2) OVER {w} AS lag_2, lag(units, 4) OVER {w} AS lag_4, "
+            f"lag(units, 52) OVER {w} AS lag_52, {rm(4)} AS rolling_mean_4, {rm(8)} AS rolling_mean_8, "
+            f"{rm(12)} AS rolling_mean_12, {rs(4)} AS rolling_std_4, {rs(8)} AS rolling_std_8 FROM s")
+    derived = (f"SELECT *, units - rolling_mean_8 AS change_from_baseline, units / nullif(rolling_mean_8, 0) "
+               f"AS rate_vs_baseline, rolling_mean_4 - lag(rolling_mean_4, 4) OVER {w} AS trend_4w, "
+               f"units - lag_52 AS yoy_change, units / nullif(lag_52, 0) AS yoy_rate FROM b")
+    zeroed = ", ".join(f"coalesce({c}, 0.0) AS {c}" for c in FE.CHANGE_FEATURES
+                       if c not in ("week_of_year", "month", "quarter"))
+    return ("WITH s AS (" + WEEKLY_SERIES_SQL + "), b AS (" + base + "), d AS (" + derived + ") "
+            "SELECT sku_forecast, period, units, week_of_year, month, quarter, " + zeroed + " FROM d")
+
+
+CHANGE_FEATURES_SQL = _change_sql()

@@ -265,3 +265,8 @@ CHOICES = [
 def test_choice_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
     got = job(spark, mid_dir)
     assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
+
+
+def test_change_features_match_reference_sql(spark, mid_dir):
+    got = features.change_features(spark, mid_dir)
+    assert_same(got, duck(mid_dir, features.CHANGE_FEATURES_SQL), list(got.columns), rel=1e-8)
