@@ -124,3 +124,13 @@ def _change_sql() -> str:
 
 
 CHANGE_FEATURES_SQL = _change_sql()
+
+ENGINEER_FEATURES_SQL = (
+    "WITH s AS (" + WEEKLY_SERIES_SQL + "), c AS (" + CALENDAR_FEATURES_SQL + "), r AS (" + ROLLING_FEATURES_SQL
+    + "), l AS (" + LAG_FEATURES_SQL + "), p AS (" + PROMOTION_FLAGS_SQL + "), v AS (" + VOLUME_FLAGS_SQL + ") "
+    "SELECT s.*, c.* EXCLUDE (sku_forecast, period, units, year, month), "
+    "r.* EXCLUDE (sku_forecast, period, units), l.* EXCLUDE (sku_forecast, period, units), "
+    "p.* EXCLUDE (sku_forecast, period, discount_rate), v.* EXCLUDE (sku_forecast, period, transactions) "
+    "FROM s JOIN c USING (sku_forecast, period) JOIN r USING (sku_forecast, period) "
+    "JOIN l USING (sku_forecast, period) JOIN p USING (sku_forecast, period) JOIN v USING (sku_forecast, period)"
+)

@@ -270,3 +270,9 @@ def test_choice_jobs_match_reference_sql(spark, mid_dir, name, job, sql):
 def test_change_features_match_reference_sql(spark, mid_dir):
     got = features.change_features(spark, mid_dir)
     assert_same(got, duck(mid_dir, features.CHANGE_FEATURES_SQL), list(got.columns), rel=1e-8)
+
+
+def test_engineer_features_match_reference_sql(spark, mid_dir):
+    got = features.engineer_features(spark, mid_dir)
+    assert len(got.columns) == 74
+    assert_same(got, duck(mid_dir, features.ENGINEER_FEATURES_SQL), list(got.columns), rel=1e-8)
