@@ -65,3 +65,24 @@ SELECT sku_forecast, h_periods, h_total_units, h_mean_units, h_std_units, h_tota
     _growth("f_total_units", "h_total_units") + " AS total_units_growth",
     _growth("f_total_sales", "h_total_sales") + " AS total_sales_growth"]) + """
 FROM hs JOIN fs USING (sku_forecast)"""
+
+# Statistics of the planning summary, in column order.
+_SUMMARY_STATS = ["h_periods", "h_total_units", "h_mean_units", "h_std_units", "h_total_sales", "h_mean_sales",
+                  "h_std_sales", "h_cv_units", "h_zero_periods", "h_non_zero_periods", "f_periods", "f_total_units",
+                  "f_mean_units", "f_std_units", "f_total_sales", "f_mean_sales", "f_std_sales", "units_growth_rate",
+                  "sales_growth_rate", "total_units_growth", "total_sales_growth"]
+
+
+def _report_row(column: str) -> str:
+    if column.startswith("h_"):
+        category, name, value = "Historical", column[2:], column
+    elif column.startswith("f_"):
+        category, name, value = "Forecast", column[2:], column
+    else:
+        category, name, value = "Growth", column, f"{column} * 100.0"
+    metric = name.replace("_", " ").title()
+    return f"SELECT sku_forecast, '{category}' AS category, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value FROM ps"
+
+
+PLANNING_REPORT_SQL = ("WITH ps AS (" + PLANNING_SUMMARY_SQL + ") "
+                       + " UNION ALL ".join(_report_row(c) for c in _SUMMARY_STATS))

@@ -276,3 +276,8 @@ def test_engineer_features_match_reference_sql(spark, mid_dir):
     got = features.engineer_features(spark, mid_dir)
     assert len(got.columns) == 74
     assert_same(got, duck(mid_dir, features.ENGINEER_FEATURES_SQL), list(got.columns), rel=1e-8)
+
+
+def test_planning_report_matches_reference_sql(spark, mid_dir):
+    got = planning.planning_report(spark, mid_dir)
+    assert_same(got, duck(mid_dir, planning_sql.PLANNING_REPORT_SQL), list(got.columns), rel=1e-7)
