@@ -54,7 +54,8 @@ SELECT sku_forecast, market_channel, mu AS mean_demand, sigma AS std_demand,
   CASE WHEN order_multiple > 1 THEN ceil(q / order_multiple) * order_multiple ELSE q END AS suggested_order_quantity,
   100.0 * risk AS stockout_risk_percent, 1.0 - risk AS service_level_achieved,
   CASE WHEN mu > 0 THEN pos / mu ELSE 'inf'::DOUBLE END AS weeks_of_cover,
-  CASE WHEN pos > 0 THEN 52.0 * mu / (pos / 2.0) ELSE 0.0 END AS turnover_rate
+  CASE WHEN pos > 0 THEN 52.0 * mu / (pos / 2.0) ELSE 0.0 END AS turnover_rate,
+  f, current_on_hand, on_order, minimum_order_quantity, order_multiple
 FROM rk"""
 
 
@@ -72,3 +73,27 @@ REORDER_LEVELS_SQL = _columns("reorder_point", "order_up_to_level")
 SUGGESTED_ORDERS_SQL = _columns("position", "suggested_order_quantity")
 STOCKOUT_RISK_SQL = _columns("stockout_risk_percent", "service_level_achieved")
 COVER_AND_TURNOVER_SQL = _columns("weeks_of_cover", "turnover_rate")
+
+
+def _order(pos: str) -> str:
+    """The suggested-order rule at stock position ``pos``."""
+    raw = f"greatest(order_up_to_level - ({pos}), minimum_order_quantity)"
+    return (f"CASE WHEN ({pos}) > reorder_point THEN 0.0 WHEN order_multiple > 1 "
+            f"THEN ceil({raw} / order_multiple) * order_multiple ELSE {raw} END")
+
+
+# Period-by-period plan: a recursive walk over the 13 forecast steps of every series.
+ORDER_SCHEDULE_SQL = """WITH RECURSIVE fr AS (""" + INVENTORY_FRAME_SQL + """),
+walk(sku_forecast, market_channel, step, inv, oo) AS (
+  SELECT sku_forecast, market_channel, 1, current_on_hand, on_order FROM fr
+  UNION ALL
+  SELECT w.sku_forecast, w.market_channel, w.step + 1,
+    greatest(0.0, CASE WHEN w.inv + w.oo <= fr.reorder_point THEN w.inv + """ + _order("w.inv + w.oo") + """
+                      ELSE w.inv END - fr.f[w.step]),
+    CASE WHEN w.inv + w.oo <= fr.reorder_point THEN 0.0 ELSE w.oo END
+  FROM walk w JOIN fr ON fr.sku_forecast = w.sku_forecast AND fr.market_channel IS NOT DISTINCT FROM w.market_channel
+  WHERE w.step < 13)
+SELECT w.sku_forecast, w.market_channel, CAST(w.step AS INT) AS step, fr.f[w.step] AS forecast_demand,
+  w.inv AS inventory_before, w.oo AS on_order_before, """ + _order("w.inv + w.oo") + """ AS order_quantity,
+  w.inv + """ + _order("w.inv + w.oo") + """ AS inventory_after, w.oo + """ + _order("w.inv + w.oo") + """ AS on_order_after
+FROM walk w JOIN fr ON fr.sku_forecast = w.sku_forecast AND fr.market_channel IS NOT DISTINCT FROM w.market_channel"""

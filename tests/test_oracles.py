@@ -281,3 +281,8 @@ def test_engineer_features_match_reference_sql(spark, mid_dir):
 def test_planning_report_matches_reference_sql(spark, mid_dir):
     got = planning.planning_report(spark, mid_dir)
     assert_same(got, duck(mid_dir, planning_sql.PLANNING_REPORT_SQL), list(got.columns), rel=1e-7)
+
+
+def test_order_schedule_matches_reference_sql(spark, mid_dir):
+    got = inventory.order_schedule(spark, mid_dir)
+    assert_same(got, duck(mid_dir, inventory_sql.ORDER_SCHEDULE_SQL), list(got.columns), rel=1e-8)
