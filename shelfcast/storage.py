@@ -116,6 +116,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise ``df`` at ``path`` and return the stored table (cuts lineage)."""
+    """Materialise ``df`` at ``path`` and return the stored table (cuts lineage).
+
+    The table is read with the schema it was written with, so an empty or
+    partitioned table comes back with the same columns and types.
+    """
     write_parquet(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
