@@ -7,8 +7,8 @@ that chunk with one symbol left out. Candidates are then confirmed on the full
 shingle sets, so signatures never decide a link.
 
 Groups are never expanded into all their pairs. Each key first links its
-members to one of them; only members that are then still in different
-components are compared with each other.
+members to one of them. Members that are then still in different components
+are searched exactly, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -115,20 +115,41 @@ def _near(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return map_texts(pairs.join(side("a"), "a").join(side("b"), "b"), distance, "a long, b long")
 
 
-def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Pairs whose full sets are similar enough, and the sets read so far."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    if known is not None:
-        wanted = wanted.join(known.select("node"), "node", "left_anti")
-    wanted = wanted.join(nodes.select("node", F.col("doc_id").alias("rep")), "node").select(F.col("node").alias("want"), "rep")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("rep"))).select("text", "want")
-    sets = stored(map_texts(texts, _sets(width), "node long, shingles array<long>").dropDuplicates(["node"]), "near_duplicates/sets")
-    if known is not None:
-        sets = known.unionByName(sets)
+def _read_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Shingle sets of the ``wanted`` nodes, from one document of each."""
+    reps = wanted.join(nodes.select("node", F.col("doc_id").alias("rep")), "node").select(F.col("node").alias("want"), "rep")
+    texts = docs.select("doc_id", "text").join(reps, F.col("doc_id").eqNullSafe(F.col("rep"))).select("text", "want")
+    return stored(map_texts(texts, _sets(width), "node long, shingles array<long>").dropDuplicates(["node"]), "near_duplicates/sets")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full sets are similar enough."""
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}"))
     common = F.size(F.array_intersect("sa", "sb"))
     similar = 100 * common >= percent * (F.size("sa") + F.size("sb") - common)
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b"), "near_duplicates/links"), sets
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b"), "near_duplicates/links")
+
+
+def _apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Every pair of different components that could still be similar enough.
+
+    ``placed`` has ``node``, ``component`` and ``shingles``. Shingles are put in one
+    order, rarest first. Sets that are similar enough share one of their first
+    shingles, at places that leave room for the overlap they need. An edited copy's
+    own shingles come first there, so it meets few of its group's other members.
+    """
+    tokens = placed.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("s")).withColumn("s", F.hash("s"))
+    ordered = (tokens.join(tokens.groupBy("s").agg(F.count("*").alias("df")), "s").groupBy("node", "component", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("order")))
+    first = F.expr(f"slice(order, 1, n - cast(ceil(n * {percent} / 100) as int) + 1)")
+    heads = stored(ordered.select("node", "component", "n", F.posexplode(first).alias("place", "t")).select("node", "component", "n", "place", "t.s"), "near_duplicates/heads")
+    main = (heads.groupBy("s", "component").count().groupBy("s")
+            .agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).alias("most")).where("parts > 1").select("s", F.col("most.component").alias("main")))
+    a = heads.join(main, "s").where("component <> main").select("s", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", "place")])
+    room = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place"))
+    met = ((a["s"] == heads["s"]) & (F.col("component_a") != F.col("component")) & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
+           & ((100 + percent) * room >= percent * (F.col("n") + F.col("n_a"))))
+    return a.join(heads, met).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -151,23 +172,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     keys = map_texts(nodes.select("node", "signature"), _keys, "node long, key long")
     turn = F.xxhash64(F.col("key").bitwiseAND(15))
     shared = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min(F.col("node").bitwiseXOR(turn)).alias("first")).where("n > 1")
-              .select("key", F.col("first").bitwiseXOR(turn).alias("head")))
+              .select("key", "n", F.col("first").bitwiseXOR(turn).alias("head")))
     members = stored(keys.join(shared, "key"), "near_duplicates/members")
-    stars = members.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
-    stars = stored(_near(stars, nodes), "near_duplicates/pairs")
-    links, sets = _links(docs, nodes, stars, width, percent, None)
+    pairs = members.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+    pairs = stored(_near(pairs, nodes), "near_duplicates/pairs")
+    sets = _read_sets(docs, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), width)
+    links = _links(pairs, sets, percent)
     groups = stored(components(links, "near_duplicates/components"), "near_duplicates/groups")
 
     label = F.coalesce("component", "node").alias("component")
-    placed = members.join(groups, "node", "left").select("key", "node", label)
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    apart = stored(placed.join(open_keys, "key"), "near_duplicates/apart")
-    other = apart.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = (apart.withColumnRenamed("node", "a").join(other, "key").where("a < b and component <> other").select("a", "b").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    rest = stored(_near(rest, nodes), "near_duplicates/pairs")
-    more, _ = _links(docs, nodes, rest, width, percent, sets)
-    groups = components(links.unionByName(more), "near_duplicates/components")
+    placed = members.where("n > 2").join(groups, "node", "left").select("key", "node", label)
+    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+    apart = stored(placed.join(mixed, "key").select("node", "component").distinct(), "near_duplicates/apart")
+    sets = sets.unionByName(_read_sets(docs, nodes, apart.select("node").join(sets.select("node"), "node", "left_anti"), width))
+    more = stored(_apart(apart.join(sets, "node"), percent), "near_duplicates/pairs")
+    groups = components(links.unionByName(_links(more, sets, percent)), "near_duplicates/components")
 
     named = nodes.select("node", "doc_id").join(groups, "node", "left").select("node", "doc_id", label)
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -180,3 +199,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their two-word shingles, and the one to keep of each."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=2).drop("node")
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row left of each near-duplicate group, all columns kept.
+
+    Which one stays depends only on the rows' contents. Rows that are equal in
+    all columns count as one; documents without words are otherwise all kept.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    kept = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(kept, "_row").dropDuplicates(["_row"]).drop("_row")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.storage import new_run_dir, write_and_read
 
@@ -140,12 +141,9 @@ def per_text(values: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(text, values, n)
 
 
-def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
     """Run ``function`` on Arrow batches of ``df``; it returns the columns of ``schema`` by name."""
-    from pyspark.sql.types import StructType, _parse_datatype_string
-
-    wanted = _parse_datatype_string(schema)
-    assert isinstance(wanted, StructType)
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
