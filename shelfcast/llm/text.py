@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfcast.storage import new_run_dir, write_and_read
@@ -57,16 +58,16 @@ class Powers:
 POWERS = Powers()
 
 
-def prefix_hashes(data: np.ndarray, powers: Powers = POWERS) -> np.ndarray:
-    """Polynomial hashes of all prefixes of ``data`` (length + 1 values)."""
-    powers.reach(len(data) + 1)
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers.up[: len(data)], out=out[1:])
+def prefix_hashes(values: np.ndarray, powers: Powers = POWERS) -> np.ndarray:
+    """Polynomial hashes of all prefixes of some 64-bit values (length + 1 results)."""
+    powers.reach(len(values) + 1)
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers.up[: len(values)], out=out[1:])
     return out
 
 
 def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray, powers: Powers = POWERS) -> np.ndarray:
-    """Hashes of data[start:end], equal for equal spans wherever they lie."""
+    """Hashes of values[start:end], equal for equal spans wherever they lie."""
     return (prefix[end] - prefix[start]) * powers.down[start]
 
 
@@ -121,7 +122,7 @@ def words_of(block: Block, lower: bool = False) -> Words:
     begins[inner] = solid[1:-1][inner]
     ends[inner - 1] = solid[1:-1][inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    prefix = prefix_hashes(LOWER[block.data] if lower else block.data)
+    prefix = prefix_hashes(BYTE_VALUES[LOWER[block.data] if lower else block.data])
     text = np.searchsorted(block.offsets, start, "right") - 1
     first = np.searchsorted(start, block.offsets, "left")
     return Words(start, end, text, mix(span_hashes(prefix, start, end)), first)
@@ -145,13 +146,15 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     """Run ``function`` on Arrow batches of ``df``; it returns the columns of ``schema`` by name."""
     wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    types = {f.name: to_arrow_type(f.dataType) for f in wanted}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 columns = function(batch)
-                yield pa.RecordBatch.from_arrays([columns[name] if isinstance(columns[name], pa.Array) else pa.array(columns[name]) for name in names], names)
+                arrays = [x if isinstance(x := columns[n], pa.Array) else pa.array(x, t) for n, t in types.items()]
+                yield pa.RecordBatch.from_arrays(arrays, list(types))
 
-    names = wanted.names
     return df.mapInArrow(run, wanted)
 
 
