@@ -9,9 +9,8 @@ segmentations of the same corpus.
 
 from __future__ import annotations
 
-import math
 import os
-import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,63 +18,127 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
-from sentencepiece import sentencepiece_model_pb2
 
-from shelfcast.llm.text import map_texts
+from shelfcast.llm.text import BYTE_VALUES, blocks, map_texts, mix, prefix_hashes, span_hashes
 from shelfcast.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Texts are cut before the first blank after this many characters. Pieces never
-#: reach over a blank, so cuts do not change the distribution; they bound the lattice.
-SEGMENT = 1 << 14
+#: Runs without a blank are cut after this many bytes, which bounds the lattice.
+LONGEST_RUN = 512
+#: Log weight of a single byte, far below that of any piece, so bytes spell only what no piece covers.
+BYTE_WEIGHT = -20.0
 
 
-def lattice_model(path: str) -> bytes:
-    """The vocabulary of a SentencePiece file as a model of piece probabilities.
+@dataclass
+class Vocabulary:
+    """Bytes of every piece by id and, by length in bytes, the sorted hashes, ids and log weights to look pieces up."""
 
-    Merge vocabularies list pieces by rank, without probabilities. Each piece gets one that
-    falls with its rank as in Zipf's law. Pieces of several blanks are left
-    out, so that no piece reaches over a blank.
+    spelling: list[bytes]
+    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def vocabulary(path: str) -> Vocabulary:
+    """Read a SentencePiece model file with byte pieces.
+
+    Models of merges rank their pieces without probabilities; each piece then
+    gets one that falls with its rank as in Zipf's law. Pieces with a blank
+    after their start are decoded but not sampled, so no piece reaches over a blank.
+    """
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    spelling, usable = [], {}
+    ranked = min(map(model.get_score, range(model.get_piece_size()))) < -1000
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            spelling.append(bytes([int(piece[3:5], 16)]))
+            usable.setdefault(spelling[-1], (i, BYTE_WEIGHT))
+        elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
+            spelling.append(b"")
+        else:
+            spelling.append(piece.replace(SPACE, " ").encode())
+            if SPACE not in piece[1:]:
+                usable[spelling[-1]] = (i, -np.log(i + 10) if ranked else model.get_score(i))
+    by_length = {}
+    for size in sorted({len(x) for x in usable}):
+        own = [(x, *v) for x, v in usable.items() if len(x) == size]
+        prefix = prefix_hashes(BYTE_VALUES[np.frombuffer(b"".join(x[0] for x in own), np.uint8)])
+        start = np.arange(len(own)) * size
+        hashes = span_hashes(prefix, start, start + size)
+        order = np.argsort(hashes)
+        by_length[size] = hashes[order], np.array([x[1] for x in own], np.int32)[order], np.array([x[2] for x in own], np.float64)[order]
+    return Vocabulary(spelling, by_length)
+
+
+def lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, words: Vocabulary, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    """Forward filtering over the runs data[start:end], laid end to end.
+
+    Returns, for every byte of them and every piece length, the chance that the
+    last piece of a segmentation up to and including that byte has at most that length, and its id.
     """
-    model = sentencepiece_model_pb2.ModelProto()
-    with open(path, "rb") as f:
-        model.ParseFromString(f.read())
-    kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
-    if model.trainer_spec.model_type != sentencepiece_model_pb2.TrainerSpec.UNIGRAM:
-        model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
-        for rank, piece in enumerate(model.pieces):
-            piece.score = -math.log(rank + 10)
-    for piece in model.pieces:
-        if piece.type == kinds.NORMAL and SPACE in piece.piece[1:]:
-            piece.type = kinds.UNUSED
-    model.normalizer_spec.add_dummy_prefix = False
-    return model.SerializeToString()
-
-
-class Pieces:
-    """Encoder and decoder over one lattice model."""
-
-    def __init__(self, model: bytes) -> None:
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        p, n = self.processor, self.processor.get_piece_size()
-        self.bytes = [bytes([int(p.id_to_piece(i)[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i) else p.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
-        self.mark = [p.piece_to_id(f"<0x{b:02X}>") for b in SPACE.encode()]
-
-    def encode(self, text: str, seed: int, alpha: float) -> list[int]:
-        """One sampled segmentation of ``text`` after an extra blank, as ids."""
-        sentencepiece.set_random_generator_seed(seed)
-        text, out, at = " " + text if text else "", [], 0
-        while at < len(text):
-            end = text.find(" ", at + SEGMENT, at + 2 * SEGMENT)
-            end = end if end > 0 else at + 2 * SEGMENT if len(text) > at + 2 * SEGMENT else len(text)
-            for i, part in enumerate(text[at:end].split(SPACE)):  # the mark for blanks itself is spelt in bytes
-                out += (self.mark if i else []) + (self.processor.encode(part, enable_sampling=True, alpha=alpha, nbest_size=-1) if part else [])
-            at = end
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.bytes[i] for i in ids]).decode()[1:]
+    size = end - start
+    base = np.concatenate([[0], np.cumsum(size)])
+    within = np.arange(base[-1]) - np.repeat(base[:-1], size)
+    text = data[np.repeat(start, size) + within]
+    prefix = prefix_hashes(BYTE_VALUES[text])
+    lengths = np.array(list(words.by_length))
+    ids = np.zeros((len(text), len(lengths)), np.int32)
+    weight = np.full((len(text), len(lengths)), -np.inf)
+    for k, (n, (hashes, own, value)) in enumerate(words.by_length.items()):
+        last = np.flatnonzero(within >= n - 1)
+        found = span_hashes(prefix, last + 1 - n, last + 1)
+        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+        hit = hashes[at] == found
+        ids[last[hit], k], weight[last[hit], k] = own[at[hit]], alpha * value[at[hit]]
+    total = np.zeros(len(text) + 1)  # log of the sum over all ways up to a byte; the last entry stands for a run's start
+    order = np.argsort(within, kind="stable")
+    for now in np.split(order, np.flatnonzero(np.diff(within[order])) + 1) if len(order) else []:
+        before = np.where(lengths <= within[now][:, None], now[:, None] - lengths, -1)
+        ways = np.where(np.isneginf(weight[now]), -np.inf, weight[now] + total[before])
+        top = ways.max(axis=1)
+        chance = np.exp(ways - top[:, None])
+        total[now] = top + np.log(chance.sum(axis=1))
+        weight[now] = np.cumsum(chance, axis=1) / chance.sum(axis=1)[:, None]
+    return weight, ids
+
+
+def sample(texts: pa.Array, seeds: np.ndarray, words: Vocabulary, alpha: float) -> pa.Array:
+    """Ids of one segmentation drawn for each text (read after an extra blank) and its seed; null stays null."""
+    lengths, out, counts = np.array(list(words.by_length)), [], []
+    for block in blocks(texts):
+        full = np.diff(block.offsets) > 0
+        data = np.insert(block.data, block.offsets[:-1][full], 32)
+        offsets = block.offsets + np.concatenate([[0], np.cumsum(full)])
+        cut = data == 32
+        cut[offsets[:-1][full]] = True
+        start = np.flatnonzero(cut)
+        size = np.diff(np.append(start, len(data)))
+        more = (size - 1) // LONGEST_RUN
+        if more.any():
+            start = np.repeat(start, more + 1) + LONGEST_RUN * (np.arange(len(start) + more.sum()) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1))
+        end = np.append(start[1:], len(data)) if len(start) else start
+        hashes = span_hashes(prefix_hashes(BYTE_VALUES[data]), start, end)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        upto, ids = lattice(data, start[first], end[first], words, alpha)
+        base = np.cumsum(end[first] - start[first]) - (end[first] - start[first])
+        text = np.searchsorted(offsets, start, "right") - 1
+        shift = start - base[which]  # from a place in the lattice to the place in the block
+        at, run, drawn = base[which] + end - start - 1, np.arange(len(start)), []
+        while len(run):  # backward sampling, one piece of every run at a time
+            place = at + shift[run]
+            draw = mix(seeds[block.first + text[run]] + (place - offsets[text[run]]).astype(np.uint64))
+            pick = (upto[at] <= ((draw >> np.uint64(11)) * 2.0**-53)[:, None]).sum(axis=1)
+            drawn.append((place, ids[at, pick]))
+            at = at - lengths[pick]
+            left = at >= base[which[run]]
+            at, run = at[left], run[left]
+        place, piece = (np.concatenate(x) for x in zip(*drawn, strict=True)) if drawn else (np.zeros(0, np.int64), np.zeros(0, np.int32))
+        order = np.argsort(place)
+        out.append(piece[order])
+        counts.append(np.diff(np.searchsorted(place[order], offsets)))
+    ends = np.concatenate([[0], np.cumsum(np.concatenate([*counts, np.zeros(0, np.int64)]))]).astype(np.int32)
+    values = pa.array(np.concatenate([*out, np.zeros(0, np.int32)]), pa.int32())
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
 
 
 def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", seed: int = 0, alpha: float = 1.0) -> DataFrame:
@@ -84,33 +147,28 @@ def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", seed: i
     ``alpha`` below 1 flattens the distribution, above 1 sharpens it. Null texts have null pieces, empty texts
     none. Rows with the same key and text get the same pieces; null is a key too. A ``pieces`` column is replaced.
     """
-    held = docs.sparkSession.sparkContext.broadcast(lattice_model(model_path))  # the size of a vocabulary file
-    docs = docs.drop("pieces")
-    ready: list[Pieces] = []
+    held = docs.sparkSession.sparkContext.broadcast(vocabulary(model_path))  # the size of a vocabulary file
+    kept = [c for c in docs.columns if c != "pieces"]
+    schema = StructType([*[docs.schema[c] for c in kept], StructField("pieces", ArrayType(IntegerType()))])
 
     def run(batch: pa.RecordBatch) -> dict:
-        if not ready:
-            ready.append(Pieces(held.value))
-        seeds = [zlib.crc32(f"{seed}:{k}".encode()) for k in batch.column(key).to_pylist()]
-        ids = [None if t is None else np.array(ready[0].encode(t, s, alpha), np.int32) for t, s in zip(batch.column("text").to_pylist(), seeds, strict=True)]
-        return {**{c: batch.column(c) for c in batch.schema.names}, "pieces": ids}
+        seeds = batch.column("_seed").to_numpy().view(np.uint64)
+        return {**{c: batch.column(c) for c in kept}, "pieces": sample(batch.column("text"), seeds, held.value, alpha)}
 
-    return map_texts(docs, run, StructType([*docs.schema.fields, StructField("pieces", ArrayType(IntegerType()))]))
+    return map_texts(docs.select(*kept, F.xxhash64(F.lit(seed), key).alias("_seed")), run, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, column: str = "decoded") -> DataFrame:
-    """``encoded`` with the text that ``pieces`` stand for, exactly as it was encoded."""
-    held = encoded.sparkSession.sparkContext.broadcast(lattice_model(model_path))
-    encoded = encoded.drop(column)
-    ready: list[Pieces] = []
+    """``encoded`` with the text that ``pieces`` stand for, exactly as it was encoded, in ``column``."""
+    held = encoded.sparkSession.sparkContext.broadcast(vocabulary(model_path).spelling)
+    kept = [c for c in encoded.columns if c != column]
 
     def run(batch: pa.RecordBatch) -> dict:
-        if not ready:
-            ready.append(Pieces(held.value))
-        return {**{c: batch.column(c) for c in batch.schema.names},
-                column: [None if ids is None else ready[0].decode(ids) for ids in batch.column("pieces").to_pylist()]}
+        spelling = held.value
+        texts = [None if ids is None else b"".join([spelling[i] for i in ids]).decode()[1:] for ids in batch.column("pieces").to_pylist()]
+        return {**{c: batch.column(c) for c in kept}, column: texts}
 
-    return map_texts(encoded, run, StructType([*encoded.schema.fields, StructField(column, StringType())]))
+    return map_texts(encoded, run, StructType([*[encoded.schema[c] for c in kept], StructField(column, StringType())]))
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
                 bias += np.log(share[1] / share[0]) - np.log(known.sum() / (len(known) - known.sum()))
             yield pa.RecordBatch.from_arrays([pa.array([weight.astype(np.float32).tobytes()]), pa.array([float(bias)])], ["weight", "bias"])
 
-    model = sample.coalesce(1).mapInArrow(run, "weight binary, bias double").first()
+    model = sample.repartition(1).mapInArrow(run, "weight binary, bias double").first()
     return (np.frombuffer(model["weight"], np.float32), model["bias"]) if model else (np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
 
 
