@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from shelfcast.llm.text import blocks, map_texts, prefix_hashes, span_hashes, windows, words_of
 from shelfcast.sources.tables import read_table
@@ -25,7 +25,7 @@ MIN_TILE = 5
 MIN_COVERAGE = 0.5
 #: Test items are held in tasks this many bytes at a time; a larger benchmark is searched in several such parts.
 PART_BYTES = 16 << 20
-LEAK = StructType.fromDDL("item_id long, n_words int, n_covered int")
+LEAK = StructType([StructField("item_id", LongType()), StructField("n_words", IntegerType()), StructField("n_covered", IntegerType())])
 
 
 def _runs(hashes: np.ndarray, taken: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
