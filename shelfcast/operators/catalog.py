@@ -170,18 +170,19 @@ def channel_flags(clean: DataFrame) -> DataFrame:
         *keys, *[v.alias(k) for k, v in channel_flag_columns().items()], "lines")
 
 
-def approx_sales_summary(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Lines, units and HyperLogLog++ distinct counts per channel and month.
+def approx_sales_summary(clean: DataFrame, bits: int = 14) -> DataFrame:
+    """Lines, units and approximate distinct counts per channel and month.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps every
-    count well inside a 5% error band while each group holds a fixed-size
-    sketch however many lines it covers.
+    Each group holds sketches of a fixed size of 2**``bits`` slots however many
+    lines it covers. They are all but exact for small groups and off by about
+    1% for large ones.
     """
+    about = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, bits)), F.lit(0)).cast("double")
     return clean.groupBy("market_channel", "year", "month").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("units").alias("units"),
-        F.approx_count_distinct("sku", rsd).cast("double").alias("skus"),
-        F.approx_count_distinct("sku_forecast", rsd).cast("double").alias("forecast_skus"),
-        F.approx_count_distinct("document_number", rsd).cast("double").alias("documents"),
-        F.approx_count_distinct("customer_name", rsd).cast("double").alias("customers"),
+        about("sku").alias("skus"),
+        about("sku_forecast").alias("forecast_skus"),
+        about("document_number").alias("documents"),
+        about("customer_name").alias("customers"),
     )

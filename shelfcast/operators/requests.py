@@ -19,6 +19,10 @@ from shelfcast.operators.series import MONEY, bucket, future_period, money_sum
 
 # Model names a request may name for a baseline forecast ('auto' and null choose automatically).
 REQUEST_MODELS = ["auto", *M.BASELINE_MODELS]
+# Models with fitted parameters have their own catalogue jobs; requests for them are not answered here.
+FITTED_MODELS = ["arima", "auto_arima", "sarimax", "random_forest", "gradient_boosting"]
+# What decides which lines a request covers. Requests that agree in it share one family.
+FAMILY = ["pattern", "exact", "include_prebook"]
 
 
 def request_patterns(requests: DataFrame) -> DataFrame:
@@ -42,18 +46,25 @@ def sku_prefixes(skus: DataFrame) -> DataFrame:
     return lengths.select("sku", F.expr("substring(sku, 1, _len)").alias("prefix"))
 
 
-def request_matches(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    """(request_id, include_prebook, sku) for every distinct clean SKU a request covers."""
-    pats = request_patterns(requests)
+def baseline_requests(requests: DataFrame) -> DataFrame:
+    """Requests for automatic or baseline models, and those whose model name is unknown."""
+    return requests.filter(F.col("model").isNull() | ~F.col("model").isin(*FITTED_MODELS))
+
+
+def family_skus(requests: DataFrame, clean: DataFrame) -> DataFrame:
+    """(pattern, exact, include_prebook, sku) for every distinct clean SKU of every distinct family."""
+    families = request_patterns(requests).select(*FAMILY).distinct()
     skus = clean.select("sku").filter(F.col("sku").isNotNull()).distinct()
-    prefixes = sku_prefixes(skus)
-    by_prefix = pats.filter(~F.col("exact")).join(prefixes, F.col("pattern") == F.col("prefix")).select(
-        "request_id", "include_prebook", "sku")
-    by_exact = pats.filter(F.col("exact")).join(skus, F.col("pattern") == F.col("sku")).select(
-        "request_id", "include_prebook", "sku")
+    by_prefix = families.filter(~F.col("exact")).join(sku_prefixes(skus), F.col("pattern") == F.col("prefix")).select(*FAMILY, "sku")
+    by_exact = families.filter(F.col("exact")).join(skus, F.col("pattern") == F.col("sku")).select(*FAMILY, "sku")
     return by_prefix.unionByName(by_exact)
 
 
+def per_request(requests: DataFrame, by_family: DataFrame) -> DataFrame:
+    """Give every request the rows of its family."""
+    return request_patterns(requests).join(by_family, FAMILY).drop(*FAMILY)
+
+
 def sku_totals(clean: DataFrame) -> DataFrame:
     """Per SKU: totals over all lines and over counted lines (prebooks and unknown types excluded)."""
     c = counted(F.col("order_type"))
@@ -72,22 +83,26 @@ def _pick(all_col: str, cnt_col: str) -> Column:
 
 def matched_sku_totals(requests: DataFrame, clean: DataFrame) -> DataFrame:
     """(request_id, sku, lines, units, amount_net, first_date, last_date) over counted lines; empty SKUs dropped."""
-    m = request_matches(requests, clean).join(sku_totals(clean), "sku")
-    out = m.select("request_id", "sku", _pick("lines_all", "lines_cnt").alias("lines"),
+    return per_request(requests, family_sku_totals(requests, clean))
+
+
+def family_sku_totals(requests: DataFrame, clean: DataFrame) -> DataFrame:
+    """Totals over counted lines of every SKU of every distinct family; empty SKUs dropped."""
+    m = family_skus(requests, clean).join(sku_totals(clean), "sku")
+    out = m.select(*FAMILY, "sku", _pick("lines_all", "lines_cnt").alias("lines"),
                    _pick("units_all", "units_cnt").alias("units"), _pick("amount_all", "amount_cnt").alias("amount_net"),
                    _pick("first_all", "first_cnt").alias("first_date"), _pick("last_all", "last_cnt").alias("last_date"))
     return out.filter(F.col("lines") > 0)
 
 
 def family_summary(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    per_sku = matched_sku_totals(requests, clean)
-    agg = per_sku.groupBy("request_id").agg(
+    agg = family_sku_totals(requests, clean).groupBy(*FAMILY).agg(
         F.count(F.lit(1)).alias("total_skus"), F.sum("units").alias("total_units"),
         F.sum("amount_net").alias("total_sales"), F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"))
     agg = agg.withColumn("avg_selling_price", F.when(F.col("total_units") != 0, F.col("total_sales") / F.col("total_units"))
                          .otherwise(F.lit(0.0)))
-    return agg.join(requests.select("request_id", "sku_input"), "request_id").select(
+    return per_request(requests, agg).join(requests.select("request_id", "sku_input"), "request_id").select(
         "request_id", "sku_input", "total_skus", "total_units", "total_sales", "avg_selling_price", "first_date", "last_date")
 
 
@@ -99,12 +114,13 @@ def family_weeks(requests: DataFrame, clean: DataFrame) -> DataFrame:
         F.sum(F.when(c, F.col("units"))).alias("u_cnt"),
         F.sum(F.when(c, F.col("amount_net").cast(MONEY))).cast("double").alias("s_cnt"),
         F.count_if(c).alias("t_cnt"))
-    m = request_matches(requests, clean).join(weekly, "sku")
-    m = m.select("request_id", "period", _pick("u_all", "u_cnt").alias("units"), _pick("s_all", "s_cnt").alias("net_sales"),
+    m = family_skus(requests, clean).join(weekly, "sku")
+    m = m.select(*FAMILY, "period", _pick("u_all", "u_cnt").alias("units"), _pick("s_all", "s_cnt").alias("net_sales"),
                  _pick("t_all", "t_cnt").alias("transactions"))
-    return m.filter(F.col("transactions") > 0).groupBy("request_id", "period").agg(
+    weeks = m.filter(F.col("transactions") > 0).groupBy(*FAMILY, "period").agg(
         F.sum("units").alias("units"), F.sum("net_sales").alias("net_sales"),
         F.sum("transactions").cast("long").alias("transactions"))
+    return per_request(requests, weeks)
 
 
 def family_history(requests: DataFrame, clean: DataFrame, default_periods: int = 52) -> DataFrame:
@@ -138,6 +154,7 @@ def request_checks(horizon: Column, model: Column) -> Column:
 
 def family_forecast(requests: DataFrame, clean: DataFrame, default_horizon: int = 13, fallback_price: float = 25.0) -> DataFrame:
     """Forecast units and revenue of each requested family over its weeks with sales (gaps not filled)."""
+    requests = baseline_requests(requests)
     weeks = family_weeks(requests, clean)
     packed = weeks.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("period", "units"))).alias("_w"),
@@ -221,6 +238,7 @@ def request_series(requests: DataFrame, clean: DataFrame, default_horizon: int =
 
 def batch_forecast(requests: DataFrame, clean: DataFrame, confidence_level: float = 0.95) -> DataFrame:
     """Forecast the series each request names; failures give one row with a null step and the reason."""
+    requests = baseline_requests(requests)
     j = request_series(requests, clean)
     check = F.coalesce(F.col("series_error"), request_checks(F.col("H"), F.col("model")))
     j = j.withColumn("_check", check)

@@ -15,9 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.storage import path_exists
+
 
 def _run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """A name that sorts after those of earlier runs, down to the nanosecond."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -39,10 +42,9 @@ class TableStore:
 
     def load(self, grain: str, freq: str) -> DataFrame:
         """The newest stored table of ``grain`` and ``freq``; a missing one is an error."""
-        try:
-            rows = self._all().filter((F.col("grain") == grain) & (F.col("freq") == freq))
-        except Exception as exc:  # the store folder does not exist yet
-            raise FileNotFoundError(f"no stored table for grain={grain!r}, freq={freq!r}") from exc
+        if not path_exists(self.spark, self.root):
+            raise FileNotFoundError(f"no stored table for grain={grain!r}, freq={freq!r}")
+        rows = self._all().filter((F.col("grain") == grain) & (F.col("freq") == freq))
         latest = rows.select(F.max("run")).scalar()
         table = rows.filter(F.col("run") == latest).drop("run")
         if table.limit(1).count() == 0:
@@ -70,10 +72,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def current(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.option("basePath", self.root).parquet(self.root)
-        except Exception:  # nothing written yet
+        if not path_exists(self.spark, self.root):
             return None
+        df = self.spark.read.option("basePath", self.root).parquet(self.root)
         latest = df.select(F.max("version")).scalar()
         return df.filter(F.col("version") == latest).drop("version")
 

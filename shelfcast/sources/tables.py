@@ -25,13 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_sales(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    """Raw sales export lines, all business columns as text.
-
-    ``limit`` keeps the first rows of the scan; use it only for a quick look,
-    never for a job's result.
-    """
-    df = read_table(spark, data_dir, "sales_lines").select(*RAW_SALES_COLUMNS)
-    if limit is not None:
-        df = df.limit(limit)
-    return df
+def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales export lines, all business columns as text."""
+    return read_table(spark, data_dir, "sales_lines").select(*RAW_SALES_COLUMNS)
