@@ -7,7 +7,7 @@ that chunk with one symbol left out. Candidates are then confirmed on the full
 shingle sets, so signatures never decide a link.
 
 Groups are never expanded into all their pairs. Each key first links its
-members to one of them. Members that are then still in different components
+members to the first of them. Members that are then still in different components
 are searched exactly, by their rarest shingles.
 """
 
@@ -30,8 +30,6 @@ SURE_DISTANCE = 2 * CHUNKS - 1
 #: Pairs that share a key but differ in more symbols than this are not compared. A pair at the lowest
 #: similarity of 0.8 differs in 12 of 60 on average, and in more than 34 less than once in 10**9 times.
 MAX_DISTANCE = 34
-
-
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of every ``width``-word shingle of each text, A-Z lower-cased.
 
@@ -170,11 +168,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     nodes = stored(rows.where("node is not null").groupBy("node")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "near_duplicates/nodes")
     keys = map_texts(nodes.select("node", "signature"), _keys, "node long, key long")
-    turn = F.xxhash64(F.col("key").bitwiseAND(15))
-    shared = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min(F.col("node").bitwiseXOR(turn)).alias("first")).where("n > 1")
-              .select("key", "n", F.col("first").bitwiseXOR(turn).alias("head")))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("head")).where("n > 1")
     members = stored(keys.join(shared, "key"), "near_duplicates/members")
-    pairs = members.where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+    pairs = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     pairs = stored(_near(pairs, nodes), "near_duplicates/pairs")
     sets = _read_sets(docs, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), width)
     links = _links(pairs, sets, percent)
