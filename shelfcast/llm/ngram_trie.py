@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.elias_fano import EliasFano
-from shelfcast.llm.text import Words, blocks, held_out, map_texts, stored, words_of
+from shelfcast.llm.text import Words, blocks, held_out, stored, words_of
 from shelfcast.sources.tables import read_table
 
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Text for which one shard answers.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 #: Weight of word pairs against single words, and what is taken off the count of a seen pair.
 PAIR_WEIGHT, DISCOUNT = 0.6, 0.5
 #: Probabilities are kept in one byte: 1 to 255 are steps of this many decades below 1, 0 is unseen.
@@ -101,7 +101,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column("text"), PART_BYTES):
             own = batch.slice(block.first, len(block))
             ends = pa.array([0, len(block)], pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, own.column(c)) for c in ("doc_id", "held_out", "text")], ["doc_id", "held_out", "text"])
+            learn = ~np.array(own.column("held_out").to_pylist(), bool)
+            tokens = sum(int((np.diff(words_of(small).first) + 1)[learn[small.first : small.first + len(small)]].sum()) for small in blocks(own.column("text")))
+            yield pa.RecordBatch.from_arrays([*[pa.ListArray.from_arrays(ends, own.column(c)) for c in ("doc_id", "held_out", "text")],
+                                              pa.array([tokens]), pa.array([len(block.data)])], ["doc_id", "held_out", "text", "train_tokens", "n_bytes"])
 
 
 def _ask(shards: int):
@@ -173,20 +176,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``train_tokens``. ``base_score`` uses single words with one added to their counts, ``score`` also the word
     before. Repeated rows each get a score. Without training texts all tokens are equally unlikely.
     """
-    packed = docs.select("doc_id", "held_out", "text").mapInArrow(_pack, "doc_id array<long>, held_out array<boolean>, text array<string>")
+    packed = docs.select("doc_id", "held_out", "text").mapInArrow(
+        _pack, "doc_id array<long>, held_out array<boolean>, text array<string>, train_tokens long, n_bytes long")
     parts = stored(packed.withColumn("part", F.monotonically_increasing_id()), "ngram_trie/parts")
-    size = F.aggregate("text", F.lit(0).cast("long"), lambda n, t: n + F.coalesce(F.octet_length(t), F.lit(0)))
-    shards = max(1, math.ceil((parts.agg(F.sum(size)).first()[0] or 0) / SHARD_BYTES))
-    asked = stored(parts.mapInArrow(_ask(shards), "part long, level int, shard int, keys binary, counts binary"), "ngram_trie/questions")
-    return _scored(parts, asked, shards)
-
-
-def _train_tokens(batch: pa.RecordBatch) -> dict:
-    return {"n": [int(np.frombuffer(x.as_py(), np.uint32).sum(dtype=np.int64)) for x in batch.column("counts")]}
-
-
-def _scored(parts: DataFrame, asked: DataFrame, shards: int) -> DataFrame:
-    total = map_texts(asked.where("level = 0").select("counts"), _train_tokens, "n long").agg(F.sum("n")).first()[0] or 0
+    total, size = (x or 0 for x in parts.agg(F.sum("train_tokens"), F.sum("n_bytes")).first())
+    shards = max(1, math.ceil(size / SHARD_BYTES))
+    asked = parts.select("part", "held_out", "text").mapInArrow(_ask(shards), "part long, level int, shard int, keys binary, counts binary")
     answers = stored(asked.groupBy("level", "shard").applyInArrow(_answer(total), "part long, level int, shard int, reply binary, known long"), "ngram_trie/answers")
     distinct = answers.where("part is null and level = 0").agg(F.sum("known")).first()[0] or 0
     replies = answers.where("part is not null").groupBy("part").agg(F.collect_list(F.struct("level", "shard", "reply")).alias("replies"))
