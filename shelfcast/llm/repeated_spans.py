@@ -21,9 +21,11 @@ from shelfcast.llm.text import BYTE_VALUES, blocks, map_texts, mix, prefix_hashe
 from shelfcast.sources.tables import read_table
 
 GRAM = 32
-#: Anchors with more different surroundings than this are not sorted in one task;
-#: their windows are counted by hash across the cluster instead.
-SORTED_TOGETHER = 1000
+#: Anchors with more different surroundings than this (some 6 MB) are not sorted in one
+#: task; their windows are counted by hash across the cluster instead.
+SORTED_TOGETHER = 20_000
+#: Surroundings that a task sorts at a time when their anchors have fewer.
+SORT_BATCH = 4000
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,10 +152,13 @@ def _surroundings(length: int):
 
 def _sorted(length: int):
     def run(batch: pa.RecordBatch) -> dict:
-        groups = batch.column("group").to_pylist()
-        rows = [(k, r) for k, g in enumerate(groups) for r in g]
-        found = repeated_windows([r["bytes"] for _, r in rows], np.array([k for k, _ in rows]), np.array([r["offset"] for _, r in rows]), length)
-        each = [(r["context"], a, b) for (_, r), starts in zip(rows, found, strict=True) for a, b in spans(starts, length)]
+        groups = batch.column("group")
+        batches = np.cumsum(groups.value_lengths().to_numpy()) // SORT_BATCH
+        each = []
+        for part in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(batches)) + 1):
+            rows = [(k, r) for k in part.tolist() for r in groups[k].as_py()]
+            found = repeated_windows([r["bytes"] for _, r in rows], np.array([k for k, _ in rows]), np.array([r["offset"] for _, r in rows]), length)
+            each += [(r["context"], a, b) for (_, r), starts in zip(rows, found, strict=True) for a, b in spans(starts, length)]
         return {k: [x[i] for x in each] for i, k in enumerate(("context", "a", "b"))}
     return run
 
