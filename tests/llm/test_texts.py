@@ -141,14 +141,16 @@ def test_toxicity_without_labels_scores_every_text_alike(spark):
 
 
 def test_perplexity_equals_a_plain_kneser_ney_model(spark, monkeypatch):
-    texts = ["abcabd abx", "the cat the dog", "The cab"]
-    counts = {4: collections.Counter(("   " + t.lower())[i : i + 4] for t in texts for i in range(len(t)))}
-    for n in (3, 2, 1):
+    texts = ["a b c a b d, a b x", "the cat the dog", "The cab", "猫が好き 猫が", "a b d"]
+    split = lambda t: ["\n"] * 2 + re.findall(r"[a-z]+|[!-/]+|[^\x00-\x7f]", t.lower()) + ["\n"]
+    grams = lambda t: [tuple(w[i : i + 3]) for w in [split(t)] for i in range(len(w) - 2)]
+    counts = {3: collections.Counter(g for t in texts for g in grams(t))}
+    for n in (2, 1):
         counts[n] = collections.Counter(g[1:] for g in counts[n + 1])
 
     def probability(gram):
         if not gram:
-            return 1 / 256
+            return 1 / (len(counts[1]) + 1)
         few = collections.Counter(counts[len(gram)].values())
         y = few[1] / (few[1] + 2 * few[2]) if few[1] else 0.5
         cuts = [min(max(k - (k + 1) * y * few[k + 1] / few[k], 0.1), k - 0.1) if few[k] and few[k + 1] else k / 2 for k in (1, 2, 3)]
@@ -159,10 +161,25 @@ def test_perplexity_equals_a_plain_kneser_ney_model(spark, monkeypatch):
         seen = own[gram] - cuts[min(own[gram], 3) - 1] if gram in own else 0
         return (seen + sum(cuts[min(c, 3) - 1] for c in own.values()) * shorter) / sum(own.values())
 
-    model = perplexity_filter.smooth(perplexity_filter.count_grams(documents(spark, list(enumerate(texts)))))
-    new = ["abd the zebra", "q", "", None]
-    want = [math.exp(-sum(math.log(probability(("   " + t)[i : i + 4])) for i in range(len(t))) / len(t)) if t else None for t in new]
-    for part in (perplexity_filter.PART_GRAMS, 7):
-        monkeypatch.setattr(perplexity_filter, "PART_GRAMS", part)
-        found = perplexity_filter.with_perplexity(documents(spark, list(enumerate(new))), model).orderBy("doc_id").collect()
+    new = ["a b d the zebra", "q", "", None, "THE cat, a b", "猫が好", " "]
+    want = [math.exp(-sum(math.log(probability(g)) for g in grams(t)) / len(grams(t))) if t else None for t in new]
+    rows = [(i, t, False) for i, t in enumerate(new)] + [(100 + i, t, True) for i, t in enumerate(texts)]
+    for size in (perplexity_filter.PART_BYTES, 20):
+        monkeypatch.setattr(perplexity_filter, "PART_BYTES", size)
+        monkeypatch.setattr(perplexity_filter, "SHARD_BYTES", size)
+        parts = perplexity_filter.packed(spark.createDataFrame(rows, "doc_id long, text string, learn boolean").coalesce(2))
+        found = perplexity_filter.with_perplexity(parts, *perplexity_filter.smooth(perplexity_filter.count_grams(parts))).where("doc_id < 100").orderBy("doc_id").collect()
         assert [r["perplexity"] for r in found] == [w if w is None else pytest.approx(w, rel=1e-4) for w in want]
+
+
+def test_familiar_words_in_random_order_are_not_kept(spark):
+    rng = random.Random(10)
+    phrases = [prose(rng, 5) for _ in range(30)]
+    text = lambda: " ".join(rng.choices(phrases, k=12))
+    shuffled = lambda: " ".join(rng.sample(w := text().split(), len(w)))
+    rows = [(i, text(), "aa") for i in range(300)] + [(1000 + i, shuffled(), "aa") for i in range(40)] + [(2000, None, "aa"), (2001, "", None), (2002, "any text", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = perplexity_filter.keep_familiar(docs, docs.where("doc_id < 200").select("doc_id")).collect()
+    kept = {r["doc_id"]: r["kept"] for r in found}
+    assert len(found) == len(rows) and (kept[2000], kept[2001], kept[2002]) == (False, False, True)
+    assert sum(kept[i] for i in range(300)) >= 280 and not any(kept[1000 + i] for i in range(40))
