@@ -29,7 +29,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: An unknown word with this many digits, or with an @, may be an identifier.
+GROUPS = re.compile(r"(?<![0-9])\+?\(?[0-9]++(?:[\x20().-]++[0-9]++)+")
+#: An unknown word or run of digit groups with this many digits, or a word with an @, may be an identifier.
 MIN_DIGITS = 6
 #: A pattern counts from this many different known identifiers, and finds others from this share of known ones.
 MIN_KNOWN, MIN_TRUST = 5, 0.8
@@ -94,21 +95,42 @@ def _context(text: str, start: int, end: int) -> list[str]:
     return ([" ".join(before) + " _"] if len(before) == 2 else []) + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Words and runs of digit groups outside the ``taken`` spans that may be identifiers; overlapping ones become one."""
+    found, k = [], 0
+    for m in WORD.finditer(text):
+        word = m[0].strip(".,;:!?\"'()[]<>{}|")
+        if "@" not in word and len(DIGIT.findall(word)) < MIN_DIGITS:
+            continue
+        start = m.start() + m[0].index(word)
+        end = start + len(word)
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if word and (k == len(taken) or taken[k][0] >= end):
+            found.append((start, end))
+    free = 0
+    for a, b in [*taken, (len(text), len(text))]:
+        for m in GROUPS.finditer(text, free, max(free, a)):
+            if len(DIGIT.findall(m[0])) >= MIN_DIGITS:
+                found.append((m.start() + (m[0][0] == "(" and ")" not in m[0]), m.end()))
+        free = max(free, b)
+    start = end = 0
+    for a, b in sorted(found):
+        if a >= end:
+            if end:
+                yield start, end
+            start = a
+        end = max(end, b)
+    if end:
+        yield start, end
+
+
 def mentions(text: str, spans: list[Span]) -> list[dict]:
-    """Known identifiers and words that may be one, each with the patterns around it."""
+    """Known identifiers and words or digit groups that may be one, each with the patterns around it."""
     out = [{"start": a, "end": b, "kind": k, "name": text[a:b].lower(), "patterns": _context(text, a, b)} for a, k, b in spans]
     if "@" in text or DIGIT.search(text):
-        taken, k = sorted((a, b) for a, _, b in spans), 0
-        for m in WORD.finditer(text):
-            word = m[0].strip(".,;:!?\"'()[]<>{}|")
-            if "@" not in word and len(DIGIT.findall(word)) < MIN_DIGITS:
-                continue
-            start = m.start() + m[0].index(word)
-            end = start + len(word)
-            while k < len(taken) and taken[k][1] <= start:
-                k += 1
-            if word and (k == len(taken) or taken[k][0] >= end):
-                out.append({"start": start, "end": end, "kind": None, "name": word.lower(), "patterns": _context(text, start, end)})
+        for start, end in _candidates(text, sorted((a, b) for a, _, b in spans)):
+            out.append({"start": start, "end": end, "kind": None, "name": text[start:end].lower(), "patterns": _context(text, start, end)})
     return out
 
 

@@ -83,6 +83,13 @@ def test_contexts_reveal_identifiers_without_a_known_format(spark):
     assert clean[100] == "so please call <PHONE> today" and clean[102] is None and clean[103] == ""
 
 
+def test_grouped_digits_are_one_candidate():
+    # made-up numbers
+    for text, want in {"call 030 123 45 67 today": ["030 123 45 67"], "at (555) 123-4567.": ["(555) 123-4567"], "(030 123 45 67)": ["030 123 45 67"], "fax 555/019-9123": ["555/019-9123"],
+                       "+1 555 0199777 or 030.123.45": ["030.123.45"], "on 12 34 5": [], "12 and 345678": ["345678"]}.items():
+        assert [text[m["start"] : m["end"]] for m in personal_data.mentions(text, personal_data.known_formats(text)) if m["kind"] is None] == want
+
+
 def test_elias_fano_reads_and_searches():
     rng = np.random.default_rng(1)
     for top in (1, 5, 1000, 1 << 40, 1 << 62):
