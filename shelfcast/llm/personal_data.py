@@ -34,7 +34,6 @@ GROUPS = re.compile(r"(?<![0-9])\+?\(?[0-9]++(?:[\x20().-]++[0-9]++)+")
 MIN_DIGITS = 6
 #: A pattern counts from this many different known identifiers, and finds others from this share of known ones.
 MIN_KNOWN, MIN_TRUST = 5, 0.8
-ROUNDS = 2
 
 Span = tuple[int, int, int]
 
@@ -140,19 +139,22 @@ def bootstrap(found: DataFrame) -> DataFrame:
     In every round a pattern's trust in a kind is the share of the different
     identifiers around which it stands that are known to be of that kind; an
     unknown identifier is accepted when the chance that all its trusted patterns
-    err is below 1 - ``MIN_TRUST``.
+    err is below 1 - ``MIN_TRUST``. Rounds go on until one learns nothing new.
     """
     edges = stored(found.select("name", "kind", F.explode("patterns").alias("pattern")).distinct(), "personal_data/graph")
     known = edges.where("kind is not null").select("name", "kind").distinct()
     unknown = edges.where("kind is null").select("name", "pattern")
-    learnt = None
-    for _ in range(ROUNDS):
-        around = edges.groupBy("pattern").agg(F.countDistinct("name").alias("all"))
+    around = stored(edges.groupBy("pattern").agg(F.countDistinct("name").alias("all")).where(F.col("all") >= MIN_KNOWN), "personal_data/patterns")
+    learnt, before, size = None, -1, 0
+    while size > before:
         of_kind = edges.select("name", "pattern").distinct().join(known, "name").groupBy("pattern", "kind").agg(F.count("*").alias("n"))
         trusted = of_kind.where(F.col("n") >= MIN_KNOWN).join(around, "pattern").select("pattern", "kind", (F.col("n") / (F.col("all") + 1)).alias("trust"))
         doubt = F.exp(F.sum(F.log(1 - F.col("trust"))))
         scored = unknown.join(trusted, "pattern").groupBy("name", "kind").agg((1 - doubt).alias("score")).where(F.col("score") >= MIN_TRUST)
-        learnt = stored(scored.groupBy("name").agg(F.max(F.struct("score", "kind")).alias("best")).select("name", "best.kind"), "personal_data/learnt")
+        new = scored.groupBy("name").agg(F.max(F.struct("score", "kind")).alias("best")).select("name", "best.kind")
+        # what is learnt stays, so the rounds come to an end
+        learnt = stored(new if learnt is None else learnt.union(new.join(learnt, "name", "left_anti")), "personal_data/learnt")
+        before, size = size, learnt.count()
         known = edges.where("kind is not null").select("name", "kind").union(learnt).distinct()
     return learnt
 

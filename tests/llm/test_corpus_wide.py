@@ -83,6 +83,14 @@ def test_contexts_reveal_identifiers_without_a_known_format(spark):
     assert clean[100] == "so please call <PHONE> today" and clean[102] is None and clean[103] == ""
 
 
+def test_identifiers_are_learnt_until_nothing_new_is_found(spark):
+    # made-up names; each group shares a pattern with the one before it
+    groups = [("seed", 40, 3, ["a"]), ("one", 20, None, ["a", "b"]), ("two", 10, None, ["b", "c"]), ("three", 7, None, ["c", "d"]), ("four", 3, None, ["d"])]
+    rows = [(f"{name}{i}", kind, [f"{p} {side}" for p in patterns for side in "lr"]) for name, n, kind, patterns in groups for i in range(n)]
+    learnt = personal_data.bootstrap(spark.createDataFrame([*rows, ("other", None, ["e l"])], "name string, kind int, patterns array<string>")).collect()
+    assert sorted(map(tuple, learnt)) == sorted((f"{name}{i}", 3) for name, n, kind, _ in groups[1:] for i in range(n))
+
+
 def test_grouped_digits_are_one_candidate():
     # made-up numbers
     for text, want in {"call 030 123 45 67 today": ["030 123 45 67"], "at (555) 123-4567.": ["(555) 123-4567"], "(030 123 45 67)": ["030 123 45 67"], "fax 555/019-9123": ["555/019-9123"],
