@@ -1,9 +1,10 @@
 """Quality rules whose thresholds keep the risk of rejecting good documents in check.
 
-Each rule measures something that good text has little of. Its cutoff is the
-strictest one for which labelled good documents prove, by an exact binomial
-test, that it rejects no more than an allowed share of good text. Cutoffs are
-chosen for each stratum (such as a language) by itself.
+Each rule measures something that good text has little of. The cutoffs of all
+rules move together, in a fixed proportion. They are the strictest ones for which
+labelled good documents prove, by an exact binomial test, that all rules together
+reject no more than an allowed share of good text. Cutoffs are chosen for each
+stratum (such as a language) by itself.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ WINDOW = 8
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 #: With this confidence, all cutoffs together reject at most this share of good documents in every stratum.
 CONFIDENCE, MAX_FALSE_REJECTIONS = 0.95, 0.05
-#: Cutoffs tried: every thousandth of a rule's measure, fixed before labels are seen.
-LEVELS = 1000
+#: Joint cutoffs tried: every hundredth of the usual limits up to ten times these, fixed before labels are seen.
+STEPS, LEVELS = 100, 1000
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, text_hash long"
 
 
@@ -68,10 +69,10 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _rules() -> dict[str, Column]:
-    """What each rule measures, from 0 for clean text; 1 and above is as bad as it gets."""
+    """What each rule measures, as a multiple of a usual limit for web text: 10% symbols, 30% repeats, 10 letters a word."""
     share = lambda a, b: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0))
-    return {"symbols": share("n_symbols", "word_chars"), "duplicate_lines": share("n_dup_lines", "n_lines"),
-            "repeated_words": share("n_repeat_words", "n_words"), "word_length": share("word_chars", "n_words") / 50}
+    return {"symbols": share("n_symbols", "word_chars") / 0.1, "duplicate_lines": share("n_dup_lines", "n_lines") / 0.3,
+            "repeated_words": share("n_repeat_words", "n_words") / 0.3, "word_length": share("word_chars", "n_words") / 10}
 
 
 def allowed_rejections(n: int, rate: float, risk: float) -> int:
@@ -86,27 +87,24 @@ def allowed_rejections(n: int, rate: float, risk: float) -> int:
 
 
 def select_cutoffs(counted: DataFrame, stratum: str = "stratum") -> DataFrame:
-    """``(stratum, rule, cutoff)`` from the counts of good documents.
+    """``(stratum, cutoff)`` from the counts of good documents; the cutoff is for all rules.
 
     Copies of a text prove nothing new and count once in a stratum. The risk is divided by the number of
-    rules and strata; the cutoffs of one rule are tested from the loosest on
-    and need no further division. A stratum with too few documents gets no cutoff.
+    strata; the joint cutoffs are tested from the loosest on and need no further division. A stratum with too
+    few documents to prove anything gets no cutoff.
     """
-    rules = _rules()
-    level = lambda value: F.least(F.ceil(value * LEVELS), F.lit(LEVELS)).cast("int")
-    single = counted.groupBy(stratum, "text_hash").agg(*[F.max(level(v)).alias(k) for k, v in rules.items()])
-    each = single.select(stratum, F.explode(F.create_map(*[x for k in rules for x in (F.lit(k), F.col(k))])).alias("rule", "level"))
-    tally = stored(each.groupBy(stratum, "rule", "level").count(), "quality/levels")
-    rate, risk = MAX_FALSE_REJECTIONS / len(rules), (1 - CONFIDENCE) / (max(1, tally.select(stratum).distinct().count()) * len(rules))
+    level = F.least(F.ceil(F.greatest(*_rules().values()) * STEPS), F.lit(LEVELS)).cast("int")
+    single = counted.groupBy(stratum, "text_hash").agg(F.max(level).alias("level"))
+    tally = stored(single.groupBy(stratum, "level").count(), "quality/levels")
+    risk = (1 - CONFIDENCE) / max(1, tally.select(stratum).distinct().count())
 
     @F.pandas_udf("long")
     def allowed(n: pd.Series) -> pd.Series:
-        return n.map(lambda x: allowed_rejections(x, rate, risk))
+        return n.map(lambda x: allowed_rejections(x, MAX_FALSE_REJECTIONS, risk))
 
-    size = tally.groupBy(stratum, "rule").agg(F.sum("count").alias("n")).withColumn("allowed", allowed("n")).where("allowed >= 0")
-    above = F.coalesce(F.sum("count").over(W.partitionBy(stratum, "rule").orderBy(F.desc("level")).rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    return (tally.withColumn("above", above).join(size, [stratum, "rule"]).where("above <= allowed")
-            .groupBy(stratum, "rule").agg((F.min("level") / LEVELS).alias("cutoff")))
+    size = tally.groupBy(stratum).agg(F.sum("count").alias("n")).withColumn("allowed", allowed("n")).where("allowed >= 0")
+    above = F.coalesce(F.sum("count").over(W.partitionBy(stratum).orderBy(F.desc("level")).rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    return tally.withColumn("above", above).join(size, stratum).where("above <= allowed").groupBy(stratum).agg((F.min("level") / STEPS).alias("cutoff"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -119,10 +117,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
     schema = StructType([rows.schema["doc_id"], rows.schema["stratum"], *StructType.fromDDL(COUNTS).fields])
     counted = stored(map_texts(rows, lambda b: {"doc_id": b.column("doc_id"), "stratum": b.column("stratum"), **text_counts(b.column("text"))}, schema), "quality/counts")
     good = labels.where("good").select("doc_id").distinct()
-    cutoffs = (select_cutoffs(counted.where("n_words > 0").join(good, "doc_id")).groupBy("stratum")
-               .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
-    failed = F.array_compact(F.array(*[F.when(v > F.col("cutoffs")[k], F.lit(k)) for k, v in _rules().items()]))
-    return counted.join(stored(cutoffs, "quality/cutoffs"), "stratum", "left").withColumn("rejected", failed).drop("cutoffs")
+    cutoffs = select_cutoffs(counted.where("n_words > 0").join(good, "doc_id"))
+    failed = F.array_compact(F.array(*[F.when(v > F.col("cutoff"), F.lit(k)) for k, v in _rules().items()]))
+    return counted.join(stored(cutoffs, "quality/cutoffs"), "stratum", "left").withColumn("rejected", failed).drop("cutoff")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_cutoffs_reject_junk_and_spare_good_text(spark):
     assert sum(bool(found[i]) for i in range(1500) if i % 3) <= 50
 
 
+def test_small_languages_get_cutoffs(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, 40) if i % 5 else re.sub(" ", "### ", prose(rng, 40)), f"l{i // 5 % 4}") for i in range(600)]  # 120 good texts in each of four languages
+    labels = spark.createDataFrame([(i, i % 5 > 0) for i in range(600)], "doc_id long, good boolean")
+    found = {r["doc_id"]: r["rejected"] for r in quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert all("symbols" in found[i] for i in range(0, 600, 5)) and sum(bool(found[i]) for i in range(600) if i % 5) <= 24
+
+
 def test_tiles_find_reordered_and_partial_passages(spark):
     rng = random.Random(3)
     item = prose(rng, 40).split()
