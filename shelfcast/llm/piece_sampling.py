@@ -26,6 +26,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Runs without a blank are cut after this many bytes, which bounds the lattice.
 LONGEST_RUN = 512
+#: Bytes of different runs whose lattice is built at once; it takes some hundred times as much memory.
+LATTICE_BYTES = 64 << 10
 #: Log weight of a single byte, far below that of any piece, so bytes spell only what no piece covers.
 BYTE_WEIGHT = -20.0
 
@@ -119,19 +121,25 @@ def sample(texts: pa.Array, seeds: np.ndarray, words: Vocabulary, alpha: float)
         end = np.append(start[1:], len(data)) if len(start) else start
         hashes = span_hashes(prefix_hashes(BYTE_VALUES[data]), start, end)
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        upto, ids = lattice(data, start[first], end[first], words, alpha)
-        base = np.cumsum(end[first] - start[first]) - (end[first] - start[first])
         text = np.searchsorted(offsets, start, "right") - 1
-        shift = start - base[which]  # from a place in the lattice to the place in the block
-        at, run, drawn = base[which] + end - start - 1, np.arange(len(start)), []
-        while len(run):  # backward sampling, one piece of every run at a time
-            place = at + shift[run]
-            draw = mix(seeds[block.first + text[run]] + (place - offsets[text[run]]).astype(np.uint64))
-            pick = (upto[at] <= ((draw >> np.uint64(11)) * 2.0**-53)[:, None]).sum(axis=1)
-            drawn.append((place, ids[at, pick]))
-            at = at - lengths[pick]
-            left = at >= base[which[run]]
-            at, run = at[left], run[left]
+        size = end[first] - start[first]
+        cuts = np.flatnonzero(np.diff(np.cumsum(size) // LATTICE_BYTES, prepend=-1)) if len(first) else first
+        by_run = np.argsort(which, kind="stable")
+        drawn = []
+        for low, high in zip(cuts, np.append(cuts[1:], len(first)), strict=True):
+            upto, ids = lattice(data, start[first[low:high]], end[first[low:high]], words, alpha)
+            run = by_run[np.searchsorted(which, low, sorter=by_run) : np.searchsorted(which, high, sorter=by_run)]
+            base = (np.cumsum(size[low:high]) - size[low:high])[which[run] - low]
+            shift = start[run] - base  # from a place in the lattice to the place in the block
+            at = base + end[run] - start[run] - 1
+            while len(run):  # backward sampling, one piece of every run at a time
+                place = at + shift
+                draw = mix(seeds[block.first + text[run]] + (place - offsets[text[run]]).astype(np.uint64))
+                pick = (upto[at] <= ((draw >> np.uint64(11)) * 2.0**-53)[:, None]).sum(axis=1)
+                drawn.append((place, ids[at, pick]))
+                at = at - lengths[pick]
+                left = at >= base
+                at, run, base, shift = at[left], run[left], base[left], shift[left]
         place, piece = (np.concatenate(x) for x in zip(*drawn, strict=True)) if drawn else (np.zeros(0, np.int64), np.zeros(0, np.int32))
         order = np.argsort(place)
         out.append(piece[order])
