@@ -170,6 +170,24 @@ def channel_flags(clean: DataFrame) -> DataFrame:
         *keys, *[v.alias(k) for k, v in channel_flag_columns().items()], "lines")
 
 
+# Flags by the attribute that they are read from.
+ATTRIBUTE_FLAGS = {
+    "style": ("is_premium_style", "is_standard_style"),
+    "gender": ("is_mens", "is_womens", "is_unisex"),
+    "range_segment": ("is_premium_range", "is_standard_range", "is_budget_range"),
+    "colour": ("is_neutral_color", "is_colorful"),
+    "market_channel": ("is_retail_channel", "is_online_channel", "is_wholesale_channel"),
+    "customer_category": ("is_own_retail", "is_brand", "is_wholesale"),
+    "market": tuple(map(market_column_name, DEFAULT_MARKETS)),
+}
+
+
+def attribute_flags(table: DataFrame) -> DataFrame:
+    """``table`` with the product, channel and market flags of every attribute that it has as a column."""
+    flags = product_flag_columns() | channel_flag_columns() | {market_column_name(m): F.col("market") == F.lit(m) for m in DEFAULT_MARKETS}
+    return table.withColumns({flag: flags[flag] for attribute, own in ATTRIBUTE_FLAGS.items() if attribute in table.columns for flag in own})
+
+
 def approx_sales_summary(clean: DataFrame, bits: int = 14) -> DataFrame:
     """Lines, units and approximate distinct counts per channel and month.
 

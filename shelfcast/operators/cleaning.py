@@ -3,7 +3,7 @@
 The clean fact is the input of every series, forecast and planning job:
 one row per ``internal_id`` (its latest export), typed, filtered to real
 sales and enriched with SKU parts and calendar columns. All steps are
-narrow column expressions except the single repeat-collapsing aggregate.
+narrow column expressions except the collapsing of repeated lines.
 """
 
 from __future__ import annotations
@@ -44,21 +44,34 @@ CLEAN_EXTRA_COLUMNS = [
 ]
 
 
-def latest_lines(raw: DataFrame) -> DataFrame:
-    """One row per ``internal_id``: the latest export, then the greatest quantity text.
+def split_repeats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines whose ``internal_id`` occurs once, and those whose id comes back.
+
+    Repeated ids are found on the id column alone. They are a small share of all ids, so Spark
+    broadcasts them where their measured size allows, and lines that occur once are then neither sorted nor shuffled.
+    """
+    repeated = raw.groupBy(F.col("internal_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_id")
+    same = raw["internal_id"].eqNullSafe(repeated["_id"])
+    return raw.join(repeated, same, "left_anti"), raw.join(repeated, same, "left_semi")
+
+
+def greatest_line(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One line per ``keys``: the latest export, then the greatest quantity text.
 
     Remaining ties go to the greatest other columns in export order, where a
     null is least, so a copy with blanks never beats its complete twin and the
     choice never depends on row order.
-
-    A grouped ``max`` over a struct is a partial aggregate, so repeats are
-    collapsed map-side before the shuffle on ``internal_id``.
     """
-    others = [c for c in raw.columns if c not in ("internal_id", "exported_at", "quantity")]
-    best = F.max(F.struct("exported_at", "quantity", *others)).alias("_best")
-    return raw.groupBy("internal_id").agg(best).select(
-        "internal_id", "_best.exported_at", "_best.quantity", *[f"_best.{c}" for c in others]
-    ).select(*raw.columns)
+    others = [c for c in lines.columns if c not in (*keys, "exported_at", "quantity")]
+    order = [c for c in ("exported_at", "quantity") if c not in keys]
+    best = lines.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
+    return best.select(*keys, "_best.*").select(*lines.columns)
+
+
+def latest_lines(raw: DataFrame) -> DataFrame:
+    """One row per ``internal_id``: its latest export (see ``greatest_line``). Only repeated lines are compared at full width."""
+    once, repeated = split_repeats(raw)
+    return once.unionByName(greatest_line(repeated, ["internal_id"]))
 
 
 def has_four_part_skus(raw: DataFrame) -> bool:

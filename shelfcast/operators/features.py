@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.catalog import attribute_flags
+
 # Approximation of pi used by the cyclical features (kept as published).
 PI_APPROX = 3.14159
 ROLLING_WIDTHS = [4, 8, 13, 26, 52]
@@ -141,9 +143,12 @@ def change_features(series: DataFrame, keys: list[str], value: str = "units") ->
 
 
 def engineer_features(series: DataFrame, keys: list[str], value: str = "units") -> DataFrame:
-    """Calendar, cyclical, season, rolling, lag, promotion and volume features in one pass of windows."""
+    """Calendar, cyclical, season, rolling, lag, promotion and volume features in one pass of windows.
+
+    Series that are kept by style, gender, range, colour, channel, category or market also get the flags of these attributes.
+    """
     out = calendar_features(series)
     out = rolling_features(out, keys, value)
     out = lag_features(out, keys, value)
     out = promotion_flags(out)
-    return volume_flags(out)
+    return attribute_flags(volume_flags(out))

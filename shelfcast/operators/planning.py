@@ -141,8 +141,16 @@ def planning_metadata(frames: DataFrame, keys: list[str], horizon: int, history_
     return frames.select(*keys, F.inline(F.array(*[F.struct(F.lit(k).alias("field"), v.alias("value")) for k, v in fields])))
 
 
+def round_half_even(value: Column, decimals: int) -> Column:
+    """The double product with a power of ten, taken to the nearest whole number (ties to the even one)."""
+    return F.rint(value * F.lit(10.0**decimals)) / F.lit(10.0**decimals)
+
+
 def export_planning_csv(table: DataFrame, keys: list[str]) -> DataFrame:
-    """ISO date text and rounded totals (half to even) for spreadsheet users."""
-    return table.select(*keys, F.date_format("period", "yyyy-MM-dd").alias("period"), "data_type",
-                        F.bround("total_units", 1).alias("total_units"), F.bround("total_sales", 2).alias("total_sales"),
-                        F.bround("avg_selling_price", 2).alias("avg_selling_price"), "period_number")
+    """The whole planning table with ISO date text and rounded totals, for spreadsheet users."""
+    return table.withColumns({
+        "period": F.date_format("period", "yyyy-MM-dd"),
+        "total_units": round_half_even(F.col("total_units"), 1),
+        "total_sales": round_half_even(F.col("total_sales"), 2),
+        "avg_selling_price": round_half_even(F.col("avg_selling_price"), 2),
+    }).select(*keys, *PLANNING_COLUMNS)

@@ -5,15 +5,18 @@ Matching is an equi-join: each distinct SKU is expanded into its prefixes
 length, never the line table), and a request joins on prefix or on the
 exact SKU. Lines are summed per SKU (and per SKU and week) before the join,
 so a family carrying a large share of all lines never travels as lines.
+
+Many planners ask for the same families. Each distinct family is summed once, and each
+distinct (family, model, horizon) is forecast once; requests pick up finished answers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import models as M
-from shelfcast.functions.arrays import let
+from shelfcast.functions.arrays import arr_mean, arr_sum, let
 from shelfcast.functions.text import strip_ws
 from shelfcast.operators.series import MONEY, bucket, future_period, money_sum
 
@@ -23,6 +26,7 @@ REQUEST_MODELS = ["auto", *M.BASELINE_MODELS]
 FITTED_MODELS = ["arima", "auto_arima", "sarimax", "random_forest", "gradient_boosting"]
 # What decides which lines a request covers. Requests that agree in it share one family.
 FAMILY = ["pattern", "exact", "include_prebook"]
+DEFAULT_HORIZON, DEFAULT_HISTORY, FALLBACK_PRICE = 13, 52, 25.0
 
 
 def request_patterns(requests: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def family_summary(requests: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def family_weeks(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    """(request_id, period, units, net_sales, transactions) over every week the family sold."""
+    """Units, net sales and transactions of every distinct family in every week it sold."""
     c = counted(F.col("order_type"))
     weekly = clean.groupBy("sku", bucket(F.col("sale_date"), "W").alias("period")).agg(
         F.sum("units").alias("u_all"), money_sum("amount_net").alias("s_all"), F.count(F.lit(1)).alias("t_all"),
@@ -117,23 +121,44 @@ def family_weeks(requests: DataFrame, clean: DataFrame) -> DataFrame:
     m = family_skus(requests, clean).join(weekly, "sku")
     m = m.select(*FAMILY, "period", _pick("u_all", "u_cnt").alias("units"), _pick("s_all", "s_cnt").alias("net_sales"),
                  _pick("t_all", "t_cnt").alias("transactions"))
-    weeks = m.filter(F.col("transactions") > 0).groupBy(*FAMILY, "period").agg(
+    return m.filter(F.col("transactions") > 0).groupBy(*FAMILY, "period").agg(
         F.sum("units").alias("units"), F.sum("net_sales").alias("net_sales"),
         F.sum("transactions").cast("long").alias("transactions"))
-    return per_request(requests, weeks)
 
 
-def family_history(requests: DataFrame, clean: DataFrame, default_periods: int = 52) -> DataFrame:
+def packed_families(requests: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row per distinct family with sales: its ``weeks`` in time order, all-time totals and price."""
+    packed = family_weeks(requests, clean).groupBy(*FAMILY).agg(
+        F.array_sort(F.collect_list(F.struct("period", "units", "net_sales", "transactions"))).alias("weeks"),
+        F.sum("units").alias("total_units"), F.sum("net_sales").alias("total_sales"))
+    return packed.withColumn("price", F.when(F.col("total_units") > 0, F.col("total_sales") / F.col("total_units"))
+                             .otherwise(F.lit(FALLBACK_PRICE)))
+
+
+def _latest_weeks(default_periods: int) -> Column:
+    """The last ``history_periods`` of a family's weeks; none if that is not positive."""
+    keep = F.least(F.greatest(F.coalesce("history_periods", F.lit(default_periods)), F.lit(0)), F.size("weeks"))
+    return F.slice("weeks", F.size("weeks") - keep + 1, keep)
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equality of all ``columns``, in which null equals null."""
+    same = left[columns[0]].eqNullSafe(right[columns[0]])
+    for c in columns[1:]:
+        same = same & left[c].eqNullSafe(right[c])
+    return same
+
+
+def family_history(requests: DataFrame, clean: DataFrame, default_periods: int = DEFAULT_HISTORY) -> DataFrame:
     """Latest ``history_periods`` weeks with sales of each requested family, oldest first."""
-    weeks = family_weeks(requests, clean).join(requests.select("request_id", "history_periods"), "request_id")
-    w = Window.partitionBy("request_id").orderBy(F.col("period").desc())
-    keep = F.coalesce(F.col("history_periods"), F.lit(default_periods))
-    ranked = weeks.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep)
-    kept = F.count(F.lit(1)).over(Window.partitionBy("request_id"))
-    price = F.try_divide(F.col("net_sales"), F.col("units"))
-    return ranked.withColumn("position", (kept - F.col("_r") + 1).cast("int")).select(
-        "request_id", "period", "units", "net_sales", "transactions",
-        F.when(price.isNull() | F.isnan(price), F.lit(0.0)).otherwise(price).alias("avg_selling_price"), "position")
+    asked = request_patterns(requests).join(requests.select("request_id", "history_periods"), "request_id")
+    cuts = asked.select(*FAMILY, "history_periods").distinct().join(packed_families(requests, clean), FAMILY).select(
+        *FAMILY, "history_periods", _latest_weeks(default_periods).alias("weeks"))
+    rows = asked.join(cuts, _same(asked, cuts, [*FAMILY, "history_periods"])).select("request_id", F.posexplode("weeks").alias("i", "w"))
+    price = F.try_divide(F.col("w.net_sales"), F.col("w.units"))
+    return rows.select("request_id", "w.period", "w.units", "w.net_sales", "w.transactions",
+                       F.when(price.isNull() | F.isnan(price), F.lit(0.0)).otherwise(price).alias("avg_selling_price"),
+                       (F.col("i") + 1).cast("int").alias("position"))
 
 
 def run_request_model(model: Column, y: Column, horizon: Column) -> Column:
@@ -152,50 +177,58 @@ def request_checks(horizon: Column, model: Column) -> Column:
             .when(model.isNotNull() & ~model.isin(*REQUEST_MODELS), F.concat(F.lit("unknown model "), model)))
 
 
-def family_forecast(requests: DataFrame, clean: DataFrame, default_horizon: int = 13, fallback_price: float = 25.0) -> DataFrame:
-    """Forecast units and revenue of each requested family over its weeks with sales (gaps not filled)."""
+def family_answers(requests: DataFrame, families: DataFrame, default_horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Every baseline request with its family's forecast: ``answer`` holds forecast, model_used and error.
+
+    Each distinct (family, model, horizon) is forecast once, on the units of all the family's weeks with sales.
+    """
     requests = baseline_requests(requests)
-    weeks = family_weeks(requests, clean)
-    packed = weeks.groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("period", "units"))).alias("_w"),
-        F.sum("units").alias("_units"), F.sum("net_sales").alias("_sales"))
-    packed = packed.select("request_id", F.transform("_w", lambda s: s["units"]).alias("y"),
-                           F.get(F.col("_w"), F.size("_w") - 1)["period"].alias("last_period"),
-                           F.when(F.col("_units") > 0, F.col("_sales") / F.col("_units")).otherwise(F.lit(fallback_price)).alias("price"))
-    req = requests.select("request_id", "model", F.coalesce("horizon", F.lit(default_horizon)).alias("H"))
-    j = req.join(packed, "request_id", "left")
-    check = F.coalesce(request_checks(F.col("H"), F.col("model")),
-                       F.when(F.col("y").isNull(), F.lit("no sales lines match the request")))
-    j = j.withColumn("_check", check)
+    asked = request_patterns(requests).join(
+        requests.select("request_id", "model", "history_periods", F.coalesce("horizon", F.lit(default_horizon)).alias("H")), "request_id")
+    key = [*FAMILY, "model", "H"]
+    distinct = asked.select(*key).distinct()
+    known = families.withColumn("y", F.transform("weeks", lambda w: w["units"]))
+    j = distinct.join(known, _same(distinct, known, FAMILY), "left").select(*[distinct[c] for c in key], "y", "weeks", "price", "total_units", "total_sales")
+    j = j.withColumn("_check", F.coalesce(request_checks(F.col("H"), F.col("model")),
+                                          F.when(F.col("y").isNull(), F.lit("no sales lines match the request"))))
     j = j.withColumn("_r", F.when(F.col("_check").isNull(), run_request_model(F.col("model"), F.col("y"), F.col("H"))))
-    j = j.withColumn("error", F.coalesce(F.col("_check"), F.col("_r.error")))
+    error = F.coalesce(F.col("_check"), F.col("_r.error"))
+    answers = j.select(*key, "weeks", "price", "total_units", "total_sales", F.struct(
+        F.when(error.isNull(), F.col("_r.forecast")).alias("forecast"),
+        F.when(error.isNull(), F.col("_r.model_used")).when(F.col("model") != "auto", F.col("model")).alias("model_used"),
+        error.alias("error")).alias("answer"))
+    return asked.join(answers, _same(asked, answers, key)).select(
+        asked["request_id"], asked["history_periods"], "weeks", "price", "total_units", "total_sales", "answer")
+
+
+def family_forecast(requests: DataFrame, clean: DataFrame, default_horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Forecast units and revenue of each requested family over its weeks with sales (gaps not filled)."""
+    j = family_answers(requests, packed_families(requests, clean), default_horizon)
+    last = F.get(F.col("weeks"), F.size("weeks") - 1)["period"]
     # Failed requests keep one row with a null step: explode_outer of a null array.
-    j = j.withColumn("_f", F.when(F.col("error").isNull(), F.col("_r.forecast")))
-    rows = j.select("request_id", "last_period", "price", "model", "error", F.col("_r.model_used").alias("_used"),
-                    F.posexplode_outer("_f").alias("_i", "forecast_units"))
-    ok = F.col("error").isNull()
+    rows = j.select("request_id", last.alias("last_period"), "price", "answer", F.posexplode_outer("answer.forecast").alias("_i", "forecast_units"))
     return rows.select(
-        "request_id",
-        F.when(ok, F.col("_i") + 1).cast("int").alias("step"),
-        F.when(ok, future_period(F.col("last_period"), F.col("_i") + 1, "W")).alias("period"),
-        "forecast_units",
-        (F.col("forecast_units") * F.col("price")).alias("forecast_sales"),
-        F.when(ok, F.col("_used")).when(F.col("model") != "auto", F.col("model")).alias("model_used"),
-        "error")
+        "request_id", (F.col("_i") + 1).cast("int").alias("step"),
+        future_period(F.col("last_period"), F.col("_i") + 1, "W").alias("period"), "forecast_units",
+        (F.col("forecast_units") * F.col("price")).alias("forecast_sales"), "answer.model_used", "answer.error")
 
 
 def forecast_kpis(requests: DataFrame, clean: DataFrame) -> DataFrame:
-    fc = family_forecast(requests, clean)
-    good = fc.filter(F.col("error").isNull()).groupBy("request_id").agg(
-        F.avg("forecast_units").alias("avg_forecast_units"), F.sum("forecast_sales").alias("forecast_revenue"))
-    hist = family_history(requests, clean).groupBy("request_id").agg(
-        F.sum("units").alias("recent_units"), F.sum("net_sales").alias("recent_sales"), F.avg("units").alias("avg_history_units"))
-    summ = family_summary(requests, clean).select("request_id", "total_units", "total_sales")
-    j = good.join(summ, "request_id", "left").join(hist, "request_id", "left")
+    """Headline figures of every request that has a forecast, from one resolution of its family."""
+    good = family_answers(requests, packed_families(requests, clean)).filter(F.col("answer.error").isNull())
+    recent = good.select("request_id", "total_units", "total_sales", "price", F.col("answer.forecast").alias("forecast"),
+                         _latest_weeks(DEFAULT_HISTORY).alias("recent"))
+    none = F.size("recent") == 0
+    kpis = recent.select(
+        "request_id", "total_units", "total_sales",
+        F.when(~none, arr_sum(F.transform("recent", lambda w: w["units"]))).alias("recent_units"),
+        F.when(~none, arr_sum(F.transform("recent", lambda w: w["net_sales"]))).alias("recent_sales"),
+        F.when(~none, arr_mean(F.transform("recent", lambda w: w["units"]))).alias("avg_history_units"),
+        arr_mean(F.col("forecast")).alias("avg_forecast_units"), (arr_sum(F.col("forecast")) * F.col("price")).alias("forecast_revenue"))
     change = F.when(F.coalesce(F.col("avg_history_units"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(
         100.0 * (F.col("avg_forecast_units") - F.col("avg_history_units")) / F.col("avg_history_units"))
-    return j.select("request_id", "total_units", "total_sales", "recent_units", "recent_sales", "avg_history_units",
-                    "avg_forecast_units", change.alias("change_percent"), "forecast_revenue")
+    return kpis.select("request_id", "total_units", "total_sales", "recent_units", "recent_sales", "avg_history_units",
+                       "avg_forecast_units", change.alias("change_percent"), "forecast_revenue")
 
 
 def request_series(requests: DataFrame, clean: DataFrame, default_horizon: int = 13) -> DataFrame:

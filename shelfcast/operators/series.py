@@ -192,47 +192,46 @@ STANDARD_GRAINS: dict[str, list[str]] = {
 ALL_GRAIN_KEYS = ["sku_forecast", "sku", "market_channel", "style", "colour", "gender", "range_segment"]
 
 
-def all_grain_series(clean: DataFrame, freqs: tuple[str, ...] = FREQS,
-                     grains: dict[str, list[str]] | None = None) -> DataFrame:
-    """Series at every standard grain and frequency from one scan.
+def demand_cells(clean: DataFrame, freqs: tuple[str, ...] = FREQS) -> DataFrame:
+    """The finest totals from which every standard grain and frequency can be summed; lines are read only here.
 
-    Grouping sets compute all (grain, freq) totals in one aggregate whose
-    partial step runs before the shuffle; a second small aggregate packs and
-    gap-fills every series against its frequency's calendar.
+    A week may reach into two months, so cells are cut at both. Money stays an exact decimal.
+    """
+    periods = [bucket(F.col("sale_date"), f).alias(f"period_{f}") for f in freqs]
+    return clean.groupBy(*ALL_GRAIN_KEYS, *periods).agg(
+        F.sum("units").alias("units"), F.sum(F.col("amount_net").cast(MONEY)).alias("amount_net"),
+        F.sum(F.col("amount_discount").cast(MONEY)).alias("amount_discount"), F.count(F.lit(1)).alias("transactions"))
+
+
+def all_grain_series(clean: DataFrame, freqs: tuple[str, ...] = FREQS, grains: dict[str, list[str]] | None = None) -> DataFrame:
+    """Series at every standard grain and frequency (see ``series_from_cells``, for cells that are stored first)."""
+    return series_from_cells(demand_cells(clean, freqs), freqs, grains)
+
+
+def series_from_cells(cells: DataFrame, freqs: tuple[str, ...] = FREQS, grains: dict[str, list[str]] | None = None) -> DataFrame:
+    """Series at every standard grain and frequency, rolled up from ``demand_cells``.
+
+    Each grain is summed from the coarsest finer grain that has its keys, and from the cells if there is none. So
+    lines are never copied for each grain. Without cells there are no series.
     """
     grains = grains or STANDARD_GRAINS
-    base = clean.select(*ALL_GRAIN_KEYS, "sale_date", "units", "amount_net", "amount_discount")
-    base = base.withColumns({f"_p_{f}": bucket(F.col("sale_date"), f) for f in freqs})
-    sets, labels = [], []
-    for g, cols in grains.items():
-        for f in freqs:
-            sets.append([F.col(c) for c in cols] + [F.col(f"_p_{f}")])
-            labels.append((g, f, cols))
-    group_cols = [F.col(c) for c in ALL_GRAIN_KEYS] + [F.col(f"_p_{f}") for f in freqs]
-    totals = base.groupingSets(sets, *group_cols).agg(
-        F.sum("units").alias("units"), money_sum("amount_net").alias("amount_net"),
-        money_sum("amount_discount").alias("amount_discount"), F.count(F.lit(1)).alias("transactions"),
-        F.grouping_id().alias("_gid"))
-    # grouping_id has one bit per grouping column, the first column as the highest bit.
-    names = ALL_GRAIN_KEYS + [f"_p_{f}" for f in freqs]
-    gid_grain, gid_freq = None, None
-    for g, f, cols in labels:
-        used = set(cols) | {f"_p_{f}"}
-        gid = sum(1 << (len(names) - 1 - i) for i, nme in enumerate(names) if nme not in used)
-        gid_grain = (F.when(F.col("_gid") == gid, F.lit(g)) if gid_grain is None
-                     else gid_grain.when(F.col("_gid") == gid, F.lit(g)))
-        gid_freq = (F.when(F.col("_gid") == gid, F.lit(f)) if gid_freq is None
-                    else gid_freq.when(F.col("_gid") == gid, F.lit(f)))
-    period = None
-    for f in freqs:
-        period = F.col(f"_p_{f}") if period is None else F.coalesce(period, F.col(f"_p_{f}"))
-    totals = totals.select(gid_grain.alias("grain"), gid_freq.alias("freq"), *ALL_GRAIN_KEYS,
-                           period.alias("period"), "units", "amount_net", "amount_discount", "transactions")
     pieces = []
     for f in freqs:
-        lo, hi = calendar_bounds(clean, f)
-        packed = pack_series(totals.filter(F.col("freq") == f), ["grain", "freq"] + ALL_GRAIN_KEYS, f, lo, hi)
-        pieces.append(explode_packed(packed, ["grain", "freq"] + ALL_GRAIN_KEYS, f))
+        lo, hi = totals_bounds(cells.select(F.col(f"period_{f}").alias("period")))
+        done: dict[str, DataFrame] = {}
+        for grain in sorted(grains, key=lambda g: -len(grains[g])):
+            keys = grains[grain]
+            finer = [g for g in done if set(keys) < set(grains[g])]
+            source = done[min(finer, key=lambda g: len(grains[g]))] if finer else cells.withColumn("period", F.col(f"period_{f}"))
+            done[grain] = source.groupBy(*keys, "period").agg(*[F.sum(c).alias(c) for c in ("units", "amount_net", "amount_discount", "transactions")])
+        totals = None
+        for grain, table in done.items():
+            own = table.select(F.lit(grain).alias("grain"), F.lit(f).alias("freq"),
+                               *[F.col(c) if c in grains[grain] else F.lit(None).cast("string").alias(c) for c in ALL_GRAIN_KEYS], "period", "units",
+                               F.col("amount_net").cast("double").alias("amount_net"), F.col("amount_discount").cast("double").alias("amount_discount"), "transactions")
+            totals = own if totals is None else totals.unionByName(own)
+        keys = ["grain", "freq", *ALL_GRAIN_KEYS]
+        pieces.append(explode_packed(pack_series(totals, keys, f, lo, hi), keys, f))
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p)

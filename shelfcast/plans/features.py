@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast import storage
 from shelfcast.operators import features as FE
-from shelfcast.plans.inputs import DEFAULT_GRAIN, default_series
+from shelfcast.operators.series import STANDARD_GRAINS, build_series
+from shelfcast.plans.inputs import DEFAULT_GRAIN, clean_fact, default_series
 from shelfcast.plans.series import WEEKLY_SERIES_SQL
+from shelfcast.sources.stores import TableStore
 
 KEYS = DEFAULT_GRAIN
 CALENDAR_COLUMNS = ["sku_forecast", "period", "units", "year", "month", "quarter", "weekofyear", "dayofweek",
@@ -47,6 +51,25 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.engineer_features(default_series(spark, data_dir), KEYS)
 
 
+def store_features(spark: SparkSession, clean: DataFrame, root: str, grains: tuple[str, ...] = tuple(STANDARD_GRAINS),
+                   freqs: tuple[str, ...] = ("W",)) -> TableStore:
+    """Store the full feature table of each standard grain and frequency; load one with ``TableStore.load``."""
+    store = TableStore(spark, root)
+    for grain in grains:
+        for freq in freqs:
+            keys = STANDARD_GRAINS[grain]
+            features = FE.engineer_features(build_series(clean, keys, freq), keys)
+            store.save(features.withColumns({"grain": F.lit(grain), "freq": F.lit(freq)}))
+    return store
+
+
+def style_colour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features with product flags of every weekly style, colour and gender series, loaded from the feature store."""
+    root = storage.new_run_dir(spark, "feature_store", data_dir)
+    store = store_features(spark, clean_fact(spark, data_dir), root, ("style_colour_gender",))
+    return store.load("style_colour_gender", "W").drop("grain", "freq")
+
+
 # Reference SQL (DuckDB dialect) over views named after the input tables.
 LAG_FEATURES_SQL = "WITH s AS (" + WEEKLY_SERIES_SQL + ") SELECT sku_forecast, period, units, " + ", ".join(
     f"lag(units, {k}) OVER (PARTITION BY sku_forecast ORDER BY period) AS units_lag_{k}" for k in FE.LAG_STEPS

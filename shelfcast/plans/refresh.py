@@ -15,10 +15,12 @@ half-finished run never replace those of the last complete one.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions import models as M
 from shelfcast.operators import features as FE
@@ -66,11 +68,11 @@ class WeeklyRefresh:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            rows = self.spark.read.parquet(path).count()
-            self.spark.createDataFrame([(output, rows, path)], "output string, rows bigint, path string") \
+            rows = self.spark.read.schema(df.schema).parquet(path).count()
+            self.spark.createDataFrame([(output, rows, path, df.schema.json())], "output string, rows bigint, path string, schema string") \
                 .write.mode("errorifexists").parquet(marker)
-        path = self.spark.read.parquet(marker).first()["path"]
-        return self.spark.read.parquet(path)
+        done = self.spark.read.parquet(marker).first()
+        return self.spark.read.schema(StructType.fromJson(json.loads(done["schema"]))).parquet(done["path"])
 
     def run(self, label: str, exports: DataFrame, param_updates: DataFrame) -> DataFrame:
         """Run (or resume) the refresh named ``label``; returns (output, rows) of every output."""
@@ -84,7 +86,8 @@ class WeeklyRefresh:
             current = None
         params = self._write(run, "inventory_params_current",
                              current.select(*PARAM_OUTPUT) if current is not None else None)
-        self._write(run, "all_grain_series", S.all_grain_series(fact), ["grain", "freq"])
+        cells = self._write(run, "demand_cells", S.demand_cells(fact))
+        self._write(run, "all_grain_series", S.series_from_cells(cells), ["grain", "freq"])
         series = S.build_series(fact, SKU_KEYS, "W")
         self._write(run, "engineer_features", FE.engineer_features(series, SKU_KEYS))
         packed = S.packed_units(fact, SKU_KEYS, "W")
@@ -105,8 +108,7 @@ class WeeklyRefresh:
 
     def published(self) -> list[str]:
         """Labels of the completed runs, oldest first."""
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/published").select("label").collect()
-        except Exception:  # no run completed yet
+        if not self._exists(f"{self.root}/published"):
             return []
+        rows = self.spark.read.schema("label string").parquet(f"{self.root}/published/run=*").select("label").collect()
         return sorted(r["label"] for r in rows)

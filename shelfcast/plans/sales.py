@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import storage
-from shelfcast.operators import catalog, cleaning
+from shelfcast.operators import catalog, cleaning, completeness
 from shelfcast.plans.inputs import clean_fact, publish_fact
 from shelfcast.schema import RAW_SALES_COLUMNS
 from shelfcast.sources.tables import read_sales
@@ -19,6 +19,11 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_fact(spark, data_dir, fact).select(*cleaning.CLEAN_SALES_COLUMNS)
 
 
+def demand_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each week's final demand was known some weeks later."""
+    return completeness.demand_completeness(read_sales(spark, data_dir))
+
+
 def parse_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with a readable date; fails when no line has one."""
     parsed = cleaning.parse_sales_dates(read_sales(spark, data_dir))

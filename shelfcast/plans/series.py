@@ -27,8 +27,10 @@ def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_all_grains(spark: SparkSession, clean: DataFrame, root: str) -> TableStore:
+    """Sum the lines once into stored cells, and store every grain's series made from these."""
+    cells = storage.write_and_read(spark, S.demand_cells(clean), storage.new_run_dir(spark, "demand_cells"))
     store = TableStore(spark, root)
-    store.save(S.all_grain_series(clean))
+    store.save(S.series_from_cells(cells))
     return store
 
 

@@ -4,7 +4,7 @@ Layout: ``<root>/run=<run id>/grain=<g>/freq=<f>/part-*.parquet``. Each save
 writes a new run folder; Spark's output commit makes a run visible only
 when its job completes. Loading a (grain, freq) reads the newest run that
 holds it, so a save replaces exactly the tables it wrote, and nothing is
-ever deleted. Partition pruning keeps a load to the one table's files.
+ever deleted. A load opens no other table's files, so tables may differ in their columns.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from shelfcast.storage import path_exists
+from shelfcast.storage import matching_paths, path_exists
 
 
 def _run_id() -> str:
@@ -23,9 +25,29 @@ def _run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_runs(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """Everything stored under ``root``; None where nothing was stored, or where only a stopped or empty write left its folder.
+
+    With ``schema`` such a folder reads as an empty table.
+    """
+    if not path_exists(spark, root):
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        return reader.schema(schema).parquet(root)
+    try:
+        return reader.parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 class TableStore:
     """Versioned Parquet tables keyed by (grain, freq)."""
 
+    schema: StructType | None = None
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -35,25 +57,25 @@ class TableStore:
         run = _run_id()
         path = f"{self.root}/run={run}"
         df.write.mode("errorifexists").partitionBy("grain", "freq").parquet(path)
+        self.schema = StructType([*df.schema.fields]).add("run", StringType())
         return run
 
-    def _all(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.root).parquet(self.root)
-
     def load(self, grain: str, freq: str) -> DataFrame:
         """The newest stored table of ``grain`` and ``freq``; a missing one is an error."""
-        if not path_exists(self.spark, self.root):
-            raise FileNotFoundError(f"no stored table for grain={grain!r}, freq={freq!r}")
-        rows = self._all().filter((F.col("grain") == grain) & (F.col("freq") == freq))
-        latest = rows.select(F.max("run")).scalar()
-        table = rows.filter(F.col("run") == latest).drop("run")
-        if table.limit(1).count() == 0:
+        complete = {p.rsplit("/", 1)[0] for p in matching_paths(self.spark, f"{self.root}/run=*/_SUCCESS")}
+        table = f"/grain={grain}/freq={freq}"
+        runs = [p.removesuffix(table) for p in matching_paths(self.spark, f"{self.root}/run=*{table}")]
+        newest = max((p for p in runs if p in complete), default=None)
+        if newest is None:
             raise FileNotFoundError(f"no stored table for grain={grain!r}, freq={freq!r}")
-        return table
+        return self.spark.read.option("basePath", newest).parquet(newest + table)
 
     def latest(self) -> DataFrame:
-        """Newest version of every stored (grain, freq), with ``_file`` and ``_file_size``."""
-        df = self._all().select("*", F.col("_metadata.file_path").alias("_file"),
+        """Newest version of every stored (grain, freq), with ``_file`` and ``_file_size``; no rows if only empty tables were saved."""
+        stored = read_runs(self.spark, self.root, self.schema)
+        if stored is None:
+            raise FileNotFoundError(f"no stored tables in {self.root}")
+        df = stored.select("*", F.col("_metadata.file_path").alias("_file"),
                                 F.col("_metadata.file_size").alias("_file_size"))
         newest = df.groupBy("grain", "freq").agg(F.max("run").alias("_newest"))
         return df.join(newest, ["grain", "freq"]).filter(F.col("run") == F.col("_newest")).drop("_newest", "run")
@@ -72,9 +94,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def current(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.root):
+        df = read_runs(self.spark, self.root)
+        if df is None:
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
         latest = df.select(F.max("version")).scalar()
         return df.filter(F.col("version") == latest).drop("version")
 

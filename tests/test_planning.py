@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pytest
 
+from shelfcast.operators.planning import PLANNING_COLUMNS, export_planning_csv
 from shelfcast.plans import planning, series
 from tests.test_baselines import croston, holt_winters, pattern
 
@@ -62,3 +63,14 @@ def test_revenue_projection_prices_at_the_mean_history_price(spark, small_dir):
     np.testing.assert_allclose(rev.forecast_sales.to_numpy(), fc.forecast_sales.to_numpy(), rtol=1e-9, atol=1e-9)
     assert rev.groupby("sku_forecast").step.apply(list).map(lambda s: s == list(range(1, H + 1))).all()
     assert pytest.approx(rev.forecast_units.sum()) == fc.forecast_units.sum()
+
+
+def test_exported_plan_has_all_columns_and_rounds_exact_ties_to_even(spark):
+    row = {"period": datetime.date(2024, 1, 1), "data_type": "Historical", "total_units": 0.25, "total_sales": 62.925000000000004, "avg_selling_price": 377.55 / 6}
+    names = ["sku_forecast", *PLANNING_COLUMNS]
+    kinds = {"period": "date", "data_type": "string", "sku_forecast": "string", "confidence_interval": "string"}
+    table = spark.createDataFrame([tuple(row.get(c) for c in names)], ", ".join(f"{c} {kinds.get(c, 'double')}" for c in names))
+    out = export_planning_csv(table, ["sku_forecast"])
+    assert out.columns == names
+    found = out.first()
+    assert (found["period"], found["total_units"], found["total_sales"], found["avg_selling_price"], found["units"]) == ("2024-01-01", 0.2, 62.92, 62.92, None)
