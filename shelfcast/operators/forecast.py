@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import models as M
-from shelfcast.operators.series import future_period
+from shelfcast.functions.arrays import arr_mean, arr_pop_std, let
+from shelfcast.operators.series import future_period, period_at
 
 
 def _explode_steps(df: DataFrame, keys: list[str], arrays: dict[str, str], freq: str,
@@ -91,28 +92,28 @@ def model_choice(packed: DataFrame, keys: list[str]) -> DataFrame:
         "model", M.select_model(F.col("pattern"), F.col("n")))
 
 
-def change_points(packed: DataFrame, keys: list[str], freq: str = "W", min_length: int = 20,
-                  max_window: int = 8, threshold: float = 2.0) -> DataFrame:
-    """Positions whose trailing mean departs from the first-half level by more than ``threshold`` sigmas.
+def change_positions(y: Column, min_length: int = 20, max_window: int = 8, threshold: float = 2.0) -> Column:
+    """Positions of a history whose trailing mean departs from the first-half level by more than ``threshold`` sigmas.
 
-    The window is ``min(max_window, n div 4)`` rows ending before position i;
-    mu and sigma describe ``y[0 : n div 2]``. Series shorter than
+    The window is ``min(max_window, n div 4)`` values ending before position i;
+    the level and sigma describe ``y[0 : n div 2]`` and are worked out once. Histories shorter than
     ``min_length`` have none.
     """
-    from shelfcast.functions.arrays import arr_mean, arr_pop_std
-    from shelfcast.operators.series import period_at
-    n = F.size("y")
-    half = F.slice("y", 1, F.greatest((n / 2).cast("int"), F.lit(0)))
+    n = F.size(y)
+    half = F.slice(y, 1, F.greatest((n / 2).cast("int"), F.lit(0)))
     w = F.least(F.lit(max_window), (n / 4).cast("int"))
-    base = packed.filter(n >= min_length).select(
-        *keys, "first_period", "y", n.alias("_n"), w.alias("_w"),
-        arr_mean(half).alias("_mu"), arr_pop_std(half).alias("_sd"))
-    pos = base.select(*keys, "first_period", "y", "_n", "_w", "_mu", "_sd",
-                      F.explode(F.sequence(F.col("_w"), F.col("_n") - 1)).alias("position"))
-    trailing = arr_mean(F.slice(F.col("y"), F.col("position") - F.col("_w") + 1, F.col("_w")))
-    flagged = pos.filter(F.abs(trailing - F.col("_mu")) > F.lit(threshold) * F.col("_sd"))
-    return flagged.select(*keys, F.col("position").cast("int").alias("position"),
-                          period_at(F.col("first_period"), F.col("position"), freq).alias("period"))
+    found = let(F.struct(arr_mean(half).alias("level"), arr_pop_std(half).alias("sigma")), lambda s: F.filter(
+        F.sequence(w, F.greatest(n - 1, w)),
+        lambda i: (i < n) & (F.abs(arr_mean(F.slice(y, i - w + 1, w)) - s["level"]) > F.lit(threshold) * s["sigma"])))
+    return F.when(n >= min_length, found).otherwise(F.array().cast("array<int>"))
+
+
+def change_points(packed: DataFrame, keys: list[str], freq: str = "W", min_length: int = 20,
+                  max_window: int = 8, threshold: float = 2.0) -> DataFrame:
+    """One row per series and position of ``change_positions``; only these positions are spread into rows."""
+    found = packed.select(*keys, "first_period", F.explode(change_positions(F.col("y"), min_length, max_window, threshold)).alias("position"))
+    return found.select(*keys, F.col("position").cast("int").alias("position"),
+                        period_at(F.col("first_period"), F.col("position"), freq).alias("period"))
 
 
 def first_half_median(y: Column) -> Column:
@@ -125,21 +126,9 @@ def first_half_median(y: Column) -> Column:
             .otherwise((F.get(half, mid - 1) + F.get(half, mid)) / 2.0))
 
 
-def has_change_point(y: Column, min_length: int = 20, max_window: int = 8, threshold: float = 2.0) -> Column:
-    """True when any position qualifies as in :func:`change_points`."""
-    from shelfcast.functions.arrays import arr_mean, arr_pop_std
-    n = F.size(y)
-    half = F.slice(y, 1, F.greatest((n / 2).cast("int"), F.lit(0)))
-    w = F.least(F.lit(max_window), (n / 4).cast("int"))
-    mu, sd = arr_mean(half), arr_pop_std(half)
-    hit = F.exists(F.sequence(w, F.greatest(n - 1, w)),
-                   lambda i: (i < n) & (F.abs(arr_mean(F.slice(y, i - w + 1, w)) - mu) > F.lit(threshold) * sd))
-    return F.when(n < min_length, F.lit(False)).otherwise(F.coalesce(hit, F.lit(False)))
-
-
 def uplift_flag(y: Column) -> Column:
     """Uplift applies when a change point exists and the first-half median is not 0."""
-    return has_change_point(y) & F.coalesce(first_half_median(y) != 0, F.lit(False))
+    return (F.size(change_positions(y)) > 0) & F.coalesce(first_half_median(y) != 0, F.lit(False))
 
 
 def change_uplift(packed: DataFrame, keys: list[str], forecast_col: str = "_f", factor: float = 1.1) -> DataFrame:
