@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ SPACE = "▁"
 LONGEST_RUN = 512
 #: Bytes of different runs whose lattice is built at once; it takes some hundred times as much memory.
 LATTICE_BYTES = 64 << 10
+#: Pieces that are turned into text at once.
+DECODED_TOGETHER = 500_000
 #: Log weight of a single byte, far below that of any piece, so bytes spell only what no piece covers.
 BYTE_WEIGHT = -20.0
 
@@ -166,15 +169,36 @@ def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", seed: i
     return map_texts(docs.select(*kept, F.xxhash64(F.lit(seed), key).alias("_seed")), run, schema)
 
 
+def joined(pieces: pa.ListArray, spelling: list[bytes]) -> pa.Array:
+    """The text of each row's piece ids without the extra blank at its start; null stays null."""
+    size = np.array([len(x) for x in spelling])
+    first, letters = np.cumsum(size) - size, np.frombuffer(b"".join(spelling), np.uint8)
+    ends, out = pieces.offsets.to_numpy(), [pa.array([], pa.string())]
+    ids = pieces.values.to_numpy(zero_copy_only=False)
+    low = 0
+    while low < len(pieces):  # some pieces at a time, so that places in the text stay small beside the text itself
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + DECODED_TOGETHER, "right")) - 1)
+        high = min(high, len(pieces))
+        own = ids[ends[low] : ends[high]]
+        upto = np.concatenate([[0], np.cumsum(size[own])])
+        data = letters[np.arange(upto[-1]) + np.repeat(first[own] - upto[:-1], size[own])]
+        offsets = upto[ends[low : high + 1] - ends[low]]
+        some = np.diff(offsets) > 0
+        data = np.delete(data, offsets[:-1][some])
+        offsets = offsets - np.concatenate([[0], np.cumsum(some)])
+        out.append(pa.StringArray.from_buffers(high - low, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)))
+        low = high
+    texts = pa.concat_arrays(out)
+    return pc.if_else(pieces.is_null(), pa.scalar(None, pa.string()), texts) if pieces.null_count else texts
+
+
 def decode_pieces(encoded: DataFrame, model_path: str, column: str = "decoded") -> DataFrame:
     """``encoded`` with the text that ``pieces`` stand for, exactly as it was encoded, in ``column``."""
     held = encoded.sparkSession.sparkContext.broadcast(vocabulary(model_path).spelling)
     kept = [c for c in encoded.columns if c != column]
 
     def run(batch: pa.RecordBatch) -> dict:
-        spelling = held.value
-        texts = [None if ids is None else b"".join([spelling[i] for i in ids]).decode()[1:] for ids in batch.column("pieces").to_pylist()]
-        return {**{c: batch.column(c) for c in kept}, column: texts}
+        return {**{c: batch.column(c) for c in kept}, column: joined(batch.column("pieces"), held.value)}
 
     return map_texts(encoded, run, StructType([*[encoded.schema[c] for c in kept], StructField(column, StringType())]))
 
