@@ -24,10 +24,10 @@ from shelfcast.sources.tables import read_table
 PART_BYTES = 4 << 20
 #: Text for which one shard answers.
 SHARD_BYTES = 8 << 20
-#: Weight of word pairs against single words, and what is taken off the count of a seen pair.
-PAIR_WEIGHT, DISCOUNT = 0.6, 0.5
-#: Probabilities are kept in one byte: 1 to 255 are steps of this many decades below 1, 0 is unseen.
-STEP = 0.06
+#: Weight of what followed a word against single words, for words seen often; words seen less than some ``PRIOR`` times get less.
+PAIR_WEIGHT, PRIOR = 0.6, 3
+#: Probabilities of pairs are kept in one byte, as multiples of that of a pair seen once: exact up to 64, then in even ratios up to 2**40.
+MULTIPLES = np.concatenate([np.arange(65), 2.0 ** (6 + np.arange(1, 192) * 34 / 191)])
 END = np.uint64(0x5851F42D4C957F2D)
 HELD_OUT = (7, 2)
 
@@ -35,13 +35,13 @@ HELD_OUT = (7, 2)
 class Trie:
     """Successors of every context word with quantised probabilities; a word is the low half of its hash."""
 
-    def __init__(self, pairs: np.ndarray, probability: np.ndarray) -> None:
+    def __init__(self, pairs: np.ndarray, count: np.ndarray) -> None:
         context, first = np.unique(pairs >> np.uint64(32), return_index=True)
         self.contexts, self.pointers = EliasFano(context), EliasFano(np.append(first, len(pairs)))
         rank = np.repeat(np.arange(len(context), dtype=np.uint64), np.diff(np.append(first, len(pairs))))
         # successors start anew in every context; counting contexts in the high half keeps the level monotone
         self.words = EliasFano((rank << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF)))
-        self.codes = np.clip(np.rint(-np.log10(probability) / STEP), 1, 255).astype(np.uint8)
+        self.codes = np.searchsorted(np.sqrt(MULTIPLES[:-1] * MULTIPLES[1:]), count).astype(np.uint8)
 
     def find(self, pairs: np.ndarray) -> np.ndarray:
         """Code of each pair; 0 if unseen."""
@@ -124,25 +124,32 @@ def _ask(shards: int):
     return run
 
 
-def _answer(total: int):
+def _answer(table: pa.Table) -> pa.Table:
     """What one shard knows of its keys: exact counts of words, codes of pairs. A row without part counts its learnt keys."""
-    def run(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("keys")]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("counts")]).astype(np.int64)
-        level = table.column("level")[0].as_py()
-        keys, which = np.unique(np.concatenate(asked), return_inverse=True)
-        count = np.bincount(which, counts, len(keys)).astype(np.int64)
-        seen = count > 0
-        if level:
-            trie = Trie(keys[seen], (count[seen] - DISCOUNT) / max(1, total))
-            replies = [trie.find(x).tobytes() for x in asked]
-        else:
-            replies = [x.tobytes() for x in np.split(count[which], np.cumsum([len(x) for x in asked])[:-1])]
-        n = len(replies)
-        return pa.table({"part": pa.array([*table.column("part").to_pylist(), None], pa.int64()), "level": pa.array([level] * (n + 1), pa.int32()),
-                         "shard": pa.array([table.column("shard")[0].as_py()] * (n + 1), pa.int32()), "reply": pa.array([*replies, None], pa.binary()),
-                         "known": pa.array([None] * n + [int(seen.sum())], pa.int64())})
-    return run
+    asked = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("keys")]
+    counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("counts")]).astype(np.int64)
+    level = table.column("level")[0].as_py()
+    keys, which = np.unique(np.concatenate(asked), return_inverse=True)
+    count = np.bincount(which, counts, len(keys)).astype(np.int64)
+    seen = count > 0
+    if level:
+        trie = Trie(keys[seen], count[seen])
+        replies = [trie.find(x).tobytes() for x in asked]
+    else:
+        replies = [x.tobytes() for x in np.split(count[which], np.cumsum([len(x) for x in asked])[:-1])]
+    n = len(replies)
+    return pa.table({"part": pa.array([*table.column("part").to_pylist(), None], pa.int64()), "level": pa.array([level] * (n + 1), pa.int32()),
+                     "shard": pa.array([table.column("shard")[0].as_py()] * (n + 1), pa.int32()), "reply": pa.array([*replies, None], pa.binary()),
+                     "known": pa.array([None] * n + [int(seen.sum())], pa.int64())})
+
+
+def smoothed(pair: np.ndarray, context: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Probability of a word after another one, from the pair's count, the first word's and the word's own probability.
+
+    What the pairs of a context do not take goes to single words, all of it after a word that was never
+    seen. So the probabilities of all words after any context add up to one.
+    """
+    return (PAIR_WEIGHT * pair + ((1 - PAIR_WEIGHT) * context + PRIOR) * single) / (context + PRIOR)
 
 
 def _score(shards: int, total: int, distinct: int):
@@ -161,8 +168,9 @@ def _score(shards: int, total: int, distinct: int):
                 count, code, n = values[0], values[1][levels[1][1]], len(ids)
                 own = count[levels[0][1]]
                 single = (own + 1) / (total + distinct + 1)
-                pair = np.where((code > 0) & (count[context] > 0), np.minimum(1, 10 ** (-STEP * code) * total / np.maximum(count[context], 1)), 0)
-                sums = [np.bincount(text, x, n) for x in (np.ones(len(text)), own > 0, np.log10(single), np.log10(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single))]
+                before = count[context]
+                pair = smoothed(np.minimum(MULTIPLES[code], before), before, single)
+                sums = [np.bincount(text, x, n) for x in (np.ones(len(text)), own > 0, np.log10(single), np.log10(pair))]
                 yield pa.RecordBatch.from_arrays([ids.values, held.values, *[pa.array(x.astype(np.int64)) for x in sums[:2]], *map(pa.array, sums[2:])],
                                                  ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return run
@@ -182,7 +190,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, size = (x or 0 for x in parts.agg(F.sum("train_tokens"), F.sum("n_bytes")).first())
     shards = max(1, math.ceil(size / SHARD_BYTES))
     asked = parts.select("part", "held_out", "text").mapInArrow(_ask(shards), "part long, level int, shard int, keys binary, counts binary")
-    answers = stored(asked.groupBy("level", "shard").applyInArrow(_answer(total), "part long, level int, shard int, reply binary, known long"), "ngram_trie/answers")
+    answers = stored(asked.groupBy("level", "shard").applyInArrow(_answer, "part long, level int, shard int, reply binary, known long"), "ngram_trie/answers")
     distinct = answers.where("part is null and level = 0").agg(F.sum("known")).first()[0] or 0
     replies = answers.where("part is not null").groupBy("part").agg(F.collect_list(F.struct("level", "shard", "reply")).alias("replies"))
     scored = parts.join(replies, "part").select("doc_id", "held_out", "text", "replies").mapInArrow(

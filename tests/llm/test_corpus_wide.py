@@ -98,6 +98,13 @@ def test_grouped_digits_are_one_candidate():
         assert [text[m["start"] : m["end"]] for m in personal_data.mentions(text, personal_data.known_formats(text)) if m["kind"] is None] == want
 
 
+def test_pair_probabilities_keep_their_size():
+    count = np.unique(np.geomspace(1, 1 << 40, 500).astype(np.int64))
+    trie = ngram_trie.Trie(np.arange(len(count), dtype=np.uint64), count)
+    kept = ngram_trie.MULTIPLES[trie.find(np.arange(len(count), dtype=np.uint64))]
+    assert (kept[count <= 64] == count[count <= 64]).all() and (abs(kept / count - 1) < 0.07).all()
+
+
 def test_elias_fano_reads_and_searches():
     rng = np.random.default_rng(1)
     for top in (1, 5, 1000, 1 << 40, 1 << 62):
@@ -120,6 +127,14 @@ def test_language_model_scores(spark, monkeypatch):
     want = [(k, held, len(ws), sum(count[w] > 0 for w in ws), total, round(sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in ws), 6)) for k, held, ws in tokens]
     got = [(r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in found]
     assert sorted(got, key=str) == sorted(want, key=str)
-    trained = [r for r in found if not r["held_out"] and r["n_tokens"] > 5]
-    assert all(r["score"] > r["base_score"] for r in trained)  # word pairs tell more about texts they are learnt from
+    pairs = collections.Counter(p for _, held, ws in tokens if not held for p in zip(["\n", *ws[:-1]], ws, strict=True))
+
+    def probability(before, word):
+        single = (count[word] + 1) / (total + len(count) + 1)
+        return (0.6 * pairs[before, word] + (0.4 * count[before] + 3) * single) / (count[before] + 3)
+
+    known = [w for w in count if count[w]]
+    assert all(abs(sum(probability(before, w) for w in [*known, "unseen"]) - 1) < 1e-9 for before in ["\n", known[5], "unseen"])
+    want = [(k, held, round(sum(math.log10(probability(b, w)) for b, w in zip(["\n", *ws[:-1]], ws, strict=True)), 6)) for k, held, ws in tokens]
+    assert sorted(((r["doc_id"], r["held_out"], round(r["score"], 6)) for r in found), key=str) == sorted(want, key=str)
     assert ngram_trie.score_texts(spark.createDataFrame([], "doc_id long, held_out boolean, text string")).collect() == []
