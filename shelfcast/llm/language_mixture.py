@@ -30,7 +30,8 @@ PENALTY = 3.0
 #: Languages told apart; the model then takes 512 KB for each.
 MAX_LANGUAGES = 256
 HELD_OUT = (5, 0)
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters and signs such as fractions; ``has_letter`` tells them apart.
+LETTER_OR_SIGN = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 SHARE = StructType([StructField("lang", StringType()), StructField("share", DoubleType())])
 
@@ -43,6 +44,11 @@ class Model:
     log_probability: np.ndarray
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether some character of a text belongs to a Unicode letter category."""
+    return any(m[0].isalpha() for m in LETTER_OR_SIGN.finditer(text or ""))
+
+
 def ngram_buckets(block: Block) -> np.ndarray:
     """Bucket of the byte n-gram that starts at each byte of a block; white space counts as one blank, A-Z as a-z."""
     letters = np.append(np.where(IS_SPACE[block.data], np.uint8(32), LOWER[block.data]), np.full(SIZE - 1, 32, np.uint8)).astype(np.uint32)
@@ -100,7 +106,7 @@ def _proportions(word: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> tu
 def mixtures(texts: pa.Array, model: Model) -> np.ndarray:
     """Proportions of the chosen languages in each text; all zero for a text without a letter."""
     out = np.zeros((len(texts), len(model.languages)))
-    lettered = np.array([t is not None and LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+    lettered = np.array([has_letter(t) for t in texts.to_pylist()], bool)
     for block in blocks(texts, (8 << 20) // max(4, len(model.languages))):
         words = words_of(block)
         mine = np.flatnonzero(lettered[block.first : block.first + len(block)])

@@ -24,7 +24,7 @@ WINDOW = 8
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 #: With this confidence, all cutoffs together reject at most this share of good documents in every stratum.
 CONFIDENCE, MAX_FALSE_REJECTIONS = 0.95, 0.05
-#: Joint cutoffs tried: every hundredth of the usual limits up to ten times these, fixed before labels are seen.
+#: Joint cutoffs tried: every hundredth of the usual limits below ten times these, and none at all. They are fixed before labels are seen.
 STEPS, LEVELS = 100, 1000
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, text_hash long"
 
@@ -90,8 +90,8 @@ def select_cutoffs(counted: DataFrame, stratum: str = "stratum") -> DataFrame:
     """``(stratum, cutoff)`` from the counts of good documents; the cutoff is for all rules.
 
     Copies of a text prove nothing new and count once in a stratum. The risk is divided by the number of
-    strata; the joint cutoffs are tested from the loosest on and need no further division. A stratum with too
-    few documents to prove anything gets no cutoff.
+    strata; the joint cutoffs are tested from the loosest on and need no further division. A stratum has no
+    cutoff (or null) if it has too few documents to prove anything, or if too many good ones lie above all cutoffs.
     """
     level = F.least(F.ceil(F.greatest(*_rules().values()) * STEPS), F.lit(LEVELS)).cast("int")
     single = counted.groupBy(stratum, "text_hash").agg(F.max(level).alias("level"))
@@ -104,7 +104,9 @@ def select_cutoffs(counted: DataFrame, stratum: str = "stratum") -> DataFrame:
 
     size = tally.groupBy(stratum).agg(F.sum("count").alias("n")).withColumn("allowed", allowed("n")).where("allowed >= 0")
     above = F.coalesce(F.sum("count").over(W.partitionBy(stratum).orderBy(F.desc("level")).rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    return tally.withColumn("above", above).join(size, stratum).where("above <= allowed").groupBy(stratum).agg((F.min("level") / STEPS).alias("cutoff"))
+    strictest = F.min("level")
+    return (tally.withColumn("above", above).join(size, stratum).where("above <= allowed").groupBy(stratum)
+            .agg(F.when(strictest < LEVELS, strictest / STEPS).alias("cutoff")))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -103,12 +103,13 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     Uses at most ``SAMPLE_PER_CLASS`` documents of each class, chosen by a hash
     of their id, and corrects the bias to the classes' shares of all labels.
-    Contradicting labels of an id count as 1; other values are ignored.
+    Contradicting labels of an id count as 1; other values are ignored. The model
+    does not depend on the order or the partitions of the rows.
     """
     labels = labels.where("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     share = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     chosen = [labels.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for c in (0, 1)]
-    sample = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id").select("text", "label")
+    sample = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
@@ -120,7 +121,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
                 bias += np.log(share[1] / share[0]) - np.log(known.sum() / (len(known) - known.sum()))
             yield pa.RecordBatch.from_arrays([pa.array([weight.astype(np.float32).tobytes()]), pa.array([float(bias)])], ["weight", "bias"])
 
-    model = sample.repartition(1).mapInArrow(run, "weight binary, bias double").first()
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+    model = ordered.select("text", "label").mapInArrow(run, "weight binary, bias double").first()
     return (np.frombuffer(model["weight"], np.float32), model["bias"]) if model else (np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
 
 

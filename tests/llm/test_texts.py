@@ -65,6 +65,29 @@ def test_small_languages_get_cutoffs(spark):
     assert all("symbols" in found[i] for i in range(0, 600, 5)) and sum(bool(found[i]) for i in range(600) if i % 5) <= 24
 
 
+def test_languages_of_long_words_keep_their_good_texts(spark):
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 60).replace(" ", "" if i % 2 else " "), "long" if i % 2 else "short") for i in range(600)]  # half of them without blanks
+    labels = spark.createDataFrame([(i, True) for i in range(600)], "doc_id long, good boolean")
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).groupBy("stratum").agg(F.sum((F.size("rejected") > 0).cast("int")))
+    assert all(n <= 15 for _, n in found.collect())
+
+
+def test_cutoffs_equal_trying_every_level(spark):
+    rng = random.Random(14)
+    rows = [(s, i, 100, int(rng.expovariate(1 / (400 * (1 + s)))), 0, 0, 0, 1) for s in range(4) for i in range(60 * (s + 1) ** 2)]
+    counted = spark.createDataFrame(rows, "stratum int, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
+    want = {}
+    for s in range(4):
+        levels = [math.ceil(r[3] / 100 / 10 * 100) for r in rows if r[0] == s]
+        for cutoff in range(quality_rules.LEVELS - 1, -1, -1):
+            wrong, n = sum(x > cutoff for x in levels), len(levels)
+            if sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(wrong + 1)) > 0.05 / 4:
+                break
+            want[s] = max((x for x in levels if x <= cutoff), default=cutoff) / 100  # no text lies between the two
+    assert {r["stratum"]: r["cutoff"] for r in quality_rules.select_cutoffs(counted).collect() if r["cutoff"] is not None} == want
+
+
 def test_tiles_find_reordered_and_partial_passages(spark):
     rng = random.Random(3)
     item = prose(rng, 40).split()
@@ -123,9 +146,9 @@ def test_languages_and_mixtures(spark):
     docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "text", None)], "doc_id long, text string, lang string")
     model = language_mixture.train(docs)
     assert model.languages == ["aa", "bb", "cc"]
-    new = [(1, prose(rng, 30, sounds["bb"])), (2, prose(rng, 60, sounds["aa"]) + "\n" + prose(rng, 30, sounds["cc"])), (3, None), (4, " 12 !"), (5, "")]
+    new = [(1, prose(rng, 30, sounds["bb"])), (2, prose(rng, 60, sounds["aa"]) + "\n" + prose(rng, 30, sounds["cc"])), (3, None), (4, " 12 !"), (5, ""), (6, "½ ² ①")]
     found = {r["doc_id"]: [(x["lang"], round(x["share"], 1)) for x in r["languages"]] for r in language_mixture.identify_languages(documents(spark, new), model).collect()}
-    assert found == {1: [("bb", 1.0)], 2: [("aa", 0.7), ("cc", 0.3)], 3: [], 4: [], 5: []}
+    assert found == {1: [("bb", 1.0)], 2: [("aa", 0.7), ("cc", 0.3)], 3: [], 4: [], 5: [], 6: []}
     nothing = language_mixture.train(docs.limit(0))
     assert all(r["languages"] == [] for r in language_mixture.identify_languages(documents(spark, new), nothing).collect())
 
@@ -140,6 +163,8 @@ def test_toxicity_knows_misspelt_insults(spark):
     new = [(1, prose(rng, 30) + " grumblefiink dunderclodd!! snottwobble"), (2, prose(rng, 40)), (3, None), (4, "")]
     found = {r["doc_id"]: r["predicted"] for r in toxicity.toxicity_scores(documents(spark, new).withColumn("score", F.lit("old")), model).collect()}
     assert found == {1: 1, 2: 0, 3: 0, 4: 0}
+    weight, bias = toxicity.train(docs.repartition(7, "text"), labels.repartition(3))
+    assert bias == model[1] and (weight == model[0]).all()
 
 
 def test_toxicity_without_labels_scores_every_text_alike(spark):
