@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import components
-from shelfcast.llm.text import blocks, map_texts, mix, stored, windows, words_of
+from shelfcast.llm.text import blocks, map_texts, mix, stored, unused_name, windows, words_of
 from shelfcast.sources.tables import read_table
 
 CHUNKS = 10
@@ -203,7 +203,8 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Which one stays depends only on the rows' contents. Rows that are equal in
     all columns count as one; documents without words are otherwise all kept.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(kept, "_row").dropDuplicates(["_row"]).drop("_row")
+    row = unused_name(docs, "row")
+    keyed = docs.withColumn(row, F.xxhash64(*docs.columns))
+    groups = near_duplicate_groups(keyed.select(F.col(row).alias("doc_id"), "text"), width, percent)
+    kept = groups.where("kept").select(F.col("doc_id").alias(row)).distinct()
+    return keyed.join(kept, row).dropDuplicates([row]).drop(row)

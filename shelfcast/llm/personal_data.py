@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfcast.llm.text import map_texts, stored
+from shelfcast.llm.text import map_texts, stored, unused_name
 from shelfcast.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -186,12 +186,13 @@ def with_contexts(found: DataFrame) -> DataFrame:
     Repeated rows each get their own spans. Texts are not read again, so drop
     them before unless they are to be kept.
     """
-    rows = stored(found.withColumn("_row", F.monotonically_increasing_id()), "personal_data/found")
-    each = rows.select("_row", F.explode("mentions").alias("m")).select("_row", "m.*")
+    row, learnt = unused_name(found, "row"), unused_name(found, "learnt")
+    rows = stored(found.withColumn(row, F.monotonically_increasing_id()), "personal_data/found")
+    each = rows.select(F.col(row).alias("row"), F.explode("mentions").alias("m")).select("row", "m.*")
     more = (each.where("kind is null").drop("kind").join(bootstrap(each), "name")
-            .groupBy("_row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(rows.schema["base"].dataType))))
-    return rows.join(more, "_row", "left").withColumn("spans", spans).drop("_row", "more", "mentions")
+            .groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "kind", "end")).alias(learnt)))
+    spans = F.array_sort(F.concat("base", F.coalesce(learnt, F.array().cast(rows.schema["base"].dataType))))
+    return rows.join(more, row, "left").withColumn("spans", spans).drop(row, learnt, "mentions")
 
 
 def redact(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from shelfcast.llm.text import BYTE_VALUES, blocks, map_texts, mix, prefix_hashes, span_hashes
+from shelfcast.llm.text import BYTE_VALUES, blocks, map_texts, mix, prefix_hashes, span_hashes, unused_name
 from shelfcast.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -159,14 +159,14 @@ def sample_pieces(docs: DataFrame, model_path: str, key: str = "doc_id", seed: i
     none. Rows with the same key and text get the same pieces; null is a key too. A ``pieces`` column is replaced.
     """
     held = docs.sparkSession.sparkContext.broadcast(vocabulary(model_path))  # the size of a vocabulary file
-    kept = [c for c in docs.columns if c != "pieces"]
+    kept, drawn_by = [c for c in docs.columns if c != "pieces"], unused_name(docs, "seed")
     schema = StructType([*[docs.schema[c] for c in kept], StructField("pieces", ArrayType(IntegerType()))])
 
     def run(batch: pa.RecordBatch) -> dict:
-        seeds = batch.column("_seed").to_numpy().view(np.uint64)
+        seeds = batch.column(drawn_by).to_numpy().view(np.uint64)
         return {**{c: batch.column(c) for c in kept}, "pieces": sample(batch.column("text"), seeds, held.value, alpha)}
 
-    return map_texts(docs.select(*kept, F.xxhash64(F.lit(seed), key).alias("_seed")), run, schema)
+    return map_texts(docs.select(*kept, F.xxhash64(F.lit(seed), key).alias(drawn_by)), run, schema)
 
 
 def joined(pieces: pa.ListArray, spelling: list[bytes]) -> pa.Array:

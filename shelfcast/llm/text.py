@@ -158,6 +158,14 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     return df.mapInArrow(run, wanted)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def held_out(key: str, parts: int, rest: int) -> Column:
     """Whether crc32 of the key's text leaves ``rest`` when divided by ``parts``; null keys count as empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts == rest
