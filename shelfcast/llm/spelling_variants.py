@@ -87,10 +87,11 @@ def gram_lists(words: DataFrame) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` that differ by exactly one inserted, deleted or replaced character, each once (``a`` before ``b``)."""
-    lists = stored(gram_lists(words), "spelling_variants/lists")
-    key = ["long", "gram", "from_end", "place"]
-    one, other = (lists.select(*key, F.col("word").alias(name), F.col("size").alias(f"{name}_size")) for name in "ab")
-    met = one.join(other, key).where((F.col("a") < F.col("b")) & (F.abs(F.col("a_size") - F.col("b_size")) <= 1))
+    # lists meet by a hash of their key; two keys with the same hash only bring more pairs to verify
+    key = F.xxhash64("long", "gram", "from_end", "place").alias("key")
+    lists = stored(gram_lists(words).select(key, "word", "size"), "spelling_variants/lists")
+    one, other = (lists.select("key", F.col("word").alias(name), F.col("size").alias(f"{name}_size")) for name in "ab")
+    met = one.join(other, "key").where((F.col("a") < F.col("b")) & (F.abs(F.col("a_size") - F.col("b_size")) <= 1))
     return met.where(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct()
 
 
