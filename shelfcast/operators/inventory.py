@@ -10,11 +10,14 @@ over the forecast. The only shuffles are the parameter lookups.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import arr_mean, arr_pop_std, arr_sum, dlit, let
+from shelfcast.functions.sku import normalize_size
 from shelfcast.functions.text import strip_ws
 
 # Default stock policy for series without parameters.
@@ -184,3 +187,44 @@ def order_schedule(df: DataFrame, keys: list[str]) -> DataFrame:
     steps = F.arrays_zip(F.sequence(F.lit(1), F.greatest(F.size("f"), F.lit(1))).alias("step"), F.col("f").alias("f"))
     plan = F.aggregate(F.filter(steps, lambda s: s["f"].isNotNull()), init, step)["rows"]
     return df.select(*keys, F.inline(plan))
+
+
+def replenishment_exceptions(signals: DataFrame, keys: list[str], max_weeks_of_cover: float = 52.0) -> DataFrame:
+    """Series whose stock position is below safety stock, or lasts longer than ``max_weeks_of_cover``.
+
+    Values are compared at 6 decimals, so equal ones are no exception; NaN never is one. ``has_parameters``
+    is false where the stock is only the default, not a known shortage.
+    """
+    def above(a: Column, b: Column) -> Column:
+        return F.coalesce(~F.isnan(a) & ~F.isnan(b) & (F.round(a, 6) > F.round(b, 6)), F.lit(False))
+
+    flagged = signals.select(
+        *keys, "position", "safety_stock", "weeks_of_cover", "suggested_order_quantity",
+        above(F.col("safety_stock"), F.col("position")).alias("below_safety_stock"),
+        above(F.col("weeks_of_cover"), dlit(float(max_weeks_of_cover))).alias("excess_cover"),
+        (F.col("param_source") != "default").alias("has_parameters"))
+    return flagged.filter(F.col("below_safety_stock") | F.col("excess_cover"))
+
+
+def size_order_plan(schedule: DataFrame, sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Every planned order split into whole units per size, in proportion to the units sold of each size.
+
+    A size gets its exact part rounded down. Units left over go one each to the sizes with the largest remainders,
+    of equal ones to the first in code-point order. So the sizes of an order always add up to it. Sold units
+    are summed per series and size first; each series then has one row with its few sizes.
+    """
+    sold = sales.groupBy(*keys, normalize_size(F.col("sku_size")).alias("size")).agg(F.sum("units").alias("units"))
+    sizes = sold.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.sum("units").alias("_all"), F.collect_list(F.struct("size", "units")).alias("_sizes"))
+    orders = schedule.select(*keys, "step", F.ceil(F.round("order_quantity", 6)).cast("long").alias("total_units")).filter("total_units > 0")
+    joined = orders.join(sizes, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]))
+
+    def part(s: Column) -> Column:
+        millionths = F.round(F.round(F.col("total_units") * s["units"] / F.col("_all"), 6) * 1e6).cast("long")
+        return F.struct((-(millionths % 1_000_000)).alias("less"), s["size"].alias("size"), F.floor(millionths / 1_000_000).alias("whole"))
+
+    parts = joined.withColumn("_parts", F.array_sort(F.transform("_sizes", part)))
+    left = F.col("total_units") - F.aggregate("_parts", F.lit(0).cast("long"), lambda n, p: n + p["whole"])
+    rows = parts.select(*keys, "step", "total_units", left.alias("_left"), F.posexplode("_parts").alias("_i", "_p"))
+    units = F.col("_p.whole") + (F.col("_i") < F.col("_left")).cast("long")
+    return rows.select(*keys, "step", F.col("_p.size").alias("size"), units.alias("units"), "total_units").filter("units > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast import storage
 from shelfcast.functions import models as M
 from shelfcast.operators import inventory as INV
-from shelfcast.plans.inputs import default_packed
+from shelfcast.plans.inputs import clean_fact, default_packed
 from shelfcast.sources.stores import VersionedTable
 from shelfcast.sources.tables import read_table
 
@@ -88,6 +88,16 @@ def order_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return INV.order_schedule(signal_frame(spark, data_dir), KEYS)
 
 
+def replenishment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series for planners to follow up: short of safety stock, or with cover for over a year."""
+    return INV.replenishment_exceptions(signal_frame(spark, data_dir), KEYS)
+
+
+def size_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order schedule in whole units per size, as suppliers need it."""
+    return INV.size_order_plan(order_schedule(spark, data_dir), clean_fact(spark, data_dir), KEYS)
+
+
 # Reference SQL (DuckDB dialect): the newest update per key with the policy defaults filled.
 INVENTORY_PARAMS_CURRENT_SQL = r"""
 WITH k AS (

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from shelfcast.plans.evaluation_sql import AUTO_FORECAST_CTES, model_state_ctes
 from shelfcast.plans.inventory import INVENTORY_PARAMS_CURRENT_SQL
+from shelfcast.plans.sales import CLEAN_FACT_SQL, STANDARD_SIZE_SQL, trimmed
 from shelfcast.plans.series import series_sql
 
 PARAMS = ["current_on_hand", "on_order", "target_service_level", "safety_stock_multiplier",
@@ -31,7 +32,8 @@ prm AS (""" + INVENTORY_PARAMS_CURRENT_SQL + """),
 dst AS (SELECT sku_forecast, market_channel, f, list_filter(t, lambda x: x >= 0) AS h FROM fc),
 st AS (SELECT *, coalesce(list_avg(h), 0.0) AS mu, CASE WHEN len(h) > 1 THEN sqrt(list_var_pop(h)) ELSE 0.0 END
   AS sigma, list_avg(f[1:4]) AS ltd FROM dst),
-rs AS (SELECT st.sku_forecast, st.market_channel, h, f, mu, sigma, ltd, """ + _PICK + """ FROM st
+rs AS (SELECT st.sku_forecast, st.market_channel, h, f, mu, sigma, ltd, """ + _PICK + """,
+  e.sku_key IS NOT NULL OR g.sku_key IS NOT NULL AS has_parameters FROM st
   LEFT JOIN prm e ON e.sku_key = st.sku_forecast AND e.market_channel = st.market_channel
   LEFT JOIN prm g ON g.sku_key = st.sku_forecast AND g.market_channel IS NULL),
 zz AS (SELECT *, (SELECT z FROM """ + Z_LEVELS + """ v(level, z)
@@ -55,7 +57,7 @@ SELECT sku_forecast, market_channel, mu AS mean_demand, sigma AS std_demand,
   100.0 * risk AS stockout_risk_percent, 1.0 - risk AS service_level_achieved,
   CASE WHEN mu > 0 THEN pos / mu ELSE 'inf'::DOUBLE END AS weeks_of_cover,
   CASE WHEN pos > 0 THEN 52.0 * mu / (pos / 2.0) ELSE 0.0 END AS turnover_rate,
-  f, current_on_hand, on_order, minimum_order_quantity, order_multiple
+  f, current_on_hand, on_order, minimum_order_quantity, order_multiple, has_parameters
 FROM rk"""
 
 
@@ -97,3 +99,22 @@ SELECT w.sku_forecast, w.market_channel, CAST(w.step AS INT) AS step, fr.f[w.ste
   w.inv AS inventory_before, w.oo AS on_order_before, """ + _order("w.inv + w.oo") + """ AS order_quantity,
   w.inv + """ + _order("w.inv + w.oo") + """ AS inventory_after, w.oo + """ + _order("w.inv + w.oo") + """ AS on_order_after
 FROM walk w JOIN fr ON fr.sku_forecast = w.sku_forecast AND fr.market_channel IS NOT DISTINCT FROM w.market_channel"""
+
+REPLENISHMENT_EXCEPTIONS_SQL = "SELECT * FROM (" + _columns(
+    "position", "safety_stock", "weeks_of_cover", "suggested_order_quantity",
+    "round(position, 6) < round(safety_stock, 6) AS below_safety_stock",
+    "weeks_of_cover = 'inf'::DOUBLE OR round(weeks_of_cover, 6) > 52 AS excess_cover",
+    "has_parameters") + ") WHERE below_safety_stock OR excess_cover"
+
+# Largest remainders: each size's exact part rounded down, then one unit each by remainder and name.
+SIZE_ORDER_PLAN_SQL = "WITH ord AS (" + ORDER_SCHEDULE_SQL + "), sold AS (SELECT sku_forecast, market_channel, " + STANDARD_SIZE_SQL.format(
+    t=trimmed("sku_size")) + " AS size, sum(units) AS sold FROM (" + CLEAN_FACT_SQL + """) GROUP BY ALL),
+tot AS (SELECT *, sum(sold) OVER (PARTITION BY sku_forecast, market_channel) AS all_sold FROM sold),
+pt AS (SELECT o.sku_forecast, o.market_channel, o.step, size, CAST(ceil(round(order_quantity, 6)) AS BIGINT) AS total_units,
+  round(ceil(round(order_quantity, 6)) * sold / all_sold, 6) AS part FROM ord o JOIN tot t
+  ON t.sku_forecast = o.sku_forecast AND t.market_channel IS NOT DISTINCT FROM o.market_channel),
+rk AS (SELECT *, row_number() OVER (PARTITION BY sku_forecast, market_channel, step
+    ORDER BY round(part - floor(part), 6) DESC, size) AS place,
+  total_units - sum(floor(part)) OVER (PARTITION BY sku_forecast, market_channel, step) AS spare FROM pt)
+SELECT sku_forecast, market_channel, step, size, units, total_units FROM (
+  SELECT *, CAST(floor(part) + CASE WHEN place <= spare THEN 1 ELSE 0 END AS BIGINT) AS units FROM rk) WHERE units > 0"""

@@ -211,7 +211,7 @@ lv AS (
 SELECT level, value, count(*) AS lines FROM lv WHERE value IS NOT NULL AND value <> '' GROUP BY ALL"""
 
 
-def _trimmed(c: str) -> str:
+def trimmed(c: str) -> str:
     return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 
 
@@ -223,36 +223,36 @@ def _optional(text: str, ok: str) -> str:
     return f"({text} IS NOT NULL AND {text} <> '' AND NOT coalesce({ok}, false))"
 
 
-_NET = f"replace(replace({_trimmed('amount_net')}, '$', ''), ',', '')"
-_DISC = f"replace(replace({_trimmed('amount_discount')}, '$', ''), ',', '')"
-_DATE = (f"CASE WHEN regexp_matches({_trimmed('sale_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?$') "
-         f"THEN try_strptime(substr({_trimmed('sale_date')}, 1, 10), '%Y-%m-%d')::DATE END")
-_WEEK = (f"CASE WHEN regexp_matches({_trimmed('week_number')}, '^[+-]?[0-9]+$') "
-         f"THEN TRY_CAST({_trimmed('week_number')} AS BIGINT) END")
+_NET = f"replace(replace({trimmed('amount_net')}, '$', ''), ',', '')"
+_DISC = f"replace(replace({trimmed('amount_discount')}, '$', ''), ',', '')"
+_DATE = (f"CASE WHEN regexp_matches({trimmed('sale_date')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T.*)?$') "
+         f"THEN try_strptime(substr({trimmed('sale_date')}, 1, 10), '%Y-%m-%d')::DATE END")
+_WEEK = (f"CASE WHEN regexp_matches({trimmed('week_number')}, '^[+-]?[0-9]+$') "
+         f"THEN TRY_CAST({trimmed('week_number')} AS BIGINT) END")
 
 def validate_sales_sql(keep: tuple[str, ...] = ("internal_id", "exported_at")) -> str:
     """Every line with the rules it breaks, in rule order, keeping the ``keep`` columns."""
     k = ", ".join(keep)
     return f"""
 WITH v AS (
-  SELECT {k}, upper({_trimmed('sku')}) AS sku, list_filter([
-    CASE WHEN coalesce({_trimmed('sku')}, '') = '' THEN 'sku' END,
-    CASE WHEN coalesce({_trimmed('sale_date')}, '') = ''
+  SELECT {k}, upper({trimmed('sku')}) AS sku, list_filter([
+    CASE WHEN coalesce({trimmed('sku')}, '') = '' THEN 'sku' END,
+    CASE WHEN coalesce({trimmed('sale_date')}, '') = ''
          OR NOT coalesce({_DATE} BETWEEN DATE '2022-01-01' AND DATE '2024-12-31', false) THEN 'sale_date' END,
-    CASE WHEN coalesce({_trimmed('quantity')}, '') = ''
-         OR NOT coalesce({_numeral(_trimmed('quantity'))} BETWEEN 0 AND 10000, false) THEN 'quantity' END,
-    CASE WHEN {_optional(_trimmed('amount_net'), f"{_numeral(_NET)} BETWEEN 0 AND 100000")} THEN 'amount_net' END,
-    CASE WHEN {_optional(_trimmed('amount_discount'), f"{_numeral(_DISC)} >= 0")} THEN 'amount_discount' END,
-    CASE WHEN {_optional(_trimmed('week_number'), f"{_WEEK} BETWEEN 1 AND 53")} THEN 'week_number' END,
-    CASE WHEN {_optional(_trimmed('order_type'),
-                         _trimmed('order_type') + " IN ('Sale', 'Return', 'Exchange', 'Refund')")}
+    CASE WHEN coalesce({trimmed('quantity')}, '') = ''
+         OR NOT coalesce({_numeral(trimmed('quantity'))} BETWEEN 0 AND 10000, false) THEN 'quantity' END,
+    CASE WHEN {_optional(trimmed('amount_net'), f"{_numeral(_NET)} BETWEEN 0 AND 100000")} THEN 'amount_net' END,
+    CASE WHEN {_optional(trimmed('amount_discount'), f"{_numeral(_DISC)} >= 0")} THEN 'amount_discount' END,
+    CASE WHEN {_optional(trimmed('week_number'), f"{_WEEK} BETWEEN 1 AND 53")} THEN 'week_number' END,
+    CASE WHEN {_optional(trimmed('order_type'),
+                         trimmed('order_type') + " IN ('Sale', 'Return', 'Exchange', 'Refund')")}
          THEN 'order_type' END,
-    CASE WHEN {_optional(_trimmed('customer_category'),
-                         _trimmed('customer_category') + " IN ('Own Retail', 'Brand', 'Wholesale', 'Online')")}
+    CASE WHEN {_optional(trimmed('customer_category'),
+                         trimmed('customer_category') + " IN ('Own Retail', 'Brand', 'Wholesale', 'Online')")}
          THEN 'customer_category' END,
-    CASE WHEN {_optional(_trimmed('market'), _trimmed('market') + " IN ('NZL_New Zealand', 'AUS_Australia')")}
+    CASE WHEN {_optional(trimmed('market'), trimmed('market') + " IN ('NZL_New Zealand', 'AUS_Australia')")}
          THEN 'market' END,
-    CASE WHEN {_optional(_trimmed('currency'), _trimmed('currency')
+    CASE WHEN {_optional(trimmed('currency'), trimmed('currency')
                          + " IN ('New Zealand Dollar', 'Australian Dollar', 'US Dollar', 'Euro')")}
          THEN 'currency' END
   ], lambda x: x IS NOT NULL) AS violations
@@ -301,12 +301,12 @@ SELECT market_channel, customer_category, contains(market_channel, 'Retail') AS
   customer_category = 'Wholesale' AS is_wholesale, count(*) AS lines
 FROM clean GROUP BY market_channel, customer_category"""
 
-_SIZE = ("CASE WHEN upper({t}) IN ('XXL', 'XXXL') THEN 'XL' WHEN upper({t}) IN ('XS', 'XXS', 'XXXS', '') THEN 'S' "
+STANDARD_SIZE_SQL = ("CASE WHEN upper({t}) IN ('XXL', 'XXXL') THEN 'XL' WHEN upper({t}) IN ('XS', 'XXS', 'XXXS', '') THEN 'S' "
          "ELSE upper({t}) END")
 
 SPLIT_SKUS_SQL = f"""
-WITH p AS (SELECT internal_id, exported_at, sku, {_trimmed('sku')} AS t,
-  string_split({_trimmed('sku')}, '-') AS pc FROM sales_lines)
+WITH p AS (SELECT internal_id, exported_at, sku, {trimmed('sku')} AS t,
+  string_split({trimmed('sku')}, '-') AS pc FROM sales_lines)
 SELECT internal_id, exported_at, sku,
   CASE WHEN sku IS NULL THEN NULL WHEN sku IN ('', 'null') THEN ''
        WHEN len(pc) BETWEEN 2 AND 4 THEN pc[1] ELSE t END AS sku_parent,
@@ -321,18 +321,18 @@ FORECAST_SKU_SQL = ("WITH s AS (" + SPLIT_SKUS_SQL + ") SELECT DISTINCT sku, "
                     "sku_parent || '-' || sku_style || '-' || sku_colour AS sku_forecast FROM s WHERE sku IS NOT NULL")
 
 NORMALIZE_SIZES_SQL = ("WITH s AS (" + SPLIT_SKUS_SQL + ") SELECT sku_size AS raw_size, "
-                       + _SIZE.format(t=_trimmed("sku_size")) + " AS size, count(*) AS lines "
+                       + STANDARD_SIZE_SQL.format(t=trimmed("sku_size")) + " AS size, count(*) AS lines "
                        "FROM s WHERE sku IS NOT NULL GROUP BY sku_size")
 
 _D = "regexp_matches(pc[{i}], '^[0-9]{{{w}}}$')"
 _EXACT = " AND ".join(_D.format(i=i, w=w) for i, w in ((1, 6), (2, 4), (3, 3)))
 STANDARDIZE_SKUS_SQL = f"""
 WITH d AS (SELECT DISTINCT sku FROM sales_lines WHERE sku IS NOT NULL),
-p AS (SELECT sku, string_split({_trimmed('sku')}, '-') AS pc FROM d),
+p AS (SELECT sku, string_split({trimmed('sku')}, '-') AS pc FROM d),
 q AS (SELECT *, list_filter(pc, lambda x: regexp_matches(x, '^[0-9]+$')) AS dg FROM p),
 r AS (SELECT sku, CASE
   WHEN len(pc) = 4 AND {_EXACT} AND length(pc[4]) <= 3
-    THEN {{'base': pc[1] || '-' || pc[2] || '-' || pc[3], 'size': {_SIZE.format(t=_trimmed('pc[4]'))}}}
+    THEN {{'base': pc[1] || '-' || pc[2] || '-' || pc[3], 'size': {STANDARD_SIZE_SQL.format(t=trimmed('pc[4]'))}}}
   WHEN len(pc) = 3 AND {_EXACT} THEN {{'base': pc[1] || '-' || pc[2] || '-' || pc[3], 'size': 'S'}}
   WHEN len(dg) >= 3 THEN {{'base': lpad(dg[1], 6, '0') || '-' || lpad(dg[2], 4, '0') || '-' || lpad(dg[3], 3, '0'),
                           'size': 'S'}}
@@ -356,7 +356,7 @@ f AS (""" + " UNION ALL ".join(
     f"FROM v WHERE list_contains(violations, '{r}')" for r in _RULES) + """),
 m AS (""" + " UNION ALL ".join(
     f"SELECT 'missing' AS metric, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL OR "
-    f"{_trimmed(f'CAST({c} AS VARCHAR)')} = '') AS DOUBLE) AS value FROM s" for c in RAW_SALES_COLUMNS) + """)
+    f"{trimmed(f'CAST({c} AS VARCHAR)')} = '') AS DOUBLE) AS value FROM s" for c in RAW_SALES_COLUMNS) + """)
 SELECT 'rows' AS metric, '' AS column_name, CAST(rows AS DOUBLE) AS value FROM n
 UNION ALL SELECT 'valid_rows', '', CAST(valid AS DOUBLE) FROM n
 UNION ALL SELECT 'invalid_rows', '', CAST(rows - valid AS DOUBLE) FROM n

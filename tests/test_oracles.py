@@ -286,3 +286,15 @@ def test_planning_report_matches_reference_sql(spark, mid_dir):
 def test_order_schedule_matches_reference_sql(spark, mid_dir):
     got = inventory.order_schedule(spark, mid_dir)
     assert_same(got, duck(mid_dir, inventory_sql.ORDER_SCHEDULE_SQL), list(got.columns), rel=1e-8)
+
+
+FOLLOW_UP = [
+    ("replenishment_exceptions", inventory.replenishment_exceptions, inventory_sql.REPLENISHMENT_EXCEPTIONS_SQL),
+    ("size_order_plan", inventory.size_order_plan, inventory_sql.SIZE_ORDER_PLAN_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", FOLLOW_UP, ids=[c[0] for c in FOLLOW_UP])
+def test_order_follow_up_matches_reference_sql(spark, mid_dir, name, job, sql):
+    got = job(spark, mid_dir)
+    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
