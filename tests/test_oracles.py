@@ -295,6 +295,8 @@ FOLLOW_UP = [
 
 
 @pytest.mark.parametrize("name,job,sql", FOLLOW_UP, ids=[c[0] for c in FOLLOW_UP])
-def test_order_follow_up_matches_reference_sql(spark, mid_dir, name, job, sql):
-    got = job(spark, mid_dir)
-    assert_same(got, duck(mid_dir, sql), list(got.columns), rel=1e-8)
+@pytest.mark.parametrize("folder", ["mid", "odd"])
+def test_order_follow_up_matches_reference_sql(spark, mid_dir, odd_dir, name, job, sql, folder):
+    d = mid_dir if folder == "mid" else odd_dir
+    got = job(spark, d)
+    assert_same(got, duck(d, sql), list(got.columns), rel=1e-8)
