@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.elias_fano import EliasFano
-from shelfcast.llm.text import Words, blocks, held_out, stored, words_of
+from shelfcast.llm.text import Words, blocks, held_out, stored, stored_parts, words_of
 from shelfcast.sources.tables import read_table
 
 PART_BYTES = 4 << 20
@@ -186,7 +186,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     packed = docs.select("doc_id", "held_out", "text").mapInArrow(
         _pack, "doc_id array<long>, held_out array<boolean>, text array<string>, train_tokens long, n_bytes long")
-    parts = stored(packed.withColumn("part", F.monotonically_increasing_id()), "ngram_trie/parts")
+    parts = stored_parts(packed.withColumn("part", F.monotonically_increasing_id()), "ngram_trie/parts")
     total, size = (x or 0 for x in parts.agg(F.sum("train_tokens"), F.sum("n_bytes")).first())
     shards = max(1, math.ceil(size / SHARD_BYTES))
     asked = parts.select("part", "held_out", "text").mapInArrow(_ask(shards), "part long, level int, shard int, keys binary, counts binary")
