@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import importlib
 import itertools
 import math
 import os
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, language_mixture, perplexity_filter, piece_sampling, quality_rules, toxicity
+from shelfcast.llm import decontamination, language_mixture, ngram_trie, perplexity_filter, piece_sampling, quality_rules, text, toxicity
 from tests.llm.corpus import documents, prose
 
 ODD = ["", "\n\n", "a\na\n a\n\na", "\n", "x y\n", "x y", "a b c d e f g h " * 3, None, "é é\né é", "# $ <b> |\t\r\x0b x"]
@@ -216,3 +217,20 @@ def test_familiar_words_in_random_order_are_not_kept(spark):
     kept = {r["doc_id"]: r["kept"] for r in found}
     assert len(found) == len(rows) and (kept[2000], kept[2001], kept[2002]) == (False, False, True)
     assert sum(kept[i] for i in range(300)) >= 280 and not any(kept[1000 + i] for i in range(40))
+
+
+@pytest.mark.parametrize("name", ["ngram_trie", "perplexity_filter"])
+def test_files_of_packed_texts_hold_few_parts(spark, monkeypatch, name):
+    module, paths = importlib.import_module(f"shelfcast.llm.{name}"), []
+
+    def kept(df, folder):
+        table = text.stored_parts(df, folder)
+        paths.append(table)
+        return table
+
+    monkeypatch.setattr(module, "stored_parts", kept)
+    docs = spark.range(6).coalesce(1).selectExpr("id doc_id", "false held_out", "repeat('long text ', 430000) text")
+    (perplexity_filter.packed if name == "perplexity_filter" else ngram_trie.score_texts)(docs)
+    files = paths[0].groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 6
+    assert max(r["count"] for r in files) <= text.PARTS_PER_FILE
