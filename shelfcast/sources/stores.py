@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shelfcast.storage import matching_paths, path_exists
+from shelfcast.storage import matching_paths, path_exists, while_set
+
+#: Tables that one task writes to at once; with more, it sorts the remaining rows.
+OPEN_TABLES = 24
 
 
 def _run_id() -> str:
@@ -56,7 +59,9 @@ class TableStore:
         """Store every (grain, freq) present in ``df`` as a new version."""
         run = _run_id()
         path = f"{self.root}/run={run}"
-        df.write.mode("errorifexists").partitionBy("grain", "freq").parquet(path)
+        # Few folders: a task keeps a file open for each, and need not sort (and spill) the rows of all series by folder.
+        with while_set(df, "spark.sql.maxConcurrentOutputFileWriters", OPEN_TABLES):
+            df.write.mode("errorifexists").partitionBy("grain", "freq").parquet(path)
         self.schema = StructType([*df.schema.fields]).add("run", StringType())
         return run
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from shelfcast import storage
 from shelfcast.operators import cleaning
@@ -41,3 +43,33 @@ def test_features_load_by_grain_with_their_own_flags(spark):
         ("Black", True, True, True, False), ("Red", True, True, False, True), (None, True, True, None, None)}
     assert {r["is_retail_channel"] for r in channels.collect()} == {True} and "is_mens" not in channels.columns
     assert {"units_lag_52", "week_sin", "has_discount"} <= set(channels.columns) and channels.count() == 3
+
+
+@pytest.fixture
+def write_settings(spark, monkeypatch):
+    """Values that the session has for some settings while it writes Parquet."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        seen.append({name: spark.conf.get(f"spark.sql.{name}") for name in ("files.maxPartitionBytes", "maxConcurrentOutputFileWriters")})
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return seen
+
+
+def test_partitioned_writes_sort_small_pieces(spark, write_settings):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    path = storage.write_parquet(spark.range(9).selectExpr("id", "id % 3 year"), storage.new_run_dir(spark, "pieces_test"), ["year"])
+    assert write_settings[0]["files.maxPartitionBytes"] == str(storage.SORTED_BYTES)
+    with pytest.raises(AnalysisException):
+        storage.write_parquet(spark.range(9).selectExpr("id", "id % 3 year"), path, ["year"])
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(i, i % 3) for i in range(9)]
+
+
+def test_series_are_not_sorted_by_table(spark, write_settings):
+    store = TableStore(spark, storage.new_run_dir(spark, "series_test"))
+    store.save(spark.range(12).selectExpr("id", "concat('g', id % 3) grain", "if(id % 2 = 0, 'W', 'M') freq"))
+    assert int(write_settings[0]["maxConcurrentOutputFileWriters"]) >= 12
+    assert sorted(r["id"] for r in store.load("g1", "W").collect()) == [4, 10]
