@@ -52,3 +52,21 @@ def test_known_units_equal_cleaning_only_what_was_exported(spark, sku):
 
 def test_no_lines_give_no_weeks(spark):
     assert demand_completeness(lines(spark, {}).limit(0)).collect() == []
+
+
+def test_single_lines_are_never_shuffled_at_full_width(spark):
+    """However many ids come back, so also where their list is too long to be broadcast."""
+    rows = [(None if i % 50 == 0 else f"L{i % 900}", i, "wide") for i in range(1000)]
+    raw = spark.createDataFrame(rows, "internal_id string, n int, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        once, others = cleaning.split_repeats(raw)
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        single, rest = once.collect(), others.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+    assert sorted(r["n"] for r in single + rest) == list(range(1000))
+    ids = [r[0] for r in rows]
+    assert all(ids.count(r["internal_id"]) == 1 for r in single)
+    assert len(single) > 700
