@@ -82,7 +82,8 @@ class TableStore:
             raise FileNotFoundError(f"no stored tables in {self.root}")
         df = stored.select("*", F.col("_metadata.file_path").alias("_file"),
                                 F.col("_metadata.file_size").alias("_file_size"))
-        newest = df.groupBy("grain", "freq").agg(F.max("run").alias("_newest"))
+        # The set of a table's runs is small, while a maximum of texts would sort every stored row.
+        newest = F.broadcast(df.groupBy("grain", "freq").agg(F.array_max(F.collect_set("run")).alias("_newest")))
         return df.join(newest, ["grain", "freq"]).filter(F.col("run") == F.col("_newest")).drop("_newest", "run")
 
 

@@ -73,3 +73,14 @@ def test_series_are_not_sorted_by_table(spark, write_settings):
     store.save(spark.range(12).selectExpr("id", "concat('g', id % 3) grain", "if(id % 2 = 0, 'W', 'M') freq"))
     assert int(write_settings[0]["maxConcurrentOutputFileWriters"]) >= 12
     assert sorted(r["id"] for r in store.load("g1", "W").collect()) == [4, 10]
+
+
+def test_the_newest_tables_are_found_without_sorting_or_dealing_rows(spark):
+    store = TableStore(spark, storage.new_run_dir(spark, "newest_test"))
+    for units in (1, 2):
+        store.save(spark.createDataFrame([("sku", "W", units)], "grain string, freq string, units int"))
+    with storage.while_set(store.latest(), "spark.sql.autoBroadcastJoinThreshold", -1):
+        latest = store.latest()
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert [r["units"] for r in latest.collect()] == [2]
+    assert "Sort" not in plan
