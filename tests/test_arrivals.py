@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,11 @@ def test_requests_for_fitted_models_are_left_to_their_jobs(spark):
 def test_empty_exports_give_empty_tables_with_their_columns(spark):
     empty = storage.write_and_read(spark, lines(spark).limit(0), storage.new_run_dir(spark, "empty_test"), ["source_file"])
     assert set(empty.columns) == set(RAW_SALES_COLUMNS) and empty.count() == 0
+
+
+def test_only_lines_that_share_an_id_are_compared_for_the_report(spark):
+    raw = lines(spark, {}, {}, {}, {"quantity": "3"}, {"internal_id": "2"})
+    report = cleaning.validation_report(raw)
+    assert {r["metric"]: r["value"] for r in report.filter("metric in ('rows', 'duplicate_rows')").collect()} == {"rows": 5.0, "duplicate_rows": 2.0}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(internal_id#\d+, sku#", plan)
