@@ -149,17 +149,17 @@ SERIES_VALUE_COLUMNS = ["units", "net_sales", "total_discount", "transactions",
                         "discount_rate", "year", "month"]
 
 
-def explode_packed(packed: DataFrame, keys: list[str], freq: str) -> DataFrame:
-    """Long dense rows from packed measure arrays."""
-    zipped = F.arrays_zip(
-        F.col("y").alias("units"), F.col("net_sales").alias("net_sales"),
-        F.col("total_discount").alias("total_discount"), F.col("transactions").alias("transactions"))
-    rows = packed.select(*keys, "first_period", F.posexplode(zipped).alias("_i", "_v"))
-    rows = rows.select(
-        *keys,
-        period_at(F.col("first_period"), F.col("_i"), freq).alias("period"),
-        F.col("_v.units").alias("units"), F.col("_v.net_sales").alias("net_sales"),
-        F.col("_v.total_discount").alias("total_discount"), F.col("_v.transactions").alias("transactions"))
+def dense_rows(totals: DataFrame, keys: list[str], freq: str, lo: Column, hi: Column) -> DataFrame:
+    """One row per series and period from ``lo`` to ``hi``; periods without lines are 0.
+
+    Each series keeps its totals in one map, in which every period is looked up once for all measures.
+    """
+    sums = F.struct(F.col("units"), F.col("amount_net").alias("net_sales"), F.col("amount_discount").alias("total_discount"), F.col("transactions"))
+    found = totals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(F.col("period"), sums))).alias("_found"))
+    rows = found.withColumns({"_lo": lo, "_hi": hi}).select(
+        *keys, "_found", F.explode(F.sequence("_lo", "_hi", step_interval(freq))).alias("period"))
+    rows = rows.select(*keys, "period", F.try_element_at("_found", "period").alias("_v")).select(
+        *keys, "period", *[F.coalesce(F.col(f"_v.{m}"), F.lit(0).cast("long") if m == "transactions" else F.lit(0.0)).alias(m) for m in MEASURES])
     return derive_metrics(rows).select(*keys, "period", *SERIES_VALUE_COLUMNS)
 
 
@@ -176,8 +176,7 @@ def build_series(clean: DataFrame, grain: list[str] | None = None, freq: str = "
         raise ValueError(f"grain columns not in the sales fact: {missing}")
     totals = period_totals(clean, grain, freq)
     lo, hi = totals_bounds(totals)
-    packed = pack_series(totals, grain, freq, lo, hi)
-    return explode_packed(packed, grain, freq)
+    return dense_rows(totals, grain, freq, lo, hi)
 
 
 # Standard grains of the stored series catalogue.
@@ -231,7 +230,7 @@ def series_from_cells(cells: DataFrame, freqs: tuple[str, ...] = FREQS, grains:
                                F.col("amount_net").cast("double").alias("amount_net"), F.col("amount_discount").cast("double").alias("amount_discount"), "transactions")
             totals = own if totals is None else totals.unionByName(own)
         keys = ["grain", "freq", *ALL_GRAIN_KEYS]
-        pieces.append(explode_packed(pack_series(totals, keys, f, lo, hi), keys, f))
+        pieces.append(dense_rows(totals, keys, f, lo, hi))
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p)

@@ -42,3 +42,8 @@ def test_partition_count_does_not_change_results(spark, mid_dir):
     a = S.build_series(clean.repartition(1), ["sku_forecast"], "W")
     b = S.build_series(clean.repartition(13, "internal_id"), ["sku_forecast"], "W")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_periods_are_filled_without_functions_over_arrays(spark, small_dir):
+    plan = S.build_series(clean_fact(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "lambdafunction" not in plan
