@@ -96,15 +96,17 @@ def lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, words: Vocabul
         hit = hashes[at] == found
         ids[last[hit], k], weight[last[hit], k] = own[at[hit]], alpha * value[at[hit]]
     total = np.zeros(len(text) + 1)  # log of the sum over all ways up to a byte; the last entry stands for a run's start
+    upto = np.ones_like(weight)
     order = np.argsort(within, kind="stable")
     for now in np.split(order, np.flatnonzero(np.diff(within[order])) + 1) if len(order) else []:
-        before = np.where(lengths <= within[now][:, None], now[:, None] - lengths, -1)
-        ways = np.where(np.isneginf(weight[now]), -np.inf, weight[now] + total[before])
+        reach = within[now[0]] + 1  # bytes of each run so far; longer pieces do not fit
+        fit = lengths[lengths <= reach]
+        ways = weight[now, : len(fit)] + total[np.where(fit < reach, now[:, None] - fit, -1)]
         top = ways.max(axis=1)
-        chance = np.exp(ways - top[:, None])
-        total[now] = top + np.log(chance.sum(axis=1))
-        weight[now] = np.cumsum(chance, axis=1) / chance.sum(axis=1)[:, None]
-    return weight, ids
+        chance = np.cumsum(np.exp(ways - top[:, None]), axis=1)
+        total[now] = top + np.log(chance[:, -1])
+        upto[now, : len(fit)] = chance / chance[:, -1:]
+    return upto, ids
 
 
 def sample(texts: pa.Array, seeds: np.ndarray, words: Vocabulary, alpha: float) -> pa.Array:

@@ -140,6 +140,16 @@ def test_pieces_are_drawn_by_their_probability(model_path):
     assert all(abs(found[w] / n - p / sum(ways.values())) < 0.015 for w, p in ways.items())
 
 
+def test_segmentation_weighs_only_pieces_that_fit(model_path, monkeypatch):
+    words = piece_sampling.vocabulary(model_path)
+    weighed, plain = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda x: weighed.append(x.size) or plain(x))
+    data = np.frombuffer(b" the", np.uint8)
+    upto, _ = piece_sampling.lattice(data, np.array([0]), np.array([4]), words, 1.0)
+    assert weighed == [1, 2, 3, 4]
+    assert (np.diff(upto, axis=1) >= 0).all() and (upto[:, -1] == 1).all()
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(6)
     sounds = {"aa": "ka to mi ru", "bb": "zwe schl ung ich", "cc": "eau oi ment que"}
